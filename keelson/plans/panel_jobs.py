@@ -394,3 +394,162 @@ def calendar_mom_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_yoy_change_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.calendar_changes(_accepted(spark, tables_dir)).select("period", "country_id", "yoy_calendar_pct")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return, over the input
+# tables registered as views under their names. Tests compare each query with
+# its statement. The run time literal equals RUN_TIME.
+
+# Distinct landed rows with their key status, then the eighteen clean columns.
+PANEL_ROWS_SQL = r"""
+distinct_rows AS (
+  SELECT DISTINCT period, country_id, country_name, value, unit, ingestion_timestamp, source FROM production_raw
+),
+key_status AS (
+  SELECT *, CASE WHEN period IS NULL OR country_id IS NULL THEN 'null_key'
+                 WHEN count(*) OVER (PARTITION BY period, country_id) > 1 THEN 'repeated_key'
+                 ELSE 'accepted' END AS status
+  FROM distinct_rows
+),
+accepted AS (SELECT * EXCLUDE (status) FROM key_status WHERE status = 'accepted'),
+valued AS (
+  SELECT *, CASE WHEN regexp_matches(regexp_replace(value, '^\s+|\s+$', '', 'g'),
+                                     '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                  AND isfinite(TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE))
+                 THEN TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS v
+  FROM accepted
+),
+row_level AS (
+  SELECT period,
+         CASE WHEN regexp_matches(period, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(period || '-01' AS DATE) END AS period_date,
+         CASE WHEN regexp_matches(substr(period, 1, 4), '^[0-9]+$') THEN TRY_CAST(substr(period, 1, 4) AS INTEGER) END AS year,
+         CASE WHEN regexp_matches(substr(period, 6, 2), '^[0-9]+$') THEN TRY_CAST(substr(period, 6, 2) AS INTEGER) END AS month,
+         country_id, country_name,
+         CASE WHEN unit = 'TBPD' THEN v * 1000 ELSE v END AS production_bpd,
+         CASE WHEN unit = 'TBPD' THEN v ELSE v / 1000 END AS production_tbpd,
+         CASE WHEN period < '2019-01' THEN 'PRE_SANCTIONS' WHEN period < '2026-01' THEN 'POST_SANCTIONS'
+              WHEN period < '2026-03' THEN 'POST_MADURO' ELSE 'POST_HORMUZ' END AS structural_break_flag,
+         coalesce(period IN ('2019-01', '2026-01', '2026-03'), false) AS is_structural_break,
+         ingestion_timestamp AS bronze_timestamp,
+         '2026-04-10T00:00:00.000000' AS silver_timestamp,
+         source
+  FROM valued
+),
+windowed AS (
+  SELECT *,
+         lag(production_bpd) OVER w AS prev,
+         lag(production_bpd, 12) OVER w AS base,
+         lag(production_bpd IGNORE NULLS) OVER w AS before,
+         lead(production_bpd IGNORE NULLS) OVER w AS after
+  FROM row_level WINDOW w AS (PARTITION BY country_id ORDER BY period)
+),
+clean AS (
+  SELECT period, period_date, year, month, country_id, country_name, production_bpd, production_tbpd,
+         coalesce(production_bpd, (before + after) / 2) AS production_bpd_filled,
+         production_bpd IS NULL AND coalesce(production_bpd, (before + after) / 2) IS NOT NULL AS is_interpolated,
+         production_bpd - prev AS mom_change_bpd,
+         CASE WHEN prev > 0 THEN ((production_bpd - prev) / prev) * 100 END AS mom_change_pct,
+         CASE WHEN base > 0 THEN ((production_bpd - base) / base) * 100 END AS yoy_change_pct,
+         structural_break_flag, is_structural_break, bronze_timestamp, silver_timestamp, source
+  FROM windowed
+),
+resulting AS (
+  SELECT * FROM clean
+  UNION ALL
+  SELECT * FROM production_silver_prior p
+  WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.period = p.period AND c.country_id = p.country_id)
+)"""
+
+PANEL_KEY_REJECTS_SQL = f"WITH {PANEL_ROWS_SQL} SELECT * FROM key_status"
+
+PANEL_TRANSFORM_SQL = f"WITH {PANEL_ROWS_SQL} SELECT * FROM clean"
+
+CLEAN_PRODUCTION_PANEL_SQL = f"WITH {PANEL_ROWS_SQL} SELECT * FROM resulting"
+
+PARSE_PANEL_PERIODS_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, year, month, period_date FROM clean"
+
+NORMALIZE_PRODUCTION_UNITS_SQL = (
+    f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, production_bpd, production_tbpd FROM clean"
+)
+
+FILL_GAP_MIDPOINT_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, production_bpd_filled FROM clean"
+
+MOM_CHANGE_PCT_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, mom_change_pct FROM clean"
+
+YOY_CHANGE_PCT_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, yoy_change_pct FROM clean"
+
+REGIME_PRODUCTION_SUMMARY_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT structural_break_flag, avg(production_bpd_filled) AS mean_bpd, count(*) AS months
+FROM resulting WHERE country_id = 'VEN' GROUP BY structural_break_flag ORDER BY structural_break_flag"""
+
+REGIME_SUMMARY_ALL_PRODUCERS_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT country_id, structural_break_flag, avg(production_bpd_filled) AS mean_bpd, count(*) AS months
+FROM resulting GROUP BY country_id, structural_break_flag"""
+
+IMPUTATION_RATE_BY_PRODUCER_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT country_id, count(*) FILTER (WHERE is_interpolated) AS imputed, count(*) AS total,
+       100.0 * count(*) FILTER (WHERE is_interpolated) / count(*) AS pct
+FROM resulting GROUP BY country_id"""
+
+PANEL_COVERAGE_PROFILE_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT country_id, count(*) AS row_count, min(period) AS first_period, max(period) AS last_period
+FROM accepted GROUP BY country_id"""
+
+FILL_GAP_LINEAR_SQL = f"""WITH {PANEL_ROWS_SQL},
+dated AS (
+  SELECT period, country_id, production_bpd, year * 12 + month AS m,
+         CASE WHEN production_bpd IS NOT NULL THEN year * 12 + month END AS known_m
+  FROM row_level WHERE period_date IS NOT NULL
+),
+neighbours AS (
+  SELECT *,
+         lag(production_bpd IGNORE NULLS) OVER w AS a, lag(known_m IGNORE NULLS) OVER w AS ma,
+         lead(production_bpd IGNORE NULLS) OVER w AS b, lead(known_m IGNORE NULLS) OVER w AS mb
+  FROM dated WINDOW w AS (PARTITION BY country_id ORDER BY period)
+)
+SELECT period, country_id, coalesce(production_bpd, a + (b - a) * (m - ma) / (mb - ma)) AS production_bpd_linear
+FROM neighbours"""
+
+CALENDAR_MOM_CHANGE_SQL = f"""WITH {PANEL_ROWS_SQL},
+dated AS (SELECT period, country_id, production_bpd, year * 12 + month AS m FROM row_level WHERE period_date IS NOT NULL)
+SELECT d.period, d.country_id, d.production_bpd - p.production_bpd AS mom_calendar_bpd,
+       CASE WHEN p.production_bpd > 0 THEN ((d.production_bpd - p.production_bpd) / p.production_bpd) * 100 END
+         AS mom_calendar_pct
+FROM dated d LEFT JOIN dated p ON p.country_id = d.country_id AND p.m = d.m - 1"""
+
+CALENDAR_YOY_CHANGE_PCT_SQL = f"""WITH {PANEL_ROWS_SQL},
+dated AS (SELECT period, country_id, production_bpd, year * 12 + month AS m FROM row_level WHERE period_date IS NOT NULL)
+SELECT d.period, d.country_id,
+       CASE WHEN p.production_bpd > 0 THEN ((d.production_bpd - p.production_bpd) / p.production_bpd) * 100 END
+         AS yoy_calendar_pct
+FROM dated d LEFT JOIN dated p ON p.country_id = d.country_id AND p.m = d.m - 12"""
+
+MONTH_SPINE_SQL = f"""WITH {PANEL_ROWS_SQL},
+producers AS (SELECT DISTINCT country_id FROM accepted),
+months AS (SELECT strftime(d, '%Y-%m') AS period
+           FROM range(DATE '2009-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)),
+spine AS (SELECT m.period, p.country_id FROM producers p, months m)
+SELECT s.period, s.country_id, c.period IS NOT NULL AS present, c.production_bpd
+FROM spine s LEFT JOIN row_level c ON c.period = s.period AND c.country_id = s.country_id"""
+
+CHECK_PANEL_NOT_NULL_SQL = """
+SELECT 'not_null_' || c AS check_name, n = 0 AS passed, CAST(n AS DOUBLE) AS observed, 'NULL cells in ' || c AS detail
+FROM (
+  SELECT 'period' AS c, count(*) FILTER (WHERE period IS NULL) AS n FROM production_silver_prior
+  UNION ALL SELECT 'country_id', count(*) FILTER (WHERE country_id IS NULL) FROM production_silver_prior
+  UNION ALL SELECT 'structural_break_flag', count(*) FILTER (WHERE structural_break_flag IS NULL) FROM production_silver_prior
+  UNION ALL SELECT 'silver_timestamp', count(*) FILTER (WHERE silver_timestamp IS NULL) FROM production_silver_prior
+  UNION ALL SELECT 'source', count(*) FILTER (WHERE source IS NULL) FROM production_silver_prior
+)"""
+
+CHECK_CHANGE_FILL_RATES_SQL = """
+SELECT 'mom_fill_rate' AS check_name, coalesce(count(mom_change_pct) / count(*) >= 0.8, false) AS passed,
+       CASE WHEN count(*) > 0 THEN count(mom_change_pct) / count(*) END AS observed,
+       'non-NULL share of mom_change_pct >= 0.8' AS detail
+FROM production_silver_prior
+UNION ALL
+SELECT 'yoy_fill_rate', coalesce(count(yoy_change_pct) / count(*) >= 0.6, false),
+       CASE WHEN count(*) > 0 THEN count(yoy_change_pct) / count(*) END,
+       'non-NULL share of yoy_change_pct >= 0.6'
+FROM production_silver_prior"""

@@ -334,3 +334,144 @@ def feed_series_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataF
 def approx_feed_series_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct published dates per series from fixed-size date bitmaps."""
     return R.series_duplicate_profile(R.kept_lines(_parsed(spark, tables_dir)), exact=False)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return, over the input
+# tables registered as views under their names. Tests compare each query with
+# its statement.
+
+# Data lines of every landed file, split by position (shared by the statements below).
+FEED_FIELDS_SQL = r"""
+feed_text AS (
+  SELECT batch_id, line_no, series_code, regexp_replace(line, '\r$', '') AS t FROM feed_lines
+),
+feed_fields AS (
+  SELECT batch_id, line_no, series_code,
+         regexp_replace(regexp_extract(t, '^("[^"]*"|[^,]*)', 1), '^"(.*)"$', '\1') AS obs_date,
+         CASE WHEN regexp_matches(t, '^("[^"]*"|[^,]*),')
+              THEN regexp_replace(regexp_extract(t, '^(?:"[^"]*"|[^,]*),("[^"]*"|[^,]*)', 1), '^"(.*)"$', '\1')
+         END AS obs_value
+  FROM feed_text WHERE line_no <> 0 AND t <> ''
+),
+feed_parsed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(obs_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(obs_date AS DATE) END
+           AS data_referencia,
+         CASE WHEN regexp_matches(regexp_replace(obs_value, '^\s+|\s+$', '', 'g'),
+                                  '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+              AND isfinite(TRY_CAST(regexp_replace(obs_value, '^\s+|\s+$', '', 'g') AS DOUBLE))
+              THEN TRY_CAST(regexp_replace(obs_value, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS valor_cambio
+  FROM feed_fields
+)"""
+
+READ_FEED_BY_POSITION_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT batch_id, line_no, series_code, obs_date, obs_value FROM feed_fields"""
+
+COERCE_FEED_VALUES_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT batch_id, line_no, valor_cambio FROM feed_parsed"""
+
+PARSE_FEED_DATES_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT batch_id, line_no, data_referencia, data_referencia IS NOT NULL AS date_ok FROM feed_parsed"""
+
+DROP_FEED_GAPS_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT batch_id, line_no, series_code, data_referencia, valor_cambio FROM feed_parsed
+WHERE data_referencia IS NOT NULL AND valor_cambio IS NOT NULL"""
+
+FEED_GAP_PROFILE_SQL = f"""WITH {FEED_FIELDS_SQL},
+counts AS (SELECT batch_id, count(*) AS raw_rows, count(*) FILTER (WHERE valor_cambio IS NULL) AS gap_rows
+           FROM feed_parsed GROUP BY batch_id)
+SELECT b.batch_id, b.series_code,
+       CAST(coalesce(raw_rows, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(gap_rows, 0) AS BIGINT) AS gap_rows,
+       CAST(coalesce(raw_rows, 0) - coalesce(gap_rows, 0) AS BIGINT) AS valid_rows
+FROM feed_batches b LEFT JOIN counts c USING (batch_id)"""
+
+# Line outcomes: the quarantine reason, a gap, or loaded.
+FEED_STATUS_SQL = FEED_FIELDS_SQL + r""",
+feed_status AS (
+  SELECT p.*, b.landed_at, b.source_url,
+         CASE WHEN b.source_url IS NULL THEN 'missing_source_url'
+              WHEN p.data_referencia IS NULL THEN 'bad_date'
+              WHEN p.valor_cambio IS NULL THEN 'gap'
+              WHEN (SELECT count(DISTINCT q.valor_cambio) FROM feed_parsed q
+                    WHERE q.batch_id = p.batch_id AND q.data_referencia = p.data_referencia) > 1
+                THEN 'conflicting_values'
+              ELSE 'loaded' END AS status
+  FROM feed_parsed p LEFT JOIN feed_batches b USING (batch_id)
+)"""
+
+QUARANTINE_FEED_LINES_SQL = f"""WITH {FEED_STATUS_SQL}
+SELECT batch_id, line_no, series_code, status AS reason FROM feed_status WHERE status NOT IN ('loaded', 'gap')"""
+
+# Every loaded line's (series, date) takes the value of the latest file; then the upsert.
+INGEST_RATE_FEED_SQL = f"""WITH {FEED_STATUS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series_code, data_referencia
+                               ORDER BY landed_at DESC, batch_id DESC) AS rn
+  FROM feed_status WHERE status = 'loaded'
+),
+source AS (
+  SELECT series_code, data_referencia, valor_cambio, 'fred' AS source_system,
+         landed_at AS ingestion_timestamp, source_url, 'primario_oficial' AS trust_tier,
+         false AS is_carried_forward
+  FROM ranked WHERE rn = 1
+)
+SELECT * FROM source
+UNION ALL
+SELECT p.series_code, p.data_referencia, p.valor_cambio, p.source_system, p.ingestion_timestamp,
+       p.source_url, p.trust_tier, p.is_carried_forward
+FROM rate_bronze_prior p
+WHERE NOT EXISTS (SELECT 1 FROM source s
+                  WHERE s.series_code = p.series_code AND s.data_referencia = p.data_referencia)"""
+
+RATE_REVISION_LOG_SQL = f"""WITH {FEED_STATUS_SQL},
+per_file AS (
+  SELECT DISTINCT series_code, data_referencia, batch_id, landed_at, valor_cambio AS value, 1 AS seq
+  FROM feed_status WHERE status = 'loaded'
+),
+steps AS (
+  SELECT * FROM per_file
+  UNION ALL
+  SELECT series_code, data_referencia, NULL, NULL, valor_cambio, 0 FROM rate_bronze_prior
+),
+lagged AS (
+  SELECT *, lag(value) OVER (PARTITION BY series_code, data_referencia ORDER BY seq, landed_at, batch_id) AS old_value
+  FROM steps
+)
+SELECT series_code, data_referencia, batch_id, old_value, value AS new_value
+FROM lagged WHERE seq = 1 AND old_value IS NOT NULL AND old_value <> value"""
+
+RATE_COVERAGE_PROFILE_SQL = """
+SELECT series_code, count(*) AS row_count, min(data_referencia) AS first_date, max(data_referencia) AS last_date
+FROM rate_bronze_prior GROUP BY series_code"""
+
+RATE_NULL_PROFILE_SQL = """
+SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
+  SELECT 'series_code' AS column_name, count(*) FILTER (WHERE series_code IS NULL) AS null_count FROM rate_bronze_prior
+  UNION ALL SELECT 'data_referencia', count(*) FILTER (WHERE data_referencia IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'valor_cambio', count(*) FILTER (WHERE valor_cambio IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'source_system', count(*) FILTER (WHERE source_system IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'ingestion_timestamp', count(*) FILTER (WHERE ingestion_timestamp IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'source_url', count(*) FILTER (WHERE source_url IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'trust_tier', count(*) FILTER (WHERE trust_tier IS NULL) FROM rate_bronze_prior
+  UNION ALL SELECT 'is_carried_forward', count(*) FILTER (WHERE is_carried_forward IS NULL) FROM rate_bronze_prior
+)"""
+
+FEED_SERIES_DUPLICATE_PROFILE_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT series_code, count(*) AS row_count, count(DISTINCT data_referencia) AS distinct_dates,
+       count(*) / count(DISTINCT data_referencia) AS dup_ratio
+FROM feed_parsed WHERE data_referencia IS NOT NULL AND valor_cambio IS NOT NULL GROUP BY series_code"""
+
+CHECK_RATE_UNIQUE_KEY_SQL = """
+SELECT 'unique_key' AS check_name, (count(*) - count(DISTINCT (series_code, data_referencia))) = 0 AS passed,
+       CAST(count(*) - count(DISTINCT (series_code, data_referencia)) AS DOUBLE) AS observed,
+       'rows minus distinct (series_code, data_referencia)' AS detail
+FROM rate_bronze_prior"""
+
+CHECK_RATE_SPREAD_SQL = """
+SELECT 'value_spread' AS check_name,
+       coalesce(min(valor_cambio) > 0 AND max(valor_cambio) / min(valor_cambio) < 100, false) AS passed,
+       CASE WHEN min(valor_cambio) > 0 THEN max(valor_cambio) / min(valor_cambio) END AS observed,
+       'max/min of valor_cambio below 100 with min above 0' AS detail
+FROM rate_bronze_prior"""

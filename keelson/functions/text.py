@@ -29,12 +29,18 @@ def _col(c: str | Column) -> Column:
 
 def drop_final_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    c = _col(line)
+    return F.when(c.endswith(F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def csv_fields(line: str | Column) -> Column:
-    """Split a CSV line on commas outside double quotes, as an array of raw fields."""
-    return F.split(_col(line), UNQUOTED_COMMA)
+    """Split a CSV line on commas outside double quotes, as an array of raw fields.
+
+    Lines without a quote split on every comma; only quoted lines pay for the
+    quote-aware pattern.
+    """
+    c = _col(line)
+    return F.when(c.contains('"'), F.split(c, UNQUOTED_COMMA)).otherwise(F.split(c, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -47,23 +53,38 @@ def csv_field(fields: Column, position: int) -> Column:
     return unquote(F.get(fields, position - 1))
 
 
+# White space trimmed from values: space, tab, line feed, form feed, carriage return.
+WHITE_SPACE = " \t\n\f\r"
+
+
 def trim_space(c: str | Column) -> Column:
-    """Strip leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def finite_number(text: str | Column) -> Column:
-    """Text read as a double when, trimmed, it is a finite decimal number; else NULL.
+def decimal_or_null(trimmed: Column) -> Column:
+    """A trimmed text as a double when it is a decimal number, else NULL.
 
     The regex guard keeps out what a plain cast would accept but a feed must not:
-    ``NaN``, ``Infinity``, Java suffixes like ``1d``; the finiteness test drops
-    exponents that overflow.
+    ``NaN``, ``Infinity``, Java suffixes like ``1d``.
     """
-    t = trim_space(text)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
+def finite_or_null(v: Column) -> Column:
+    """The double when finite; NULL for NaN and for exponents that overflow."""
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
+def finite_number(text: str | Column) -> Column:
+    """Text read as a double when, trimmed, it is a finite decimal number; else NULL.
+
+    A single expression for row-local use; ``keelson.plans.rates.parse_lines``
+    computes the same in staged projections so each regex runs once per row.
+    """
+    return finite_or_null(decimal_or_null(trim_space(text)))
+
+
 def strict_date(text: str | Column) -> Column:
     """Text read as a date only when it is exactly yyyy-MM-dd naming a real day."""
     t = _col(text)

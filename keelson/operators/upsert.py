@@ -27,6 +27,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return source.unionByName(kept.select(*source.columns))
 
 
+def keep_rows(df: DataFrame, predicate) -> DataFrame:
+    """Rows of ``df`` for which ``predicate(row)`` holds, evaluated where it stands.
+
+    ``predicate`` receives the row as a struct column. A plain ``where`` on
+    computed columns is pushed down by substituting their definitions, which
+    re-evaluates expensive parsing expressions once per reference and can move
+    the work below a repartition. Filtering a one-element array inside a
+    generator keeps the predicate above the columns it reads.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), predicate)))
+
+
 def null_key(keys: Sequence[str]) -> Column:
     """True when any key column is NULL."""
     cond = F.lit(False)

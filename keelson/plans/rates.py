@@ -25,10 +25,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from keelson.functions.text import finite_number, strict_date
+from keelson.functions.text import decimal_or_null, finite_or_null, strict_date, trim_space
 from keelson.operators import quality as Q
 from keelson.operators.profiles import bitmap_distinct, coverage_profile
-from keelson.operators.upsert import latest_per_key, upsert
+from keelson.operators.upsert import keep_rows, latest_per_key, upsert
 from keelson.sources.feeds import feed_fields
 
 RATE_KEYS = ["series_code", "data_referencia"]
@@ -66,21 +66,24 @@ class RateFeedConfig:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Positional fields plus the parsed date, its validity and the parsed value."""
-    fields = feed_fields(lines)
-    d = strict_date(F.col("obs_date"))
-    return fields.select(
-        "*",
-        d.alias("data_referencia"),
-        d.isNotNull().alias("date_ok"),
-        finite_number(F.col("obs_value")).alias("valor_cambio"),
+    fields = feed_fields(lines).select("*", trim_space(F.col("obs_value")).alias("_trimmed"))
+    number = fields.select("*", decimal_or_null(F.col("_trimmed")).alias("_number"))
+    parsed = number.select(
+        "batch_id",
+        "line_no",
+        "series_code",
+        "obs_date",
+        "obs_value",
+        strict_date(F.col("obs_date")).alias("data_referencia"),
+        finite_or_null(F.col("_number")).alias("valor_cambio"),
     )
+    return parsed.withColumn("date_ok", F.col("data_referencia").isNotNull())
 
 
 def kept_lines(parsed: DataFrame) -> DataFrame:
     """Lines with a published value on a valid date; no value is carried forward."""
-    return parsed.where(F.col("data_referencia").isNotNull() & F.col("valor_cambio").isNotNull()).select(
-        "batch_id", "line_no", "series_code", "data_referencia", "valor_cambio"
-    )
+    cols = parsed.select("batch_id", "line_no", "series_code", "data_referencia", "valor_cambio")
+    return keep_rows(cols, lambda r: r["data_referencia"].isNotNull() & r["valor_cambio"].isNotNull())
 
 
 def classify_lines(parsed: DataFrame, batches: DataFrame) -> DataFrame:

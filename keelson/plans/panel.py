@@ -95,9 +95,12 @@ def accepted(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
 
 
-def production_bpd(cfg: PanelConfig = PanelConfig()) -> tuple[Column, Column]:
-    """(barrels/day, thousand barrels/day); the unit match is exact and case-sensitive."""
-    v = finite_number(F.col("value"))
+def production_bpd(cfg: PanelConfig = PanelConfig(), number: Column | None = None) -> tuple[Column, Column]:
+    """(barrels/day, thousand barrels/day); the unit match is exact and case-sensitive.
+
+    ``number`` is the already parsed value; by default the value text is parsed.
+    """
+    v = finite_number(F.col("value")) if number is None else number
     scaled = F.col("unit") == F.lit(cfg.scaled_unit)
     bpd = F.when(scaled, v * cfg.unit_factor).otherwise(v)
     tbpd = F.when(scaled, v).otherwise(v / cfg.unit_factor)
@@ -105,8 +108,13 @@ def production_bpd(cfg: PanelConfig = PanelConfig()) -> tuple[Column, Column]:
 
 
 def row_transforms(rows: DataFrame, run_ts: datetime, cfg: PanelConfig = PanelConfig()) -> DataFrame:
-    """Row-local columns: period parts, units, regime, break flag, lineage."""
-    bpd, tbpd = production_bpd(cfg)
+    """Row-local columns: period parts, units, regime, break flag, lineage.
+
+    The value is parsed in its own projection first, so both unit columns read
+    the parsed number instead of parsing the text twice.
+    """
+    rows = rows.select("*", finite_number(F.col("value")).alias("_number"))
+    bpd, tbpd = production_bpd(cfg, F.col("_number"))
     return rows.select(
         "period",
         period_first_day("period").alias("period_date"),

@@ -109,14 +109,16 @@ def clean_panel(
     elif on_fail == "raise":
         raise Q.GateFailure(failed, result)
 
+    # Reports are written with the run, so they stay readable after later
+    # runs replace partitions of the live table.
     focus = result.where(F.col("country_id") == F.lit(cfg.focus))
-    summary = ordered_report(
-        regime_summary(focus, "structural_break_flag", "production_bpd_filled"), ["structural_break_flag"]
-    )
+    summary = regime_summary(focus, "structural_break_flag", "production_bpd_filled")
+    summary = ordered_report(stage(summary, f"{state}/regime_summary/{run_id}"), ["structural_break_flag"])
     rate = imputation_rate(focus, "is_interpolated").select(
         F.lit(cfg.focus).alias("country_id"), "imputed", "total", "pct"
     )
-    dups = duplicate_diagnostics(raw, result)
+    rate = stage(rate, f"{state}/imputation/{run_id}")
+    dups = stage(duplicate_diagnostics(raw, result), f"{state}/duplicates/{run_id}")
     return CleanResult(result, published, gate, rejected, summary, rate, dups)
 
 

@@ -102,6 +102,9 @@ def load_rate_feed(
         with_series = table.withColumn("series_code", F.lit(series))
         per_series = R.series_gate(with_series, cfg)
         summary = R.load_summary(batches, classified, prior, with_series, per_series)
+    # The gate and the summary run with the load and are kept with it.
+    gate = stage(gate, f"{store.state_dir}/gate/{run_id}")
+    summary = stage(summary, f"{store.state_dir}/summary/{run_id}")
     return LoadResult(table, quarantined, gate, summary)
 
 

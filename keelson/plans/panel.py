@@ -237,3 +237,37 @@ def calendar_changes(accepted_rows: DataFrame, cfg: PanelConfig = PanelConfig())
         W.pct_change(v, prev).alias("mom_calendar_pct"),
         W.pct_change(v, base).alias("yoy_calendar_pct"),
     )
+
+
+# Load-time formats of the landed panel: ISO with a T and microseconds, or a blank separator.
+INGESTION_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss")
+
+
+def ingestion_time(text: Column) -> Column:
+    """The landed load-time text as a timestamp (UTC), whichever format it uses."""
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in INGESTION_FORMATS])
+
+
+def land_panel(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Land raw panel rows as the bronze panel: (landed rows, rejected rows).
+
+    Identical rows count once. A re-sent row replaces the earlier version of its
+    (period, country_id): the latest load time wins, ties broken by the row's
+    text so the choice never depends on input order. Rows with a NULL key or an
+    unreadable load time are rejected. The choice is a grouped ``max_by`` with a
+    partial aggregate per task, so a producer whose history was appended many
+    times still shuffles one row per key and task.
+    """
+    rows = raw.select(*RAW_COLUMNS, ingestion_time(F.col("ingestion_timestamp")).alias("landed_at"))
+    bad = F.col("period").isNull() | F.col("country_id").isNull() | F.col("landed_at").isNull()
+    rejected = rows.where(bad).select(
+        *RAW_COLUMNS,
+        F.when(F.col("landed_at").isNull() & F.col("period").isNotNull() & F.col("country_id").isNotNull(),
+               F.lit("bad_ingestion_timestamp")).otherwise(F.lit("null_key")).alias("reason"),
+    )
+    good = rows.where(~bad)
+    payload = [c for c in RAW_COLUMNS if c not in PANEL_KEYS] + ["landed_at"]
+    ordering = F.struct("landed_at", *[F.col(c) for c in payload if c != "landed_at"])
+    latest = good.groupBy(*PANEL_KEYS).agg(F.max_by(F.struct(*payload), ordering).alias("_row"))
+    landed = latest.select(*PANEL_KEYS, *[F.col("_row")[c].alias(c) for c in payload]).select(*RAW_COLUMNS, "landed_at")
+    return landed, rejected

@@ -555,3 +555,34 @@ SELECT 'yoy_fill_rate', coalesce(count(yoy_change_pct) / count(*) >= 0.6, false)
        CASE WHEN count(*) > 0 THEN count(yoy_change_pct) / count(*) END,
        'non-NULL share of yoy_change_pct >= 0.6'
 FROM production_silver_prior"""
+
+
+def ingest_production_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw monthly panel into the bronze panel table; return it.
+
+    One row per (period, country_id): re-sent rows replace earlier ones by load
+    time, exact copies collapse, and rows with a NULL key or an unreadable load
+    time go to a quarantine table beside it. The bronze table is upserted by
+    key, so landing the same rows again changes nothing.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+    raw, _ = _inputs(spark, tables_dir)
+    run_dir = new_run_dir(spark, "panel-bronze")
+    schema = StructType([StructField(c, StringType(), True) for c in P.RAW_COLUMNS] + [StructField("landed_at", TimestampType(), True)])
+    store = TableStore(spark, f"{run_dir}/production_bronze", f"{run_dir}/_state", schema)
+    landed, rejected = P.land_panel(raw)
+    run_id = uuid.uuid4().hex
+    stage(rejected, f"{run_dir}/_state/rejected/{run_id}")
+    current = store.read()
+    result = landed if current is None else upsert(current, landed, P.PANEL_KEYS)
+    run_id, staged = store.stage(result, run_id)
+    return store.publish(run_id, staged)
+
+
+def build_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the annual producer table from an approved clean monthly table."""
+    from keelson.plans import gold
+
+    _, silver = _inputs(spark, tables_dir)
+    return gold.build_gold(silver.select(*P.PANEL_COLUMNS))

@@ -48,6 +48,7 @@ class LoadResult:
     quarantine: DataFrame
     gate: DataFrame
     summary: DataFrame
+    lines: DataFrame
 
 
 def load_rate_feed(
@@ -105,7 +106,7 @@ def load_rate_feed(
     # The gate and the summary run with the load and are kept with it.
     gate = stage(gate, f"{store.state_dir}/gate/{run_id}")
     summary = stage(summary, f"{store.state_dir}/summary/{run_id}")
-    return LoadResult(table, quarantined, gate, summary)
+    return LoadResult(table, quarantined, gate, summary, classified)
 
 
 SINGLE_SERIES_SCHEMA = StructType([f for f in R.RATE_SCHEMA.fields if f.name != "series_code"])
@@ -478,3 +479,17 @@ SELECT 'value_spread' AS check_name,
        CASE WHEN min(valor_cambio) > 0 THEN max(valor_cambio) / min(valor_cambio) END AS observed,
        'max/min of valor_cambio below 100 with min above 0' AS detail
 FROM rate_bronze_prior"""
+
+
+def ingest_carried_forward_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily rate table as a carry-forward feed delivers it.
+
+    Such a feed repeats the last value on unpublished days instead of marking
+    them. The rows published by the landed files (the full load) are kept as
+    they are; every day the files left unpublished and no file published gets
+    the latest earlier published value of its series, flagged as carried
+    forward, so consumers can tell repeated values from observed ones.
+    """
+    inputs = rate_inputs(spark, tables_dir)
+    load = load_rate_feed(spark, inputs, _rate_store(spark, "rates-carried"))
+    return R.carry_forward_days(load.table, R.gap_days(load.lines))

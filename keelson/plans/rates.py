@@ -311,3 +311,59 @@ def not_null_violations(df: DataFrame, cols) -> Column:
     for c in cols:
         cond = cond | F.col(c).isNull()
     return cond
+
+
+def carry_forward_days(published: DataFrame, gap_days: DataFrame) -> DataFrame:
+    """The daily table a carry-forward feed gives: unpublished days repeat the last value.
+
+    ``published`` holds stored rows (one per series and date); ``gap_days`` the
+    (series_code, data_referencia, ingestion_timestamp, source_url) of days a
+    feed marked unpublished. Each gap day without a published value takes the
+    latest published value before it in its series and is flagged
+    ``is_carried_forward``; a gap before any published value stays absent.
+    The look-back is a running ``last(... ignorenulls)`` frame that ends at the
+    current row, linear in series length.
+    """
+    from pyspark.sql import Window
+
+    days = gap_days.join(published.select(*RATE_KEYS), RATE_KEYS, "left_anti").select(
+        *RATE_KEYS,
+        F.lit(None).cast("double").alias("valor_cambio"),
+        "ingestion_timestamp",
+        "source_url",
+    )
+    real = published.select(*RATE_KEYS, "valor_cambio", "ingestion_timestamp", "source_url")
+    w = Window.partitionBy("series_code").orderBy("data_referencia").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        real.unionByName(days)
+        .select("*", F.last("valor_cambio", ignorenulls=True).over(w).alias("_carried"))
+        .where(F.col("valor_cambio").isNull() & F.col("_carried").isNotNull())
+    )
+    filled = carried.select(
+        *RATE_KEYS,
+        F.col("_carried").alias("valor_cambio"),
+        F.lit("fred").alias("source_system"),
+        "ingestion_timestamp",
+        "source_url",
+        F.lit("primario_oficial").alias("trust_tier"),
+        F.lit(True).alias("is_carried_forward"),
+    )
+    return published.select(*RATE_COLUMNS).unionByName(filled)
+
+
+def gap_days(classified: DataFrame) -> DataFrame:
+    """Days the latest file carrying them marked unpublished, per series.
+
+    A day counts as a gap only when its latest loaded-or-gap line is a gap, so a
+    later published value for the same day wins.
+    """
+    lines = classified.where(F.col("status").isin(LOADED, GAP))
+    latest = latest_per_key(
+        lines,
+        RATE_KEYS,
+        order=["landed_at", "batch_id"],
+        values=["status", "landed_at", "source_url"],
+    )
+    return latest.where(F.col("status") == GAP).select(
+        *RATE_KEYS, F.col("landed_at").alias("ingestion_timestamp"), "source_url"
+    )

@@ -176,3 +176,27 @@ def test_series_duplicate_profile_counts_distinct_dates_exactly(spark):
     kept = spark.createDataFrame(rows, "batch_id bigint, line_no int, series_code string, data_referencia date, valor_cambio double")
     got = {r["series_code"]: (r["row_count"], r["distinct_dates_approx"]) for r in R.series_duplicate_profile(kept, exact=False).collect()}
     assert got == {"S1": (40, 5.0), "S2": (300, 300.0)}
+
+
+def test_carry_forward_fills_unpublished_days_with_the_last_value(spark):
+    lines = _lines(
+        spark,
+        {
+            1: ["h", "2025-01-01,.", "2025-01-02,10.0", "2025-01-03,.", "2025-01-06,.", "2025-01-07,12.0", "2025-01-08,."],
+            2: ["h", "2025-01-06,11.0"],
+        },
+    )
+    batches = _batches(spark, [1, 2])
+    classified = R.classify_lines(R.parse_lines(lines), batches)
+    table = R.apply_files(_empty_prior(spark), R.loaded_lines(classified))
+    out = {
+        r["data_referencia"].isoformat(): (r["valor_cambio"], r["is_carried_forward"])
+        for r in R.carry_forward_days(table, R.gap_days(classified)).collect()
+    }
+    assert out == {
+        "2025-01-02": (10.0, False),
+        "2025-01-03": (10.0, True),
+        "2025-01-06": (11.0, False),
+        "2025-01-07": (12.0, False),
+        "2025-01-08": (12.0, True),
+    }

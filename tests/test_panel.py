@@ -164,3 +164,40 @@ def test_bounds_regimes_and_fill_rate_boundaries(spark):
     seven = [("p", 1.0, "A", 1.0)] * 7 + [("p", 1.0, "A", None)] * 3
     assert gate(eight, fill) == [True] and gate(seven, fill) == [False]
     assert gate([], fill) == [False]
+
+
+def test_bronze_landing_keeps_the_latest_version_of_each_key(spark):
+    # Made-up landed rows: a copy, a re-sent revision in the other time format, a NULL key.
+    rows = [
+        ("2020-01", "VEN", "v", "100", "TBPD", "2026-01-01T00:00:00.000000", "energy_stats_api"),
+        ("2020-01", "VEN", "v", "100", "TBPD", "2026-01-01T00:00:00.000000", "energy_stats_api"),
+        ("2020-01", "VEN", "v", "120", "TBPD", "2026-02-01 00:00:00", "manual_upload"),
+        ("2020-02", "VEN", "v", "n/a", "TBPD", "2026-01-01T00:00:00.000000", "energy_stats_api"),
+        (None, "VEN", "v", "1", "TBPD", "2026-01-01 00:00:00", "energy_stats_api"),
+        ("2020-03", "VEN", "v", "1", "TBPD", "yesterday", "energy_stats_api"),
+    ]
+    landed, rejected = P.land_panel(spark.createDataFrame(rows, RAW_SCHEMA))
+    got = sorted((r["period"], r["value"], r["source"]) for r in landed.collect())
+    assert got == [("2020-01", "120", "manual_upload"), ("2020-02", "n/a", "energy_stats_api")]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_ingestion_timestamp", "null_key"]
+
+
+def test_gold_layer_needs_an_approved_table(spark):
+    import pytest
+
+    from keelson.plans import gold
+
+    months = [f"{y}-{m:02d}" for y in (2018, 2019) for m in range(1, 13)]
+    rows = [("A", m, str(100 + i), "TBPD") for i, m in enumerate(months)]
+    rows += [("B", m, "300", "TBPD") for m in months]
+    silver = _clean(spark, rows)
+    # Too few rows for the gate: nothing is built.
+    with pytest.raises(Q.GateFailure):
+        gold.build_gold(silver)
+    lenient = P.PanelConfig(min_rows=1, mom_min_share=0.5, yoy_min_share=0.4)
+    out = {(r["country_id"], r["year"]): r for r in gold.build_gold(silver, lenient).collect()}
+    a17, a18, b18 = out[("A", 2018)], out[("A", 2019)], out[("B", 2019)]
+    assert a17["months"] == 12 and a17["annual_change_pct"] is None
+    assert a17["mean_bpd"] == 105500.0 and a18["mean_bpd"] == 117500.0
+    assert abs(a18["annual_change_pct"] - (117500.0 - 105500.0) / 105500.0 * 100) < 1e-9
+    assert abs(a18["share_of_year_pct"] + b18["share_of_year_pct"] - 100.0) < 1e-9

@@ -53,21 +53,21 @@ def key_status(df: DataFrame, keys: Sequence[str], status: str = "status") -> Da
 
     Identical rows count once. A key still held by more than one distinct row is
     repeated: none of its versions can be trusted over the others, so all are
-    rejected. The count per key is a window over the key, so one shuffle serves
-    both the de-duplication and the count.
+    rejected. Versions per key come from a grouped count, which aggregates
+    partially in every task, and are joined back by key; a key with very many
+    versions is then a skewed join partition that adaptive execution splits,
+    never a single group held by one task. Rows with a NULL key are rejected
+    without counting.
     """
-    from pyspark.sql import Window
-
     keys = list(keys)
     rows = df.distinct()
-    # Rows with a NULL key are rejected whatever their count, so they get a
-    # per-row salt and never pile up in one window partition.
-    salt = F.when(null_key(keys), F.xxhash64(*[F.col(c) for c in df.columns]))
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys, salt))
-    return rows.select(
-        "*",
+    complete = ~null_key(keys)
+    versions = rows.where(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
+    labelled = rows.join(versions, on=keys, how="left")
+    return labelled.select(
+        *[F.col(c) for c in df.columns],
         F.when(null_key(keys), F.lit("null_key"))
-        .when(per_key > 1, F.lit("repeated_key"))
+        .when(F.col("_versions") > 1, F.lit("repeated_key"))
         .otherwise(F.lit("accepted"))
         .alias(status),
     )

@@ -74,7 +74,9 @@ def load_rate_feed(
         prior = prior.where(F.col("series_code") == series)
     run_id = uuid.uuid4().hex
     parsed = R.parse_lines(lines)
-    classified = stage(R.classify_lines(parsed, batches), f"{store.state_dir}/lines/{run_id}")
+    # Only what the load, the quarantine and the summary read is staged.
+    keep = ["batch_id", "line_no", "series_code", "data_referencia", "valor_cambio", "landed_at", "source_url", "status"]
+    classified = stage(R.classify_lines(parsed, batches).select(*keep), f"{store.state_dir}/lines/{run_id}")
     quarantined = stage(R.quarantine(classified), f"{store.state_dir}/quarantine/{run_id}")
     loaded = R.loaded_lines(classified)
 

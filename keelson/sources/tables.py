@@ -89,12 +89,16 @@ def write_table(
 
     ``replace='all'`` overwrites the whole table; ``'partitions'`` overwrites only
     the partitions present in ``df`` (dynamic partition overwrite, set on the
-    writer so no other write in the session is affected). Rows are clustered by
-    the partition columns first so each partition gets one file per task.
+    writer so no other write in the session is affected). Rows are hashed by the
+    partition columns first, so each output partition is written by one task as
+    one file and the tasks write in parallel.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*partition_by)
+        # An explicit count keeps adaptive execution from coalescing a small
+        # input into one task that would then write every partition serially.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(tasks, *partition_by)
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -50,7 +50,8 @@ def approx_distinct_keys(keys: Sequence[str], rsd: float = 0.01):
     """HyperLogLog++ estimate of distinct keys, NULL counting as a value.
 
     With a relative standard deviation of 1% the estimate stays well inside a 5%
-    error band; HLL++ is exact in its sparse range, which covers small counts.
+    error band for large counts. It is not exact for small ones, so callers that
+    promise exact small counts check the estimate and count exactly below a bound.
     """
     return F.approx_count_distinct(F.struct(*[F.col(k) for k in keys]), rsd)
 
@@ -73,6 +74,11 @@ def bitmap_distinct(df: DataFrame, value, by: Sequence[str], out: str) -> DataFr
     return per_bucket.groupBy(*by).agg(F.sum("_n").cast("bigint").alias(out))
 
 
+def distinct_labels(df: DataFrame, col: str) -> DataFrame:
+    """The distinct non-NULL values of a label column."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
 def regime_summary(df: DataFrame, regime: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean of non-NULL values and row count per regime (and group).
 

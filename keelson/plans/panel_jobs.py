@@ -171,19 +171,12 @@ def clean_production_panel_rerun(spark: SparkSession, tables_dir: str) -> DataFr
 
 def load_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the clean table when absent, else upsert into it; no gate."""
+    from keelson.plans.storage import load_table
+
     raw, prior = _inputs(spark, tables_dir)
-    run_dir = new_run_dir(spark, "panel-load")
-    store = panel_store(spark, run_dir)
+    store = panel_store(spark, new_run_dir(spark, "panel-load"))
     source = P.transform(P.accepted(P.split_keys(raw)), RUN_TIME)
-    current = store.read()
-    if current is None:
-        # The prior state is the existing table: lay it down first, then upsert.
-        write_table(prior.select(*P.PANEL_COLUMNS), store.table_path, P.PARTITION_COLUMNS)
-        current = store.read()
-    touched = source.select(*P.PARTITION_COLUMNS).distinct()
-    changed = upsert(current.join(touched, P.PARTITION_COLUMNS, "left_semi"), source, P.PANEL_KEYS)
-    run_id, staged = store.stage(changed)
-    return store.publish(run_id, staged)
+    return load_table(store, source, P.PANEL_KEYS, initial=prior.select(*P.PANEL_COLUMNS))
 
 
 def write_panel_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,8 +264,9 @@ def panel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regime_label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = resulting_table(spark, tables_dir)
-    return t.select("structural_break_flag").where(F.col("structural_break_flag").isNotNull()).distinct()
+    from keelson.operators.profiles import distinct_labels
+
+    return distinct_labels(resulting_table(spark, tables_dir), "structural_break_flag")
 
 
 def _prior_gate(spark, tables_dir, checks) -> DataFrame:
@@ -586,3 +580,54 @@ def build_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, silver = _inputs(spark, tables_dir)
     return gold.build_gold(silver.select(*P.PANEL_COLUMNS))
+
+LOAD_PANEL_TABLE_SQL = CLEAN_PRODUCTION_PANEL_SQL
+
+WRITE_PANEL_PARTITIONED_SQL = PANEL_TRANSFORM_SQL
+
+SLICE_FOCUS_PRODUCER_SQL = f"WITH {PANEL_ROWS_SQL} SELECT * FROM resulting WHERE country_id = 'VEN'"
+
+LABEL_PANEL_REGIMES_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, structural_break_flag FROM clean"
+
+FLAG_BREAK_MONTHS_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, is_structural_break FROM clean"
+
+FLAG_IMPUTED_MONTHS_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, is_interpolated FROM clean"
+
+MOM_CHANGE_ABS_SQL = f"WITH {PANEL_ROWS_SQL} SELECT period, country_id, mom_change_bpd FROM clean"
+
+REGIME_LABEL_SET_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT DISTINCT structural_break_flag FROM resulting WHERE structural_break_flag IS NOT NULL"""
+
+FOCUS_IMPUTATION_RATE_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT 'VEN' AS country_id, count(*) FILTER (WHERE is_interpolated) AS imputed, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE is_interpolated) / count(*) END AS pct
+FROM resulting WHERE country_id = 'VEN'"""
+
+PRODUCER_QUALITY_REPORT_SQL = f"""WITH {PANEL_ROWS_SQL},
+per AS (
+  SELECT country_id, count(*) AS row_count, min(production_bpd) AS bpd_min, max(production_bpd) AS bpd_max,
+         count(mom_change_pct) / count(*) AS mom_share, count(yoy_change_pct) / count(*) AS yoy_share
+  FROM resulting GROUP BY country_id
+)
+SELECT *, coalesce(bpd_min >= 0 AND bpd_max <= 20000000 AND mom_share >= 0.8 AND yoy_share >= 0.6, false) AS passed
+FROM per"""
+
+PANEL_INPUT_PRECONDITION_SQL = """
+SELECT 'input_not_empty' AS check_name, count(*) > 0 AS passed, CAST(count(*) AS DOUBLE) AS observed,
+       'input has rows' AS detail FROM production_raw
+UNION ALL
+SELECT 'focus_present', count(*) FILTER (WHERE country_id = 'VEN') > 0,
+       CAST(count(*) FILTER (WHERE country_id = 'VEN') AS DOUBLE), 'rows with country_id = VEN' FROM production_raw"""
+
+CHECK_PANEL_UNIQUE_KEY_SQL = """
+SELECT 'unique_key' AS check_name, count(*) - count(DISTINCT (period, country_id)) = 0 AS passed,
+       CAST(count(*) - count(DISTINCT (period, country_id)) AS DOUBLE) AS observed,
+       'rows minus distinct (period, country_id)' AS detail
+FROM production_silver_prior"""
+
+CHECK_PRODUCTION_BOUNDS_SQL = """
+SELECT 'bpd_min' AS check_name, coalesce(min(production_bpd) >= 0, false) AS passed, min(production_bpd) AS observed,
+       'min production_bpd >= 0' AS detail FROM production_silver_prior
+UNION ALL
+SELECT 'bpd_max', coalesce(max(production_bpd) <= 20000000, false), max(production_bpd),
+       'max production_bpd <= 2e+07' FROM production_silver_prior"""

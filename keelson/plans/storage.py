@@ -81,3 +81,26 @@ class TableStore:
     def _copy(self, staged: DataFrame) -> None:
         replace = "partitions" if self.partition_by else "all"
         write_table(staged, self.table_path, self.partition_by, replace=replace)
+
+
+def load_table(store: TableStore, source: DataFrame, keys: list[str], initial: DataFrame | None = None) -> DataFrame:
+    """Create the stored table from ``source`` when absent, else upsert ``source`` into it.
+
+    ``initial`` is the table's state when it does not exist yet (for example a
+    table kept elsewhere until now); it is laid down first. For partitioned
+    tables only the partitions the source touches are rewritten, which is
+    correct because partition columns are functions of the key. An error while
+    probing the table propagates; an existing table is never dropped.
+    """
+    from keelson.operators.upsert import upsert
+
+    current = store.read()
+    if current is None and initial is not None:
+        store.publish(*store.stage(initial))
+        current = store.read()
+    if current is None:
+        return store.publish(*store.stage(source))
+    if store.partition_by:
+        touched = source.select(*store.partition_by).distinct()
+        current = current.join(touched, store.partition_by, "left_semi")
+    return store.publish(*store.stage(upsert(current, source, keys)))

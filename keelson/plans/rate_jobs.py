@@ -411,7 +411,7 @@ QUARANTINE_FEED_LINES_SQL = f"""WITH {FEED_STATUS_SQL}
 SELECT batch_id, line_no, series_code, status AS reason FROM feed_status WHERE status NOT IN ('loaded', 'gap')"""
 
 # Every loaded line's (series, date) takes the value of the latest file; then the upsert.
-INGEST_RATE_FEED_SQL = f"""WITH {FEED_STATUS_SQL},
+RATE_TABLE_SQL = FEED_STATUS_SQL + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY series_code, data_referencia
                                ORDER BY landed_at DESC, batch_id DESC) AS rn
@@ -422,14 +422,102 @@ source AS (
          landed_at AS ingestion_timestamp, source_url, 'primario_oficial' AS trust_tier,
          false AS is_carried_forward
   FROM ranked WHERE rn = 1
+),
+rate_table AS (
+  SELECT * FROM source
+  UNION ALL
+  SELECT p.series_code, p.data_referencia, p.valor_cambio, p.source_system, p.ingestion_timestamp,
+         p.source_url, p.trust_tier, p.is_carried_forward
+  FROM rate_bronze_prior p
+  WHERE NOT EXISTS (SELECT 1 FROM source s
+                    WHERE s.series_code = p.series_code AND s.data_referencia = p.data_referencia)
+)"""
+
+INGEST_RATE_FEED_SQL = f"WITH {RATE_TABLE_SQL} SELECT * FROM rate_table"
+
+# The five per-series checks over the loaded table.
+SERIES_GATE_SQL = RATE_TABLE_SQL + """,
+per_series AS (
+  SELECT series_code, min(data_referencia) AS first_date, count(*) AS n,
+         count(DISTINCT data_referencia) AS dates,
+         count(*) FILTER (WHERE data_referencia IS NULL OR valor_cambio IS NULL) AS bad,
+         min(valor_cambio) AS lo, max(valor_cambio) AS hi,
+         count(*) FILTER (WHERE is_carried_forward) AS carried
+  FROM rate_table GROUP BY series_code
+),
+series_gate AS (
+  SELECT series_code, 'history_start' AS check_name, coalesce(first_date <= DATE '2025-01-01', false) AS passed,
+         CAST(first_date - DATE '1970-01-01' AS DOUBLE) AS observed,
+         'earliest data_referencia on or before 2025-01-01' AS detail FROM per_series
+  UNION ALL
+  SELECT series_code, 'unique_key', n - dates = 0, CAST(n - dates AS DOUBLE),
+         'rows minus distinct (data_referencia)' FROM per_series
+  UNION ALL
+  SELECT series_code, 'complete_rows', bad = 0, CAST(bad AS DOUBLE),
+         'rows missing data_referencia, valor_cambio' FROM per_series
+  UNION ALL
+  SELECT series_code, 'value_spread', coalesce(lo > 0 AND hi / lo < 100, false),
+         CASE WHEN lo > 0 THEN hi / lo END, 'max/min of valor_cambio below 100 with min above 0' FROM per_series
+  UNION ALL
+  SELECT series_code, 'carry_forward_unset', carried = 0, CAST(carried AS DOUBLE),
+         'rows with is_carried_forward true' FROM per_series
+)"""
+
+RATE_SERIES_GATE_SQL = f"WITH {SERIES_GATE_SQL} SELECT * FROM series_gate"
+
+RATE_LOAD_SUMMARY_SQL = f"""WITH {SERIES_GATE_SQL},
+per_file AS (
+  SELECT batch_id, count(*) AS raw, count(*) FILTER (WHERE valor_cambio IS NULL) AS gap
+  FROM feed_parsed GROUP BY batch_id
+),
+files AS (
+  SELECT b.series_code, count(*) AS files, sum(coalesce(raw, 0)) AS raw_rows, sum(coalesce(gap, 0)) AS gap_rows
+  FROM feed_batches b LEFT JOIN per_file f USING (batch_id) GROUP BY b.series_code
+),
+stored AS (
+  SELECT series_code, count(*) AS stored_rows, min(data_referencia) AS first_date, max(data_referencia) AS last_date
+  FROM rate_table GROUP BY series_code
+),
+verdict AS (SELECT series_code, bool_and(passed) AS gate_passed FROM series_gate GROUP BY series_code),
+series AS (SELECT series_code FROM feed_batches UNION SELECT series_code FROM rate_bronze_prior)
+SELECT s.series_code,
+       CAST(coalesce(files, 0) AS BIGINT) AS files,
+       CAST(coalesce(raw_rows, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(gap_rows, 0) AS BIGINT) AS gap_rows,
+       CAST(coalesce(stored_rows, 0) AS BIGINT) AS stored_rows,
+       first_date, last_date,
+       coalesce(gate_passed, false) AS gate_passed
+FROM series s LEFT JOIN files USING (series_code) LEFT JOIN stored USING (series_code)
+     LEFT JOIN verdict USING (series_code)"""
+
+RATE_BRONZE_GATE_SQL = f"""WITH {RATE_TABLE_SQL},
+t AS (
+  SELECT count(*) AS n, count(DISTINCT (series_code, data_referencia)) AS keys,
+         count(*) FILTER (WHERE source_system IS NULL) + count(*) FILTER (WHERE ingestion_timestamp IS NULL)
+           + count(*) FILTER (WHERE trust_tier IS NULL) AS null_cells,
+         min(data_referencia) AS first_date,
+         count(*) FILTER (WHERE series_code IS NULL OR data_referencia IS NULL OR valor_cambio IS NULL) AS bad,
+         min(valor_cambio) AS lo, max(valor_cambio) AS hi,
+         count(*) FILTER (WHERE is_carried_forward) AS carried
+  FROM rate_table
+),
+new_keys AS (
+  SELECT count(*) AS added FROM source s
+  WHERE NOT EXISTS (SELECT 1 FROM rate_table r WHERE r.series_code = s.series_code AND r.data_referencia = s.data_referencia)
 )
-SELECT * FROM source
-UNION ALL
-SELECT p.series_code, p.data_referencia, p.valor_cambio, p.source_system, p.ingestion_timestamp,
-       p.source_url, p.trust_tier, p.is_carried_forward
-FROM rate_bronze_prior p
-WHERE NOT EXISTS (SELECT 1 FROM source s
-                  WHERE s.series_code = p.series_code AND s.data_referencia = p.data_referencia)"""
+SELECT 'idempotent' AS check_name, added = 0 AS passed, CAST(added AS DOUBLE) AS observed,
+       'rows after replaying every file minus rows before' AS detail FROM new_keys
+UNION ALL SELECT 'metadata_not_null', null_cells = 0, CAST(null_cells AS DOUBLE),
+       'NULL cells in source_system, ingestion_timestamp, trust_tier' FROM t
+UNION ALL SELECT 'unique_key', n - keys = 0, CAST(n - keys AS DOUBLE),
+       'rows minus distinct (series_code, data_referencia)' FROM t
+UNION ALL SELECT 'history_start', coalesce(first_date <= DATE '2025-01-01', false),
+       CAST(first_date - DATE '1970-01-01' AS DOUBLE), 'earliest data_referencia on or before 2025-01-01' FROM t
+UNION ALL SELECT 'complete_rows', bad = 0, CAST(bad AS DOUBLE),
+       'rows missing series_code, data_referencia, valor_cambio' FROM t
+UNION ALL SELECT 'value_spread', coalesce(lo > 0 AND hi / lo < 100, false), CASE WHEN lo > 0 THEN hi / lo END,
+       'max/min of valor_cambio below 100 with min above 0' FROM t
+UNION ALL SELECT 'carry_forward_unset', carried = 0, CAST(carried AS DOUBLE), 'rows with is_carried_forward true' FROM t"""
 
 RATE_REVISION_LOG_SQL = f"""WITH {FEED_STATUS_SQL},
 per_file AS (

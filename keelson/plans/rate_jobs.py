@@ -89,7 +89,10 @@ def load_rate_feed(
         target = current
     source = stage(R.latest_rows(loaded, cfg), f"{store.state_dir}/source/{run_id}")
     refuse_nulls(source, R.RATE_COLUMNS)
-    result = R.upsert(target.select(*R.RATE_COLUMNS), source, R.RATE_KEYS)
+    # A first load lays down the whole prior state; later loads rewrite only the
+    # partitions (series) their files touch.
+    base = target.select(*R.RATE_COLUMNS) if current is None else store.touched(target.select(*R.RATE_COLUMNS), source)
+    result = R.upsert(base, source, R.RATE_KEYS)
     columns = store.schema.fieldNames()
     run_id, staged = store.stage(result.select(*columns), run_id)
     table = store.publish(run_id, staged)
@@ -114,9 +117,19 @@ def load_rate_feed(
 SINGLE_SERIES_SCHEMA = StructType([f for f in R.RATE_SCHEMA.fields if f.name != "series_code"])
 
 
+# The daily rate table is partitioned by series, so a load rewrites only the
+# series its files touch; a series' dates are spread over several files when it
+# holds a large share of the rows.
+RATE_PARTITIONS = ["series_code"]
+
+
+def rate_store(spark: SparkSession, run_dir: str, schema=R.RATE_SCHEMA) -> TableStore:
+    partitions = RATE_PARTITIONS if "series_code" in schema.fieldNames() else None
+    return TableStore(spark, f"{run_dir}/rate_daily", f"{run_dir}/_state", schema, partitions, balance="rebalance")
+
+
 def _rate_store(spark: SparkSession, label: str, schema=R.RATE_SCHEMA) -> TableStore:
-    run = new_run_dir(spark, label)
-    return TableStore(spark, f"{run}/rate_daily", f"{run}/_state", schema)
+    return rate_store(spark, new_run_dir(spark, label), schema)
 
 
 def ingest_rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,10 +209,10 @@ def load_new_files(
     lines = inputs.lines.join(pending.select("batch_id"), "batch_id", "left_semi")
     classified = R.classify_lines(R.parse_lines(lines), pending)
     current = store.read()
-    target = inputs.prior if current is None else current
     source = stage(R.latest_rows(R.loaded_lines(classified), cfg), f"{store.state_dir}/source/{run_id}")
     refuse_nulls(source, R.RATE_COLUMNS)
-    run_id, staged = store.stage(R.upsert(target, source, R.RATE_KEYS), run_id)
+    base = inputs.prior if current is None else store.touched(current, source)
+    run_id, staged = store.stage(R.upsert(base, source, R.RATE_KEYS), run_id)
     store.log.record(run_id, "staged", f"{store.state_dir}/staged/{run_id}")
     pending.select("batch_id", "landed_at", F.lit(run_id).alias("run_id")).write.mode("append").parquet(applied_path)
     store._copy(staged)

@@ -45,14 +45,22 @@ class TableStore:
         state_dir: str,
         schema: StructType,
         partition_by: list[str] | None = None,
+        balance: str = "hash",
     ):
         self.spark = spark
+        self.balance = balance
         self.table_path = table_path
         self.state_dir = state_dir.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
         self.log = PublishLog(spark, self.state_dir)
 
+    def touched(self, current: DataFrame, source: DataFrame) -> DataFrame:
+        """Rows of ``current`` in the partitions ``source`` writes (all of it when unpartitioned)."""
+        if not self.partition_by:
+            return current
+        return current.join(source.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
+
     def read(self) -> DataFrame | None:
         """The live table, or None when it does not exist yet."""
         return read_stored(self.spark, self.table_path, self.schema)
@@ -80,7 +88,7 @@ class TableStore:
 
     def _copy(self, staged: DataFrame) -> None:
         replace = "partitions" if self.partition_by else "all"
-        write_table(staged, self.table_path, self.partition_by, replace=replace)
+        write_table(staged, self.table_path, self.partition_by, replace=replace, balance=self.balance)
 
 
 def load_table(store: TableStore, source: DataFrame, keys: list[str], initial: DataFrame | None = None) -> DataFrame:

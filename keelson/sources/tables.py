@@ -84,6 +84,7 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     replace: str = "all",
+    balance: str = "hash",
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
@@ -94,9 +95,14 @@ def write_table(
     one file and the tasks write in parallel.
     """
     writer_df = df
-    if partition_by:
-        # An explicit count keeps adaptive execution from coalescing a small
-        # input into one task that would then write every partition serially.
+    if partition_by and balance == "rebalance":
+        # Large partitions: adaptive execution splits a partition that holds a
+        # large share of the rows over several tasks (several files) and merges
+        # small ones, so no single task writes a hot partition alone.
+        writer_df = df.hint("rebalance", *partition_by)
+    elif partition_by:
+        # Many tiny partitions: an explicit count keeps adaptive execution from
+        # coalescing them into one task that would write every partition serially.
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         writer_df = df.repartition(tasks, *partition_by)
     writer = writer_df.write.mode("overwrite")

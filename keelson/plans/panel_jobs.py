@@ -631,3 +631,14 @@ SELECT 'bpd_min' AS check_name, coalesce(min(production_bpd) >= 0, false) AS pas
 UNION ALL
 SELECT 'bpd_max', coalesce(max(production_bpd) <= 20000000, false), max(production_bpd),
        'max production_bpd <= 2e+07' FROM production_silver_prior"""
+
+PANEL_DUPLICATE_DIAGNOSTICS_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT 'bronze' AS layer, count(*) AS row_count, count(DISTINCT (period, country_id)) AS distinct_keys,
+       CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END AS ratio,
+       CAST(floor(CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END) AS BIGINT) AS floored_ratio
+FROM production_raw
+UNION ALL
+SELECT 'silver', count(*), count(DISTINCT (period, country_id)),
+       CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END,
+       CAST(floor(CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END) AS BIGINT)
+FROM resulting"""

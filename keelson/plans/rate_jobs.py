@@ -596,3 +596,34 @@ def ingest_carried_forward_feed(spark: SparkSession, tables_dir: str) -> DataFra
     inputs = rate_inputs(spark, tables_dir)
     load = load_rate_feed(spark, inputs, _rate_store(spark, "rates-carried"))
     return R.carry_forward_days(load.table, R.gap_days(load.lines))
+
+STAMP_RATE_PROVENANCE_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT p.series_code, p.data_referencia, p.valor_cambio, 'fred' AS source_system, b.landed_at AS ingestion_timestamp,
+       b.source_url, 'primario_oficial' AS trust_tier, false AS is_carried_forward, p.batch_id, p.line_no
+FROM feed_parsed p JOIN feed_batches b USING (batch_id)
+WHERE p.data_referencia IS NOT NULL AND p.valor_cambio IS NOT NULL AND b.source_url IS NOT NULL"""
+
+INGEST_SINGLE_SERIES_SQL = f"""WITH {RATE_TABLE_SQL}
+SELECT data_referencia, valor_cambio, source_system, ingestion_timestamp, source_url, trust_tier, is_carried_forward
+FROM rate_table WHERE series_code = 'XBLVUSD'"""
+
+UPSERT_LATEST_RATE_FILES_SQL = f"""WITH {FEED_STATUS_SQL},
+latest_file AS (
+  SELECT batch_id FROM (
+    SELECT batch_id, row_number() OVER (PARTITION BY series_code ORDER BY landed_at DESC, batch_id DESC) AS rn
+    FROM feed_batches) WHERE rn = 1
+),
+source AS (
+  SELECT DISTINCT series_code, data_referencia, valor_cambio, 'fred' AS source_system,
+         landed_at AS ingestion_timestamp, source_url, 'primario_oficial' AS trust_tier, false AS is_carried_forward
+  FROM feed_status WHERE status = 'loaded' AND batch_id IN (SELECT batch_id FROM latest_file)
+)
+SELECT * FROM source
+UNION ALL
+SELECT * FROM rate_bronze_prior p
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.series_code = p.series_code AND s.data_referencia = p.data_referencia)"""
+
+APPROX_FEED_SERIES_DUPLICATE_PROFILE_SQL = f"""WITH {FEED_FIELDS_SQL}
+SELECT series_code, count(*) AS row_count, CAST(count(DISTINCT data_referencia) AS DOUBLE) AS distinct_dates_approx,
+       count(*) / count(DISTINCT data_referencia) AS dup_ratio_approx
+FROM feed_parsed WHERE data_referencia IS NOT NULL AND valor_cambio IS NOT NULL GROUP BY series_code"""

@@ -642,3 +642,89 @@ SELECT 'silver', count(*), count(DISTINCT (period, country_id)),
        CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END,
        CAST(floor(CASE WHEN count(*) > 0 THEN count(*) / count(DISTINCT (period, country_id)) END) AS BIGINT)
 FROM resulting"""
+
+CHECK_PANEL_MIN_ROWS_SQL = """
+SELECT 'min_rows' AS check_name, count(*) >= 300 AS passed, CAST(count(*) AS DOUBLE) AS observed,
+       'at least 300 rows' AS detail
+FROM production_silver_prior"""
+
+# Missing expected regime labels of a table: the first two always, later ones once reached.
+_EXPECTED_REGIMES = """
+  (CASE WHEN count(*) FILTER (WHERE structural_break_flag = 'PRE_SANCTIONS') = 0 THEN 1 ELSE 0 END
+ + CASE WHEN count(*) FILTER (WHERE structural_break_flag = 'POST_SANCTIONS') = 0 THEN 1 ELSE 0 END
+ + CASE WHEN max(period) >= '2026-01' AND count(*) FILTER (WHERE structural_break_flag = 'POST_MADURO') = 0
+        THEN 1 ELSE 0 END
+ + CASE WHEN max(period) >= '2026-03' AND count(*) FILTER (WHERE structural_break_flag = 'POST_HORMUZ') = 0
+        THEN 1 ELSE 0 END)"""
+
+CHECK_EXPECTED_REGIMES_SQL = f"""
+SELECT 'expected_regimes' AS check_name, {_EXPECTED_REGIMES} = 0 AS passed,
+       CAST({_EXPECTED_REGIMES} AS DOUBLE) AS observed, 'expected regime labels present' AS detail
+FROM production_silver_prior"""
+
+SILVER_PANEL_GATE_SQL = f"""WITH {PANEL_ROWS_SQL}
+SELECT 'min_rows' AS check_name, count(*) >= 300 AS passed, CAST(count(*) AS DOUBLE) AS observed,
+       'at least 300 rows' AS detail FROM resulting
+UNION ALL SELECT 'not_null_period', count(*) FILTER (WHERE period IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE period IS NULL) AS DOUBLE), 'NULL cells in period' FROM resulting
+UNION ALL SELECT 'not_null_country_id', count(*) FILTER (WHERE country_id IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE country_id IS NULL) AS DOUBLE), 'NULL cells in country_id' FROM resulting
+UNION ALL SELECT 'not_null_structural_break_flag', count(*) FILTER (WHERE structural_break_flag IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE structural_break_flag IS NULL) AS DOUBLE), 'NULL cells in structural_break_flag'
+       FROM resulting
+UNION ALL SELECT 'not_null_silver_timestamp', count(*) FILTER (WHERE silver_timestamp IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE silver_timestamp IS NULL) AS DOUBLE), 'NULL cells in silver_timestamp' FROM resulting
+UNION ALL SELECT 'not_null_source', count(*) FILTER (WHERE source IS NULL) = 0,
+       CAST(count(*) FILTER (WHERE source IS NULL) AS DOUBLE), 'NULL cells in source' FROM resulting
+UNION ALL SELECT 'bpd_min', coalesce(min(production_bpd) >= 0, false), min(production_bpd),
+       'min production_bpd >= 0' FROM resulting
+UNION ALL SELECT 'bpd_max', coalesce(max(production_bpd) <= 20000000, false), max(production_bpd),
+       'max production_bpd <= 2e+07' FROM resulting
+UNION ALL SELECT 'expected_regimes', {_EXPECTED_REGIMES} = 0, CAST({_EXPECTED_REGIMES} AS DOUBLE),
+       'expected regime labels present' FROM resulting
+UNION ALL SELECT 'unique_key', count(*) - count(DISTINCT (period, country_id)) = 0,
+       CAST(count(*) - count(DISTINCT (period, country_id)) AS DOUBLE), 'rows minus distinct (period, country_id)'
+       FROM resulting
+UNION ALL SELECT 'mom_fill_rate', coalesce(count(mom_change_pct) / count(*) >= 0.8, false),
+       CASE WHEN count(*) > 0 THEN count(mom_change_pct) / count(*) END,
+       'non-NULL share of mom_change_pct >= 0.8' FROM resulting
+UNION ALL SELECT 'yoy_fill_rate', coalesce(count(yoy_change_pct) / count(*) >= 0.6, false),
+       CASE WHEN count(*) > 0 THEN count(yoy_change_pct) / count(*) END,
+       'non-NULL share of yoy_change_pct >= 0.6' FROM resulting"""
+
+PANEL_NULL_PROFILE_SQL = f"WITH {PANEL_ROWS_SQL} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM resulting"
+    for c in P.PANEL_COLUMNS
+)
+
+INGEST_PRODUCTION_PANEL_SQL = r"""
+WITH rows AS (
+  SELECT *, coalesce(TRY_STRPTIME(ingestion_timestamp, '%Y-%m-%dT%H:%M:%S.%f'),
+                     TRY_STRPTIME(ingestion_timestamp, '%Y-%m-%d %H:%M:%S')) AS landed_at
+  FROM production_raw
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period, country_id
+                               ORDER BY landed_at DESC, country_name DESC, value DESC NULLS LAST, unit DESC NULLS LAST,
+                                        ingestion_timestamp DESC, source DESC) AS rn
+  FROM rows WHERE period IS NOT NULL AND country_id IS NOT NULL AND landed_at IS NOT NULL
+)
+SELECT period, country_id, country_name, value, unit, ingestion_timestamp, source, landed_at FROM ranked WHERE rn = 1"""
+
+BUILD_GOLD_LAYER_SQL = """
+WITH annual AS (
+  SELECT country_id, year, count(*) AS months, count(production_bpd) AS reported_months,
+         count(*) FILTER (WHERE is_interpolated) AS filled_months, avg(production_bpd_filled) AS mean_bpd,
+         min(production_bpd) AS min_bpd, max(production_bpd) AS max_bpd
+  FROM production_silver_prior WHERE year IS NOT NULL GROUP BY country_id, year
+),
+framed AS (
+  SELECT *, lag(mean_bpd) OVER (PARTITION BY country_id ORDER BY year) AS prev,
+         lag(year) OVER (PARTITION BY country_id ORDER BY year) AS prev_year,
+         sum(mean_bpd) OVER (PARTITION BY year) AS year_total
+  FROM annual
+)
+SELECT country_id, year, months, reported_months, filled_months, mean_bpd, min_bpd, max_bpd,
+       CASE WHEN prev_year = year - 1 AND prev > 0 THEN (mean_bpd - prev) / prev * 100 END AS annual_change_pct,
+       CASE WHEN year_total <> 0 THEN mean_bpd * 100 / year_total END AS share_of_year_pct
+FROM framed"""

@@ -627,3 +627,47 @@ APPROX_FEED_SERIES_DUPLICATE_PROFILE_SQL = f"""WITH {FEED_FIELDS_SQL}
 SELECT series_code, count(*) AS row_count, CAST(count(DISTINCT data_referencia) AS DOUBLE) AS distinct_dates_approx,
        count(*) / count(DISTINCT data_referencia) AS dup_ratio_approx
 FROM feed_parsed WHERE data_referencia IS NOT NULL AND valor_cambio IS NOT NULL GROUP BY series_code"""
+
+CHECK_RATE_METADATA_NOT_NULL_SQL = """
+SELECT 'metadata_not_null' AS check_name,
+       count(*) FILTER (WHERE source_system IS NULL) + count(*) FILTER (WHERE ingestion_timestamp IS NULL)
+         + count(*) FILTER (WHERE trust_tier IS NULL) = 0 AS passed,
+       CAST(count(*) FILTER (WHERE source_system IS NULL) + count(*) FILTER (WHERE ingestion_timestamp IS NULL)
+         + count(*) FILTER (WHERE trust_tier IS NULL) AS DOUBLE) AS observed,
+       'NULL cells in source_system, ingestion_timestamp, trust_tier' AS detail
+FROM rate_bronze_prior"""
+
+CHECK_HISTORY_START_SQL = """
+SELECT 'history_start' AS check_name, coalesce(min(data_referencia) <= DATE '2025-01-01', false) AS passed,
+       CAST(min(data_referencia) - DATE '1970-01-01' AS DOUBLE) AS observed,
+       'earliest data_referencia on or before 2025-01-01' AS detail
+FROM rate_bronze_prior"""
+
+CHECK_COMPLETE_RATE_ROWS_SQL = """
+SELECT 'complete_rows' AS check_name,
+       count(*) FILTER (WHERE data_referencia IS NULL OR valor_cambio IS NULL) = 0 AS passed,
+       CAST(count(*) FILTER (WHERE data_referencia IS NULL OR valor_cambio IS NULL) AS DOUBLE) AS observed,
+       'rows missing data_referencia, valor_cambio' AS detail
+FROM rate_bronze_prior"""
+
+CHECK_CARRY_FORWARD_UNSET_SQL = """
+SELECT 'carry_forward_unset' AS check_name, count(*) FILTER (WHERE is_carried_forward) = 0 AS passed,
+       CAST(count(*) FILTER (WHERE is_carried_forward) AS DOUBLE) AS observed,
+       'rows with is_carried_forward true' AS detail
+FROM rate_bronze_prior"""
+
+CHECK_UPSERT_IDEMPOTENT_SQL = f"""WITH {RATE_TABLE_SQL}
+SELECT 'idempotent' AS check_name, count(*) = 0 AS passed, CAST(count(*) AS DOUBLE) AS observed,
+       'rows after replaying every file minus rows before' AS detail
+FROM source s
+WHERE NOT EXISTS (SELECT 1 FROM rate_table r WHERE r.series_code = s.series_code AND r.data_referencia = s.data_referencia)"""
+
+STREAM_FEED_GAP_PROFILE_SQL = f"""WITH {FEED_FIELDS_SQL},
+counts AS (SELECT batch_id, count(*) AS raw_rows, count(*) FILTER (WHERE valor_cambio IS NULL) AS gap_rows
+           FROM feed_parsed GROUP BY batch_id)
+SELECT b.batch_id, b.series_code,
+       CAST(coalesce(raw_rows, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(gap_rows, 0) AS BIGINT) AS gap_rows,
+       CAST(coalesce(raw_rows, 0) - coalesce(gap_rows, 0) AS BIGINT) AS valid_rows
+FROM feed_batches b LEFT JOIN counts c USING (batch_id)
+WHERE b.batch_id IN (SELECT batch_id FROM feed_lines)"""

@@ -671,3 +671,50 @@ SELECT b.batch_id, b.series_code,
        CAST(coalesce(raw_rows, 0) - coalesce(gap_rows, 0) AS BIGINT) AS valid_rows
 FROM feed_batches b LEFT JOIN counts c USING (batch_id)
 WHERE b.batch_id IN (SELECT batch_id FROM feed_lines)"""
+
+SINGLE_SERIES_GATE_SQL = f"""WITH {RATE_TABLE_SQL},
+t AS (SELECT * FROM rate_table WHERE series_code = 'XBLVUSD'),
+m AS (
+  SELECT count(*) AS n, count(DISTINCT data_referencia) AS keys,
+         count(*) FILTER (WHERE source_system IS NULL) + count(*) FILTER (WHERE ingestion_timestamp IS NULL)
+           + count(*) FILTER (WHERE trust_tier IS NULL) AS null_cells,
+         min(data_referencia) AS first_date,
+         count(*) FILTER (WHERE data_referencia IS NULL OR valor_cambio IS NULL) AS bad,
+         min(valor_cambio) AS lo, max(valor_cambio) AS hi,
+         count(*) FILTER (WHERE is_carried_forward) AS carried
+  FROM t
+)
+SELECT 'idempotent' AS check_name, count(*) = 0 AS passed, CAST(count(*) AS DOUBLE) AS observed,
+       'rows after replaying every file minus rows before' AS detail
+FROM source s
+WHERE s.series_code = 'XBLVUSD' AND NOT EXISTS (SELECT 1 FROM t WHERE t.data_referencia = s.data_referencia)
+UNION ALL SELECT 'metadata_not_null', null_cells = 0, CAST(null_cells AS DOUBLE),
+       'NULL cells in source_system, ingestion_timestamp, trust_tier' FROM m
+UNION ALL SELECT 'unique_key', n - keys = 0, CAST(n - keys AS DOUBLE), 'rows minus distinct (data_referencia)' FROM m
+UNION ALL SELECT 'history_start', coalesce(first_date <= DATE '2025-01-01', false),
+       CAST(first_date - DATE '1970-01-01' AS DOUBLE), 'earliest data_referencia on or before 2025-01-01' FROM m
+UNION ALL SELECT 'complete_rows', bad = 0, CAST(bad AS DOUBLE), 'rows missing data_referencia, valor_cambio' FROM m
+UNION ALL SELECT 'value_spread', coalesce(lo > 0 AND hi / lo < 100, false), CASE WHEN lo > 0 THEN hi / lo END,
+       'max/min of valor_cambio below 100 with min above 0' FROM m
+UNION ALL SELECT 'carry_forward_unset', carried = 0, CAST(carried AS DOUBLE), 'rows with is_carried_forward true' FROM m"""
+
+INGEST_CARRIED_FORWARD_FEED_SQL = f"""WITH {RATE_TABLE_SQL},
+last_line AS (
+  SELECT *, row_number() OVER (PARTITION BY series_code, data_referencia ORDER BY landed_at DESC, batch_id DESC) AS rn
+  FROM feed_status WHERE status IN ('loaded', 'gap')
+),
+unpublished AS (
+  SELECT series_code, data_referencia, landed_at AS ingestion_timestamp, source_url
+  FROM last_line l WHERE rn = 1 AND status = 'gap'
+    AND NOT EXISTS (SELECT 1 FROM rate_table r WHERE r.series_code = l.series_code AND r.data_referencia = l.data_referencia)
+),
+carried AS (
+  SELECT u.*, (SELECT r.valor_cambio FROM rate_table r
+               WHERE r.series_code = u.series_code AND r.data_referencia < u.data_referencia
+               ORDER BY r.data_referencia DESC LIMIT 1) AS valor_cambio
+  FROM unpublished u
+)
+SELECT * FROM rate_table
+UNION ALL
+SELECT series_code, data_referencia, valor_cambio, 'fred', ingestion_timestamp, source_url, 'primario_oficial', true
+FROM carried WHERE valor_cambio IS NOT NULL"""

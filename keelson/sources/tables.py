@@ -176,12 +176,12 @@ class PublishLog:
         pending = events.where(F.col("event") == "staged").join(done, "run_id", "left_anti")
         return [(r["run_id"], r["staged_path"]) for r in pending.collect()]
 
-    def published(self) -> set[str]:
-        """Run ids whose publish completed."""
+    def is_published(self, run_id: str) -> bool:
+        """Whether the publish of ``run_id`` completed (a filtered count, nothing collected)."""
         events = self._events()
         if events is None:
-            return set()
+            return False
         from pyspark.sql import functions as F
 
-        done = events.where(F.col("event") == "published").select("run_id").distinct()
-        return {r["run_id"] for r in done.collect()}
+        done = events.where((F.col("event") == "published") & (F.col("run_id") == run_id))
+        return done.limit(1).count() > 0

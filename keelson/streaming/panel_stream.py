@@ -51,7 +51,7 @@ def apply_panel_batch(
     spark = batch.sparkSession
     run_id = f"epoch-{epoch_id:012d}"
     store.recover()
-    if run_id in store.log.published():
+    if store.log.is_published(run_id):
         return
     seen_path = f"{store.state_dir}/raw_seen"
     (

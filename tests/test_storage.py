@@ -57,7 +57,7 @@ def test_recover_finishes_a_publish_that_stopped(spark):
     assert store.read() is None
     store.recover()
     assert [r["production_bpd"] for r in store.read().collect()] == [1.0]
-    assert run_id in store.log.published()
+    assert store.log.is_published(run_id)
 
 
 def test_failed_gate_raises_and_leaves_table_unchanged(spark, sf001):

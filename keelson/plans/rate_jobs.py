@@ -99,11 +99,11 @@ def load_rate_feed(
 
     keys = R.RATE_KEYS if series is None else ["data_referencia"]
     if series is None:
-        gate = R.bronze_gate(table, loaded, cfg, keys)
+        gate = R.bronze_gate(table, cfg=cfg, keys=keys, source=source)
         per_series = R.series_gate(table, cfg)
         summary = R.load_summary(batches, classified, prior, table, per_series)
     else:
-        replayed = R.upsert(table, R.latest_rows(loaded, cfg).select(*columns), keys)
+        replayed = R.upsert(table, source.select(*columns), keys)
         gate = R.idempotency_check(table, replayed).unionByName(Q.run_gate(table, R.load_checks(cfg, keys)))
         with_series = table.withColumn("series_code", F.lit(series))
         per_series = R.series_gate(with_series, cfg)

@@ -246,10 +246,21 @@ def idempotency_check(table: DataFrame, replayed: DataFrame) -> DataFrame:
     )
 
 
-def bronze_gate(table: DataFrame, loaded: DataFrame, cfg: RateFeedConfig = RateFeedConfig(), keys=None) -> DataFrame:
-    """The seven load checks over a loaded table: replay plus six table checks."""
+def bronze_gate(
+    table: DataFrame,
+    loaded: DataFrame | None = None,
+    cfg: RateFeedConfig = RateFeedConfig(),
+    keys=None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """The seven load checks over a loaded table: replay plus six table checks.
+
+    The replay applies the files' rows again: pass ``source`` (the load's latest
+    rows, already computed) or ``loaded`` lines to derive them from.
+    """
     keys = keys or RATE_KEYS
-    replayed = upsert(table, latest_rows(loaded, cfg).select(*table.columns), keys)
+    rows = source if source is not None else latest_rows(loaded, cfg)
+    replayed = upsert(table, rows.select(*table.columns), keys)
     return idempotency_check(table, replayed).unionByName(Q.run_gate(table, load_checks(cfg, keys)))
 
 

@@ -13,8 +13,9 @@ from keelson.plans import panel as P
 RAW_SCHEMA = ", ".join(f"{c} string" for c in P.RAW_COLUMNS)
 RUN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
-# (country, period, value, unit): the golden panel, with gaps at both edges, a
-# run of two gaps, an absent month, a zero base, a second unit and every break.
+# (country, period, value, unit): a golden panel made up for the test, with gaps
+# at both edges, a run of two gaps, an absent month, a zero base, a second unit
+# and every break.
 GOLDEN = [
     ("VEN", "2018-10", None, "TBPD"),
     ("VEN", "2018-11", "1000", "TBPD"),

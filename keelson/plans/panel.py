@@ -239,13 +239,14 @@ def calendar_changes(accepted_rows: DataFrame, cfg: PanelConfig = PanelConfig())
     )
 
 
-# Load-time formats of the landed panel: ISO with a T and microseconds, or a blank separator.
-INGESTION_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss")
+# Load-time formats of the landed panel (UTC): ISO with a T and microseconds, or a blank separator.
+INGESTION_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd HH:mm:ssXXX")
 
 
 def ingestion_time(text: Column) -> Column:
-    """The landed load-time text as a timestamp (UTC), whichever format it uses."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in INGESTION_FORMATS])
+    """The landed load-time text, which is UTC, as a timestamp whatever the session time zone."""
+    utc = F.concat(text, F.lit("+00:00"))
+    return F.coalesce(*[F.try_to_timestamp(utc, F.lit(fmt)) for fmt in INGESTION_FORMATS])
 
 
 def land_panel(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

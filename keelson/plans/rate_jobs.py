@@ -74,8 +74,9 @@ def load_rate_feed(
         prior = prior.where(F.col("series_code") == series)
     run_id = uuid.uuid4().hex
     parsed = R.parse_lines(lines)
-    # Only what the load, the quarantine and the summary read is staged.
-    keep = ["batch_id", "line_no", "series_code", "data_referencia", "valor_cambio", "landed_at", "source_url", "status"]
+    # Only what the load, the quarantine and the summary read is staged; the
+    # file's URL is joined back per stored row, not carried on every line.
+    keep = ["batch_id", "line_no", "series_code", "data_referencia", "valor_cambio", "landed_at", "status"]
     classified = stage(R.classify_lines(parsed, batches).select(*keep), f"{store.state_dir}/lines/{run_id}")
     quarantined = stage(R.quarantine(classified), f"{store.state_dir}/quarantine/{run_id}")
     loaded = R.loaded_lines(classified)
@@ -87,7 +88,7 @@ def load_rate_feed(
         target = current.withColumn("series_code", F.lit(series))
     else:
         target = current
-    source = stage(R.latest_rows(loaded, cfg), f"{store.state_dir}/source/{run_id}")
+    source = stage(R.latest_rows(loaded, cfg, files=batches), f"{store.state_dir}/source/{run_id}")
     refuse_nulls(source, R.RATE_COLUMNS)
     # A first load lays down the whole prior state; later loads rewrite only the
     # partitions (series) their files touch.
@@ -595,7 +596,7 @@ def ingest_carried_forward_feed(spark: SparkSession, tables_dir: str) -> DataFra
     """
     inputs = rate_inputs(spark, tables_dir)
     load = load_rate_feed(spark, inputs, _rate_store(spark, "rates-carried"))
-    return R.carry_forward_days(load.table, R.gap_days(load.lines))
+    return R.carry_forward_days(load.table, R.gap_days(load.lines, files=inputs.batches))
 
 STAMP_RATE_PROVENANCE_SQL = f"""WITH {FEED_FIELDS_SQL}
 SELECT p.series_code, p.data_referencia, p.valor_cambio, 'fred' AS source_system, b.landed_at AS ingestion_timestamp,

@@ -144,14 +144,19 @@ def loaded_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == LOADED)
 
 
-def latest_rows(loaded: DataFrame, cfg: RateFeedConfig = RateFeedConfig()) -> DataFrame:
-    """One stamped row per (series, date): the loaded line of the latest file."""
-    latest = latest_per_key(
-        loaded,
-        RATE_KEYS,
-        order=["landed_at", "batch_id"],
-        values=["valor_cambio", "landed_at", "source_url", "batch_id"],
-    )
+def latest_rows(
+    loaded: DataFrame, cfg: RateFeedConfig = RateFeedConfig(), files: DataFrame | None = None
+) -> DataFrame:
+    """One stamped row per (series, date): the loaded line of the latest file.
+
+    With ``files`` (batch_id, source_url) the lines need not carry the file's
+    URL: the grouped ``max_by`` then holds only the value, landing time and file
+    id, and the URL is joined back on the one-row-per-key result.
+    """
+    values = ["valor_cambio", "landed_at", "batch_id"] + ([] if files is not None else ["source_url"])
+    latest = latest_per_key(loaded, RATE_KEYS, order=["landed_at", "batch_id"], values=values)
+    if files is not None:
+        latest = latest.join(files.select("batch_id", "source_url"), "batch_id", "left")
     return stamp_provenance(latest.withColumn("line_no", F.lit(None).cast("int")), cfg).select(*RATE_COLUMNS)
 
 
@@ -372,19 +377,18 @@ def carry_forward_days(published: DataFrame, gap_days: DataFrame) -> DataFrame:
     return published.select(*RATE_COLUMNS).unionByName(filled)
 
 
-def gap_days(classified: DataFrame) -> DataFrame:
+def gap_days(classified: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Days the latest file carrying them marked unpublished, per series.
 
     A day counts as a gap only when its latest loaded-or-gap line is a gap, so a
-    later published value for the same day wins.
+    later published value for the same day wins. With ``files`` the file's URL
+    is joined back after the per-day choice.
     """
     lines = classified.where(F.col("status").isin(LOADED, GAP))
-    latest = latest_per_key(
-        lines,
-        RATE_KEYS,
-        order=["landed_at", "batch_id"],
-        values=["status", "landed_at", "source_url"],
-    )
+    values = ["status", "landed_at", "batch_id"] + ([] if files is not None else ["source_url"])
+    latest = latest_per_key(lines, RATE_KEYS, order=["landed_at", "batch_id"], values=values)
+    if files is not None:
+        latest = latest.join(files.select("batch_id", "source_url"), "batch_id", "left")
     return latest.where(F.col("status") == GAP).select(
         *RATE_KEYS, F.col("landed_at").alias("ingestion_timestamp"), "source_url"
     )

@@ -51,8 +51,16 @@ class CleanResult:
     duplicates: DataFrame
 
 
-def panel_store(spark: SparkSession, run_dir: str) -> TableStore:
-    return TableStore(spark, f"{run_dir}/production_clean", f"{run_dir}/_state", P.PANEL_SCHEMA, P.PARTITION_COLUMNS)
+def panel_store(spark: SparkSession, run_dir: str, partition_by: list[str] | None = None) -> TableStore:
+    """The clean monthly table under ``run_dir``, partitioned by year and producer by default.
+
+    Year × producer partitions hold at most twelve rows each; with very many
+    producers a coarser layout (``["year"]``) keeps the folder count bounded. Any
+    layout works as long as its columns are functions of the (period, country_id)
+    key, so replacing touched partitions stays correct.
+    """
+    layout = P.PARTITION_COLUMNS if partition_by is None else partition_by
+    return TableStore(spark, f"{run_dir}/production_clean", f"{run_dir}/_state", P.PANEL_SCHEMA, layout)
 
 
 def clean_panel(
@@ -88,14 +96,15 @@ def clean_panel(
 
     current = store.read()
     target = prior.select(*P.PANEL_COLUMNS) if current is None else current
-    if current is None:
+    layout = store.partition_by or []
+    if current is None or not layout:
         changed = upsert(target, source, P.PANEL_KEYS)
         untouched = None
     else:
-        touched = source.select(*P.PARTITION_COLUMNS).distinct()
-        in_touched = target.join(touched, P.PARTITION_COLUMNS, "left_semi")
+        touched = source.select(*layout).distinct()
+        in_touched = target.join(touched, layout, "left_semi")
         changed = upsert(in_touched, source, P.PANEL_KEYS)
-        untouched = target.join(touched, P.PARTITION_COLUMNS, "left_anti")
+        untouched = target.join(touched, layout, "left_anti")
     run_id, staged = store.stage(changed, run_id)
     result = staged if untouched is None else staged.unionByName(untouched)
 

@@ -124,3 +124,13 @@ def test_read_series_csv_from_landed_files(spark, tmp_path):
         ("2025-01-06", "1,234.5", "b.csv"),
         ("2025-01-07", "37.0", "b.csv"),
     ]
+
+
+def test_coarser_panel_layout_gives_the_same_table(spark, sf0001):
+    raw, prior = panel_jobs._inputs(spark, sf0001)
+    lenient = P.PanelConfig(bpd_min=-1e15, bpd_max=1e15, min_rows=1, mom_min_share=0, yoy_min_share=0)
+    by_year = panel_jobs.panel_store(spark, new_run_dir(spark, "year"), partition_by=["year"])
+    panel_jobs.clean_panel(spark, raw, prior, by_year, cfg=lenient)
+    panel_jobs.clean_panel(spark, raw, prior, by_year, cfg=lenient)
+    expected = sorted(map(tuple, panel_jobs.resulting_table(spark, sf0001).collect()), key=str)
+    assert sorted(map(tuple, by_year.read().collect()), key=str) == expected

@@ -196,21 +196,6 @@ def run_gate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     return grouped.select(*by, F.inline(F.array(*rows)))
 
 
-def report_row(spark, name: str, passed: bool, observed: float | None, detail: str) -> DataFrame:
-    """A one-row report for a verdict computed outside an aggregation."""
-    from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
-
-    schema = StructType(
-        [
-            StructField("check_name", StringType(), False),
-            StructField("passed", BooleanType(), False),
-            StructField("observed", DoubleType(), True),
-            StructField("detail", StringType(), True),
-        ]
-    )
-    return spark.createDataFrame([(name, passed, None if observed is None else float(observed), detail)], schema)
-
-
 def failed_checks(report: DataFrame) -> list[str]:
     """Names of failed checks: a small collect of at most one row per check."""
     return [r["check_name"] for r in report.where(~F.col("passed")).select("check_name").collect()]

@@ -28,7 +28,7 @@ from keelson.operators.profiles import (
 from keelson.operators.upsert import upsert
 from keelson.plans import panel as P
 from keelson.plans.storage import TableStore, refuse_nulls
-from keelson.sources.tables import new_run_dir, read_input, stage, write_table
+from keelson.sources.tables import new_run_dir, read_input, stage
 
 # The run time the registered panel jobs stamp into silver_timestamp. Fixed, so
 # running a job again over the same input leaves an identical table.

@@ -415,7 +415,8 @@ feed_status AS (
               WHEN p.data_referencia IS NULL THEN 'bad_date'
               WHEN p.valor_cambio IS NULL THEN 'gap'
               WHEN (SELECT count(DISTINCT q.valor_cambio) FROM feed_parsed q
-                    WHERE q.batch_id = p.batch_id AND q.data_referencia = p.data_referencia) > 1
+                    WHERE q.batch_id = p.batch_id AND q.series_code = p.series_code
+                      AND q.data_referencia = p.data_referencia) > 1
                 THEN 'conflicting_values'
               ELSE 'loaded' END AS status
   FROM feed_parsed p LEFT JOIN feed_batches b USING (batch_id)

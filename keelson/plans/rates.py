@@ -46,8 +46,6 @@ RATE_SCHEMA = StructType(
     ]
 )
 RATE_COLUMNS = RATE_SCHEMA.fieldNames()
-# Columns the stored table must never hold NULL in.
-RATE_REQUIRED = RATE_COLUMNS
 
 # Line outcomes: loaded, a gap (unpublished value), or a quarantine reason.
 LOADED, GAP = "loaded", "gap"
@@ -89,13 +87,14 @@ def kept_lines(parsed: DataFrame) -> DataFrame:
 def classify_lines(parsed: DataFrame, batches: DataFrame) -> DataFrame:
     """Every data line with its file's provenance and its outcome in ``status``.
 
-    A file gives a date conflicting values when its valid values for that date
-    differ: min != max over a window on (file, date), so no value list is
-    collected. Precedence: missing source URL, bad date, gap, conflict.
+    A file gives a date conflicting values when its valid values for that
+    (series, date) differ: min != max over a window on (file, series, date), so
+    no value list is collected. Precedence: missing source URL, bad date, gap,
+    conflict.
     """
     files = batches.select("batch_id", "landed_at", "source_url")
     joined = parsed.join(files, "batch_id", "left")
-    w = Window.partitionBy("batch_id", "data_referencia")
+    w = Window.partitionBy("batch_id", "series_code", "data_referencia")
     valid = F.when(F.col("date_ok"), F.col("valor_cambio"))
     conflict = F.min(valid).over(w) != F.max(valid).over(w)
     status = (
@@ -331,13 +330,6 @@ def series_duplicate_profile(kept: DataFrame, exact: bool = True) -> DataFrame:
 _DAYS_FROM_YEAR_ZERO = 719528
 
 
-def not_null_violations(df: DataFrame, cols) -> Column:
-    """Rows with a NULL in any of ``cols``."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
-
 
 def carry_forward_days(published: DataFrame, gap_days: DataFrame) -> DataFrame:
     """The daily table a carry-forward feed gives: unpublished days repeat the last value.

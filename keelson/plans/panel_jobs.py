@@ -139,7 +139,12 @@ def duplicate_diagnostics(raw: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, tables_dir, "production_raw"), read_input(spark, tables_dir, "production_silver_prior")
+    return _raw(spark, tables_dir), read_input(spark, tables_dir, "production_silver_prior")
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed panel alone, for jobs that do not touch the stored clean table."""
+    return read_input(spark, tables_dir, "production_raw")
 
 
 def run_clean(spark: SparkSession, tables_dir: str, run_dir: str | None = None, on_fail: str = "report") -> CleanResult:
@@ -190,7 +195,7 @@ def load_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_panel_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned rows partitioned by year and producer; read them back."""
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     store = panel_store(spark, new_run_dir(spark, "panel-write"))
     source = P.transform(P.accepted(P.split_keys(raw)), RUN_TIME)
     run_id, staged = store.stage(source)
@@ -202,7 +207,7 @@ def silver_panel_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_input_precondition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     return Q.run_gate(raw, P.precondition_checks())
 
 
@@ -217,7 +222,7 @@ def approx_panel_duplicate_profile(spark: SparkSession, tables_dir: str) -> Data
     Small key sets are counted exactly: when the estimate is small, an exact
     distinct count over so few keys costs next to nothing.
     """
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     est = raw.agg(F.count(F.lit(1)).alias("row_count"), approx_distinct_keys(P.PANEL_KEYS).alias("approx")).first()
     if est["approx"] <= _EXACT_BELOW:
         distinct = raw.select(*P.PANEL_KEYS).distinct().count()
@@ -279,7 +284,7 @@ def regime_label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prior_gate(spark, tables_dir, checks) -> DataFrame:
-    _, prior = _inputs(spark, tables_dir)
+    prior = read_input(spark, tables_dir, "production_silver_prior")
     return Q.run_gate(prior, checks)
 
 
@@ -324,7 +329,7 @@ def check_change_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted(spark, tables_dir) -> DataFrame:
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     return P.accepted(P.split_keys(raw))
 
 
@@ -333,7 +338,7 @@ def _transformed(spark, tables_dir) -> DataFrame:
 
 
 def panel_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     return P.split_keys(raw)
 
 
@@ -570,7 +575,7 @@ def ingest_production_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-    raw, _ = _inputs(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
     run_dir = new_run_dir(spark, "panel-bronze")
     schema = StructType([StructField(c, StringType(), True) for c in P.RAW_COLUMNS] + [StructField("landed_at", TimestampType(), True)])
     store = TableStore(spark, f"{run_dir}/production_bronze", f"{run_dir}/_state", schema)
@@ -587,7 +592,7 @@ def build_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the annual producer table from an approved clean monthly table."""
     from keelson.plans import gold
 
-    _, silver = _inputs(spark, tables_dir)
+    silver = read_input(spark, tables_dir, "production_silver_prior")
     return gold.build_gold(silver.select(*P.PANEL_COLUMNS))
 
 LOAD_PANEL_TABLE_SQL = CLEAN_PRODUCTION_PANEL_SQL

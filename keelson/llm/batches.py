@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,3 +32,31 @@ def map_columns(df: DataFrame, work: Callable[[Iterator[list]], Iterator[list]],
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def add_columns(
+    df: DataFrame, inputs: list[str], make: Callable[[], Callable], schema: str, keep: list[str] | None = None, rows: int = 512
+) -> DataFrame:
+    """The columns ``keep`` of ``df`` (all by default) and new ones computed in Python.
+
+    ``make()`` runs once per task and returns a function from the ``inputs`` columns, as
+    lists, to a list of new columns. Kept columns pass through as they are; one that has
+    the name of a new column gives way to it.
+    """
+    new = StructType.fromDDL(schema)
+    taken = {name.lower() for name in new.fieldNames()}
+    kept = [name for name in (df.columns if keep is None else keep) if name.lower() not in taken]
+    passed = df.select(*[F.col(f"`{name}`") for name in kept], *[F.col(f"`{x}`").alias(f"_in{i}") for i, x in enumerate(inputs)])
+    declared = StructType(passed.schema.fields[: len(kept)] + new.fields)
+    new_types = to_arrow_schema(new)
+
+    def run(batches):
+        compute = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                out = compute(*[column.to_pylist() for column in part.columns[len(kept) :]])
+                arrays = [pa.array(column, field.type) for column, field in zip(out, new_types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], names=[*kept, *new_types.names])
+
+    return passed.mapInArrow(run, declared)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import packing, token_files
+from keelson.llm import decontamination, packing, simhash, token_files
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -27,3 +27,15 @@ def store_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_input(spark, tables_dir, "documents")
     token_files.write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path)
+
+
+def find_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with what they share with the benchmark's items, in windows of ten words."""
+    docs = read_input(spark, tables_dir, "documents")
+    return decontamination.find_test_items(docs, read_input(spark, tables_dir, "benchmark"), window=10, keep=["doc_id"])
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the near-duplicate group of their three-word SimHash fingerprints."""
+    docs = read_input(spark, tables_dir, "documents")
+    return simhash.near_duplicates(docs, shingle=3, distance=2, keep=["doc_id"])

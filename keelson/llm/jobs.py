@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import decontamination, packing, simhash, token_files
+from keelson.llm import decontamination, packing, pii, quality, sharding, simhash, token_files
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -15,6 +15,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the one of 256 shards that each belongs to."""
+    shards = [f"shard-{k:03d}" for k in range(256)]
+    return sharding.assign_shards(read_input(spark, tables_dir, "documents"), ["doc_id"], shards)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     docs = read_input(spark, tables_dir, "documents")
@@ -39,3 +45,20 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the near-duplicate group of their three-word SimHash fingerprints."""
     docs = read_input(spark, tables_dir, "documents")
     return simhash.near_duplicates(docs, shingle=3, distance=2, keep=["doc_id"])
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their quality measures and whether they are good enough to train on."""
+    judged = quality.judge_quality(read_input(spark, tables_dir, "documents"), keep=["doc_id"])
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "good_probability")
+
+
+# The key of the registered runs; a production run passes a secret of its own.
+SURROGATE_KEY = "keelson"
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    docs = read_input(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, SURROGATE_KEY)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import decontamination, packing, pii, quality, sharding, simhash, token_files
+from keelson.llm import decontamination, extraction, packing, pii, quality, sharding, simhash, token_files
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -62,3 +62,8 @@ def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     docs = read_input(spark, tables_dir, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    return extraction.extract_text(read_input(spark, tables_dir, "pages"), keep=["page_id", "url"])

@@ -34,8 +34,9 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, size: int = 65_536) -
     """A zstandard dictionary for serialized id arrays; empty when there is too little text."""
     import zstandard
 
-    texts = docs.select("text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCS).toPandas()["text"]
-    ids = [_narrow(x)[: 2 * SAMPLE_IDS] for x in encoder(tokenizer_path).encode(texts.tolist())]
+    some = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).collect()
+    texts = docs.where(F.col("doc_id").isin([row["doc_id"] for row in some])).select("text").limit(SAMPLE_DOCS).collect()
+    ids = [_narrow(x)[: 2 * SAMPLE_IDS] for x in encoder(tokenizer_path).encode([row["text"] for row in texts])]
     try:
         return zstandard.train_dictionary(size, [x for x in ids if x]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -138,7 +139,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = shard_start + start + np.cumsum(counts) - counts
                 yield [doc_ids, starts, counts, [zlib.crc32(x.tobytes()) for x in ids]]
 
-    stored = blocks.join(by_shard, "shard").select("start", "shard_start", "dictionary", "doc_ids", "offsets", "frames")
+    stored = blocks.join(F.broadcast(by_shard), "shard").select("start", "shard_start", "dictionary", "doc_ids", "offsets", "frames")
     return map_columns(stored, decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint", rows=1)
 
 

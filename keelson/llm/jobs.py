@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, extraction, packing, pii, quality, sharding, simhash, token_files
+from keelson.llm import decontamination, extraction, packing, passages, pii, quality, sharding, simhash, token_files
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -67,3 +68,9 @@ def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of all web pages."""
     return extraction.extract_text(read_input(spark, tables_dir, "pages"), keep=["page_id", "url"])
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with what is left of them once passages of earlier documents are removed."""
+    cut = passages.remove_repeats(read_input(spark, tables_dir, "documents"), window=13, keep=["doc_id"])
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, extraction, packing, passages, pii, quality, sharding, simhash, token_files
+from keelson.llm import decontamination, extraction, language_model, packing, passages, pii, quality, sharding, simhash, token_files
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -74,3 +74,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with what is left of them once passages of earlier documents are removed."""
     cut = passages.remove_repeats(read_input(spark, tables_dir, "documents"), window=13, keep=["doc_id"])
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of all documents under a language model of nine tenths of them."""
+    return language_model.score_texts(read_input(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -9,8 +9,6 @@ copies of its windows, and sorting them there finds the exact first document of
 from __future__ import annotations
 
 import zlib
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,47 +51,71 @@ class Parcel:
         parts = [compress(part) for part in (b"\n".join(self.strings), *columns)]
         return np.array([len(part) for part in parts], dtype="<i8").tobytes() + b"".join(parts)
 
-    def unpack_more(self, packed: bytes) -> None:
-        import zstandard
 
+def open_parcels(parcels: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct strings of one bucket, and a (string, doc_id, checksum, first word) row for each place."""
+    import zstandard
+
+    open_part = zstandard.ZstdDecompressor().decompress
+    known: dict[bytes, int] = {}
+    places = []
+    for packed in parcels:
         sizes = np.frombuffer(packed[:40], "<i8")
         ends = np.cumsum(sizes) + 40
-        open_part = zstandard.ZstdDecompressor().decompress
         strings, *columns = [open_part(packed[end - size : end]) for size, end in zip(sizes, ends)]
-        known = [self.strings.setdefault(string, len(self.strings)) for string in strings.split(b"\n")]
-        which, *rest = [np.cumsum(np.frombuffer(column, "<i8")).tolist() for column in columns]
-        self.places.extend(zip([known[k] for k in which], *rest))
-
-
-def repeats(parcel: Parcel, window: int):
-    """Yield (doc_id, checksum, start, end) for word ranges that start in a smaller doc_id too."""
-    first_doc = [None] * len(parcel.strings)
-    for string, doc_id, _, _ in parcel.places:
-        if first_doc[string] is None or doc_id < first_doc[string]:
-            first_doc[string] = doc_id
-    windows, first = [], []
-    for string, doc_id in zip(parcel.strings, first_doc):
-        words = string.split(b" ")
-        starts = np.cumsum([0, *[len(word) + 1 for word in words]]).tolist()
-        number = len(first)
-        first.append([doc_id] * (len(words) - window + 1))
-        windows += [(string[a : b - 1], number, k) for k, (a, b) in enumerate(zip(starts, starts[window:]))]
-    windows.sort()
-    for _, same in groupby(windows, itemgetter(0)):
-        same = list(same)
-        if len(same) > 1:
-            smallest = min(first_doc[number] for _, number, _ in same)
-            for _, number, k in same:
-                first[number][k] = smallest
-    for string, doc_id, checksum, start in parcel.places:
-        known = first[string]
-        if known[0] < doc_id and max(known) < doc_id:
-            yield doc_id, checksum, start, start + len(known) - 1 + window
-        elif min(known) < doc_id:
-            for repeated, some in groupby(range(len(known)), lambda k: known[k] < doc_id):
-                if repeated:
-                    some = list(some)
-                    yield doc_id, checksum, start + some[0], start + some[-1] + window
+        numbers = np.array([known.setdefault(string, len(known)) for string in strings.split(b"\n")])
+        columns = np.stack([np.cumsum(np.frombuffer(column, "<i8")) for column in columns], axis=1)
+        columns[:, 0] = numbers[columns[:, 0]]
+        places.append(columns)
+    return list(known), np.concatenate(places)
+
+
+def sort_windows(ids: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of ``starts`` that puts equal windows side by side, and where a new window begins in it."""
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    mixed = (ids.astype(np.uint64) + np.uint64(1)) * MIX[0]
+    mixed ^= mixed >> np.uint64(31)
+    for k in range(window):
+        hashes = hashes * MIX[1] + mixed[starts + k]
+    order = np.argsort(hashes)
+    for exact in (False, True):
+        if exact:  # two different windows have one hash: order by the words themselves
+            order = np.lexsort([ids[starts + k] for k in range(window)])
+        at = starts[order]
+        differs = np.zeros(len(at), dtype=bool)
+        for k in range(window):
+            differs[1:] |= ids[at[1:] + k] != ids[at[:-1] + k]
+        if not (differs[1:] & (hashes[order][1:] == hashes[order][:-1])).any():
+            break
+    differs[0] = True
+    return order, np.flatnonzero(differs)
+
+
+def repeats(parcels: list[bytes], window: int) -> list:
+    """Columns doc_id, checksum, start, end of the word ranges that start in a smaller doc_id too."""
+    strings, places = open_parcels(parcels)
+    which, doc_ids, checksums, starts = places.T
+    first_doc = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, which, doc_ids)
+
+    known: dict[bytes, int] = {}
+    ids = np.array([known.setdefault(word, len(known)) for word in b" ".join(strings).split(b" ")])
+    sizes = np.array([string.count(b" ") for string in strings]) + 2 - window  # windows of each string
+    of = np.repeat(np.arange(len(strings)), sizes)
+    begins = np.cumsum(sizes) - sizes
+    order, new = sort_windows(ids, np.arange(len(of)) + of * (window - 1), window)
+    first = np.empty(len(of), dtype=np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(first_doc[of[order]], new), np.diff(np.append(new, len(of))))
+
+    smallest, largest = np.minimum.reduceat(first, begins), np.maximum.reduceat(first, begins)
+    whole = largest[which] < doc_ids
+    out = [doc_ids[whole], checksums[whole], starts[whole], starts[whole] + sizes[which[whole]] - 1 + window]
+    rest = []
+    for string, doc_id, checksum, start in places[~whole & (smallest[which] < doc_ids)].tolist():
+        repeated = first[begins[string] : begins[string] + sizes[string]] < doc_id
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]]))).tolist()
+        rest += [(doc_id, checksum, start + a, start + b - 1 + window) for a, b in zip(edges[::2], edges[1::2])]
+    return [np.concatenate([x, y]) for x, y in zip(out, np.array(rest, dtype=np.int64).reshape(-1, 4).T)]
 
 
 def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
@@ -124,17 +146,15 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
         yield from ([[bucket], [parcel.pack()]] for bucket, parcel in parcels.items())
 
     def find(batches):
-        of, parcel = None, Parcel()
+        of, parcels = None, []
         for (bucket,), (packed,) in batches:
-            if bucket != of:
-                yield from found(parcel)
-                of, parcel = bucket, Parcel()
-            parcel.unpack_more(packed)
-        yield from found(parcel)
-
-    def found(parcel):
-        if ranges := list(repeats(parcel, window)):
-            yield list(zip(*ranges))
+            if parcels and bucket != of:
+                yield repeats(parcels, window)
+                parcels = []
+            of = bucket
+            parcels.append(packed)
+        if parcels:
+            yield repeats(parcels, window)
 
     sent = map_columns(docs.dropna(), send, "bucket int, packed binary")
     sent = sent.repartition(tasks, "bucket").sortWithinPartitions("bucket")

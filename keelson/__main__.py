@@ -13,6 +13,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.operators.quality import GateFailure
 from keelson.plans import panel_jobs, rate_jobs
 
 
@@ -37,7 +38,10 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="where to write the result (Parquet); printed when omitted")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"keelson-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables)
+    try:
+        result = available[args.job](spark, args.tables)
+    except GateFailure as failure:
+        raise SystemExit(f"{args.job}: {failure}")
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -2,10 +2,9 @@
 
 from keelson.functions.regimes import PRODUCTION_REGIMES, Regimes
 from keelson.functions.text import (
-    csv_field,
-    csv_fields,
     drop_final_cr,
     finite_number,
+    first_fields,
     month_index,
     period_first_day,
     period_month,
@@ -18,8 +17,7 @@ from keelson.functions.text import (
 __all__ = [
     "PRODUCTION_REGIMES",
     "Regimes",
-    "csv_field",
-    "csv_fields",
+    "first_fields",
     "drop_final_cr",
     "finite_number",
     "month_index",

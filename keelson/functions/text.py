@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # (or a point followed by digits), and an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Commas that sit outside double quotes: an even number of quotes follows them.
-UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The first two fields of a CSV line, split at a comma outside double quotes. A quote that
+# is never closed is ordinary text. Nothing here backtracks, so lines may be of any length.
+_FIELD = r'((?:[^",]++|"[^"]*+"|")*+)'
+FIRST_FIELDS = f"^{_FIELD}(?:,{_FIELD})?"
 
 # Four-digit year, two-digit month and day, nothing before or after.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -33,24 +35,25 @@ def drop_final_cr(line: str | Column) -> Column:
     return F.when(c.endswith(F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
-def csv_fields(line: str | Column) -> Column:
-    """Split a CSV line on commas outside double quotes, as an array of raw fields.
-
-    Lines without a quote split on every comma; only quoted lines pay for the
-    quote-aware pattern.
-    """
-    c = _col(line)
-    return F.when(c.contains('"'), F.split(c, UNQUOTED_COMMA)).otherwise(F.split(c, ","))
-
-
 def unquote(field: Column) -> Column:
     """Remove one pair of enclosing double quotes, if the field has them."""
     return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
-def csv_field(fields: Column, position: int) -> Column:
-    """Field at a 1-based position of a split line, unquoted; NULL when missing."""
-    return unquote(F.get(fields, position - 1))
+def first_fields(line: str | Column) -> tuple[Column, Column]:
+    """Fields 1 and 2 of a CSV line, without enclosing quotes; a missing field 2 is NULL.
+
+    Only lines that hold a quote pay for the quote-aware pattern.
+    """
+    c = _col(line)
+    plain = F.split(c, ",", 3)
+    first = F.regexp_extract(c, FIRST_FIELDS, 1)
+    second = F.when(F.length(c) > F.length(first), F.regexp_extract(c, FIRST_FIELDS, 2))
+    quoted = c.contains('"')
+    return (
+        F.when(quoted, unquote(first)).otherwise(F.get(plain, F.lit(0))),
+        F.when(quoted, unquote(second)).otherwise(F.get(plain, F.lit(1))),
+    )
 
 
 # White space trimmed from values: space, tab, line feed, form feed, carriage return.

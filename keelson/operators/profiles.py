@@ -46,14 +46,13 @@ def duplicate_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("floored_ratio", F.floor("ratio").cast("bigint"))
 
 
-def approx_distinct_keys(keys: Sequence[str], rsd: float = 0.01):
-    """HyperLogLog++ estimate of distinct keys, NULL counting as a value.
+def approx_distinct_keys(keys: Sequence[str], log_entries: int = 14):
+    """Theta-sketch estimate of distinct keys, NULL counting as a value.
 
-    With a relative standard deviation of 1% the estimate stays well inside a 5%
-    error band for large counts. It is not exact for small ones, so callers that
-    promise exact small counts check the estimate and count exactly below a bound.
+    Exact while the keys fit the sketch's 2 ** ``log_entries`` entries.
     """
-    return F.approx_count_distinct(F.struct(*[F.col(k) for k in keys]), rsd)
+    key = F.to_json(F.struct(*[F.col(k) for k in keys]), {"ignoreNullFields": "false"})
+    return F.theta_sketch_estimate(F.theta_sketch_agg(key, log_entries)).cast("double")
 
 
 def bitmap_distinct(df: DataFrame, value, by: Sequence[str], out: str) -> DataFrame:

@@ -27,7 +27,7 @@ from keelson.operators.profiles import (
 )
 from keelson.operators.upsert import upsert
 from keelson.plans import panel as P
-from keelson.plans.storage import TableStore, refuse_nulls
+from keelson.plans.storage import TableStore, of_partitions, refuse_nulls
 from keelson.sources.tables import new_run_dir, read_input, stage
 
 # The run time the registered panel jobs stamp into silver_timestamp. Fixed, so
@@ -91,7 +91,7 @@ def clean_panel(
     Q.enforce(pre, "raise")
 
     status = stage(P.split_keys(raw), f"{state}/keys/{run_id}")
-    rejected = status.where(F.col("status") != "accepted")
+    rejected = stage(status.where(F.col("status") != "accepted"), f"{state}/quarantine/{run_id}")
     source = stage(P.transform(P.accepted(status), run_ts, cfg), f"{state}/source/{run_id}")
 
     current = store.read()
@@ -101,25 +101,16 @@ def clean_panel(
         changed = upsert(target, source, P.PANEL_KEYS)
         untouched = None
     else:
-        touched = source.select(*layout).distinct()
-        in_touched = target.join(touched, layout, "left_semi")
-        changed = upsert(in_touched, source, P.PANEL_KEYS)
-        untouched = target.join(touched, layout, "left_anti")
+        changed = upsert(of_partitions(target, source, layout), source, P.PANEL_KEYS)
+        untouched = of_partitions(target, source, layout, inside=False)
     run_id, staged = store.stage(changed, run_id)
     result = staged if untouched is None else staged.unionByName(untouched)
 
     gate = stage(Q.run_gate(result, P.silver_checks(cfg)), f"{state}/gate/{run_id}")
     failed = Q.failed_checks(gate)
-    published = not failed
-    if published:
-        refuse_nulls(staged, ["period", "country_id"])
-        store.publish(run_id, staged)
-        result = store.read()
-    elif on_fail == "raise":
-        raise Q.GateFailure(failed, result)
 
-    # Reports are written with the run, so they stay readable after later
-    # runs replace partitions of the live table.
+    # Reports are written with the run, before it publishes or fails, so they show why a
+    # gate failed and stay readable after later runs replace partitions.
     focus = result.where(F.col("country_id") == F.lit(cfg.focus))
     summary = regime_summary(focus, "structural_break_flag", "production_bpd_filled")
     summary = ordered_report(stage(summary, f"{state}/regime_summary/{run_id}"), ["structural_break_flag"])
@@ -128,7 +119,13 @@ def clean_panel(
     )
     rate = stage(rate, f"{state}/imputation/{run_id}")
     dups = stage(duplicate_diagnostics(raw, result), f"{state}/duplicates/{run_id}")
-    return CleanResult(result, published, gate, rejected, summary, rate, dups)
+    if not failed:
+        refuse_nulls(staged, ["period", "country_id"])
+        store.publish(run_id, staged)
+        result = store.read()
+    elif on_fail == "raise":
+        raise Q.GateFailure(failed, result)
+    return CleanResult(result, not failed, gate, rejected, summary, rate, dups)
 
 
 def duplicate_diagnostics(raw: DataFrame, table: DataFrame) -> DataFrame:
@@ -161,16 +158,17 @@ def resulting_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_production_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the gated cleaning job; return the table it computed.
+    """Run the gated cleaning job and return the published table.
 
-    The job publishes only when all twelve checks pass; otherwise it leaves the
-    stored table untouched and raises. Either way the computed table is
-    returned, so a failing gate can be inspected row by row.
+    A failing gate raises ``GateFailure`` with the failed checks' names; the stored table
+    stays as it was, and the run's quarantine and reports are kept.
     """
-    try:
-        return run_clean(spark, tables_dir, on_fail="raise").table
-    except Q.GateFailure as failure:
-        return failure.result
+    return run_clean(spark, tables_dir, on_fail="raise").table
+
+
+def computed_production_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table that the cleaning job computes, published or not, for row-by-row inspection."""
+    return run_clean(spark, tables_dir, on_fail="report").table
 
 
 def clean_production_panel_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,115 +215,14 @@ def panel_duplicate_diagnostics(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_panel_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed rows and a HyperLogLog estimate of distinct keys, in one pass.
+    """Landed rows and an estimate of their distinct keys, in one pass.
 
-    Small key sets are counted exactly: when the estimate is small, an exact
-    distinct count over so few keys costs next to nothing.
+    A theta sketch keeps up to 16,384 hashed keys: it is exact for fewer keys and within
+    about one percent for more.
     """
     raw = _raw(spark, tables_dir)
-    est = raw.agg(F.count(F.lit(1)).alias("row_count"), approx_distinct_keys(P.PANEL_KEYS).alias("approx")).first()
-    if est["approx"] <= _EXACT_BELOW:
-        distinct = raw.select(*P.PANEL_KEYS).distinct().count()
-    else:
-        distinct = est["approx"]
-    spark_df = spark.createDataFrame(
-        [(int(est["row_count"]), float(distinct))], "row_count bigint, distinct_keys_approx double"
-    )
-    return spark_df.withColumn("ratio_approx", F.try_divide(F.col("row_count").cast("double"), F.col("distinct_keys_approx")))
-
-
-# Estimates at or below this are replaced by an exact count (HLL's 1% error
-# band leaves no doubt that the true count is small too).
-_EXACT_BELOW = 1000
-
-
-def _focus(spark, tables_dir, cfg=P.PanelConfig()):
-    return resulting_table(spark, tables_dir).where(F.col("country_id") == F.lit(cfg.focus))
-
-
-def regime_production_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = regime_summary(_focus(spark, tables_dir), "structural_break_flag", "production_bpd_filled")
-    return ordered_report(summary, ["structural_break_flag"])
-
-
-def focus_imputation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = P.PanelConfig()
-    return imputation_rate(_focus(spark, tables_dir, cfg), "is_interpolated").select(
-        F.lit(cfg.focus).alias("country_id"), "imputed", "total", "pct"
-    )
-
-
-def regime_summary_all_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regime_summary(
-        resulting_table(spark, tables_dir), "structural_break_flag", "production_bpd_filled", by=["country_id"]
-    )
-
-
-def imputation_rate_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return imputation_rate(resulting_table(spark, tables_dir), "is_interpolated", by=["country_id"])
-
-
-def producer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.producer_quality(resulting_table(spark, tables_dir))
-
-
-def slice_focus_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _focus(spark, tables_dir)
-
-
-def panel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return null_profile(resulting_table(spark, tables_dir))
-
-
-def regime_label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from keelson.operators.profiles import distinct_labels
-
-    return distinct_labels(resulting_table(spark, tables_dir), "structural_break_flag")
-
-
-def _prior_gate(spark, tables_dir, checks) -> DataFrame:
-    prior = read_input(spark, tables_dir, "production_silver_prior")
-    return Q.run_gate(prior, checks)
-
-
-def check_panel_min_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prior_gate(spark, tables_dir, [Q.check_row_count(P.PanelConfig().min_rows, "min_rows")])
-
-
-def check_panel_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prior_gate(spark, tables_dir, [Q.check_column_not_null(c) for c in P.REQUIRED_COLUMNS])
-
-
-def check_production_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = P.PanelConfig()
-    return _prior_gate(
-        spark,
-        tables_dir,
-        [
-            Q.check_min_at_least("production_bpd", cfg.bpd_min, "bpd_min"),
-            Q.check_max_at_most("production_bpd", cfg.bpd_max, "bpd_max"),
-        ],
-    )
-
-
-def check_expected_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prior_gate(spark, tables_dir, [Q.check_expected_labels("structural_break_flag", "period", P.PanelConfig().regimes)])
-
-
-def check_panel_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prior_gate(spark, tables_dir, [Q.check_unique_key(P.PANEL_KEYS)])
-
-
-def check_change_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = P.PanelConfig()
-    return _prior_gate(
-        spark,
-        tables_dir,
-        [
-            Q.check_fill_rate("mom_change_pct", cfg.mom_min_share, "mom_fill_rate"),
-            Q.check_fill_rate("yoy_change_pct", cfg.yoy_min_share, "yoy_fill_rate"),
-        ],
-    )
+    profile = raw.agg(F.count("*").alias("row_count"), approx_distinct_keys(P.PANEL_KEYS).alias("distinct_keys_approx"))
+    return profile.withColumn("ratio_approx", F.try_divide(F.col("row_count").cast("double"), F.col("distinct_keys_approx")))
 
 
 def _accepted(spark, tables_dir) -> DataFrame:

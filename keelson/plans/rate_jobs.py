@@ -73,11 +73,10 @@ def load_rate_feed(
         lines = lines.where(F.col("series_code") == series)
         prior = prior.where(F.col("series_code") == series)
     run_id = uuid.uuid4().hex
-    parsed = R.parse_lines(lines)
     # Only what the load, the quarantine and the summary read is staged; the
     # file's URL is joined back per stored row, not carried on every line.
     keep = ["batch_id", "line_no", "series_code", "data_referencia", "valor_cambio", "landed_at", "status"]
-    classified = stage(R.classify_lines(parsed, batches).select(*keep), f"{store.state_dir}/lines/{run_id}")
+    classified = stage(R.classify_files(lines, batches).select(*keep), f"{store.state_dir}/lines/{run_id}")
     quarantined = stage(R.quarantine(classified), f"{store.state_dir}/quarantine/{run_id}")
     loaded = R.loaded_lines(classified)
 
@@ -208,7 +207,7 @@ def load_new_files(
     run_id = uuid.uuid4().hex
     pending = stage(files, f"{store.state_dir}/pending/{run_id}")
     lines = inputs.lines.join(pending.select("batch_id"), "batch_id", "left_semi")
-    classified = R.classify_lines(R.parse_lines(lines), pending)
+    classified = R.classify_files(lines, pending)
     current = store.read()
     source = stage(R.latest_rows(R.loaded_lines(classified), cfg), f"{store.state_dir}/source/{run_id}")
     refuse_nulls(source, R.RATE_COLUMNS)
@@ -277,7 +276,7 @@ def feed_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the load refuses, with the reason."""
     batches = read_input(spark, tables_dir, "feed_batches")
-    return R.quarantine(R.classify_lines(_parsed(spark, tables_dir), batches))
+    return R.quarantine(R.classify_files(read_input(spark, tables_dir, "feed_lines"), batches))
 
 
 def upsert_latest_rate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +287,7 @@ def upsert_latest_rate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("batch_id")
     files = inputs.batches.join(latest, "batch_id", "left_semi")
     lines = inputs.lines.join(latest, "batch_id", "left_semi")
-    classified = R.classify_lines(R.parse_lines(lines), files)
+    classified = R.classify_files(lines, files)
     source = R.latest_rows(R.loaded_lines(classified))
     return R.upsert(inputs.prior, source, R.RATE_KEYS)
 
@@ -296,7 +295,7 @@ def upsert_latest_rate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored rate a later file changed, with old and new value."""
     inputs = rate_inputs(spark, tables_dir)
-    classified = R.classify_lines(R.parse_lines(inputs.lines), inputs.batches)
+    classified = R.classify_files(inputs.lines, inputs.batches)
     return R.revision_log(inputs.prior, R.loaded_lines(classified))
 
 

@@ -107,6 +107,14 @@ def classify_lines(parsed: DataFrame, batches: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
+def classify_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Raw feed lines parsed and classified, with each file's lines brought together first.
+
+    The join with the files and the search for conflicts then need no further shuffle.
+    """
+    return classify_lines(parse_lines(lines.repartition("batch_id")), batches)
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Lines refused for a reason other than an unpublished value."""
     return classified.where(~F.col("status").isin(LOADED, GAP)).select(

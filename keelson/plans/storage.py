@@ -35,6 +35,18 @@ def refuse_nulls(df: DataFrame, cols) -> None:
         raise NullColumnError(f"NULLs in non-nullable columns: {bad}")
 
 
+def of_partitions(table: DataFrame, source: DataFrame, columns: list[str], inside: bool = True) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``source`` writes, or all others.
+
+    Partition values are compared with NULL equal to NULL, as partitions are stored.
+    """
+    touched = source.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return table.join(touched, same, "left_semi" if inside else "left_anti")
+
+
 class TableStore:
     """A stored table plus the state folder that makes its publishes restartable."""
 
@@ -59,7 +71,7 @@ class TableStore:
         """Rows of ``current`` in the partitions ``source`` writes (all of it when unpartitioned)."""
         if not self.partition_by:
             return current
-        return current.join(source.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
+        return of_partitions(current, source, self.partition_by)
 
     def read(self) -> DataFrame | None:
         """The live table, or None when it does not exist yet."""
@@ -109,6 +121,5 @@ def load_table(store: TableStore, source: DataFrame, keys: list[str], initial: D
     if current is None:
         return store.publish(*store.stage(source))
     if store.partition_by:
-        touched = source.select(*store.partition_by).distinct()
-        current = current.join(touched, store.partition_by, "left_semi")
+        current = of_partitions(current, source, store.partition_by)
     return store.publish(*store.stage(upsert(current, source, keys)))

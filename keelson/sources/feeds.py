@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from keelson.functions.text import csv_field, csv_fields, drop_final_cr
-from keelson.sources.tables import spread
+from keelson.functions.text import drop_final_cr, first_fields
 
 
 def feed_fields(lines: DataFrame) -> DataFrame:
@@ -25,19 +24,10 @@ def feed_fields(lines: DataFrame) -> DataFrame:
     lose their enclosing quotes; obs_date is field 1 and obs_value field 2, as
     text without trimming, NULL when missing. A narrow projection: no shuffle.
     """
-    # Each step is its own projection so the split runs once per line; Spark
-    # does not inline an expensive expression into several later uses.
-    text = spread(lines).select("batch_id", "line_no", "series_code", drop_final_cr(F.col("line")).alias("_text"))
-    split = text.where((F.col("line_no") != 0) & (F.col("_text") != F.lit(""))).select(
-        "batch_id", "line_no", "series_code", csv_fields(F.col("_text")).alias("_fields")
-    )
-    return split.select(
-        "batch_id",
-        "line_no",
-        "series_code",
-        csv_field(F.col("_fields"), 1).alias("obs_date"),
-        csv_field(F.col("_fields"), 2).alias("obs_value"),
-    )
+    text = lines.select("batch_id", "line_no", "series_code", drop_final_cr(F.col("line")).alias("_text"))
+    data = text.where((F.col("line_no") != 0) & (F.col("_text") != F.lit("")))
+    date, value = first_fields("_text")
+    return data.select("batch_id", "line_no", "series_code", date.alias("obs_date"), value.alias("obs_value"))
 
 
 RAW_FEED_SCHEMA = StructType(

@@ -50,22 +50,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input over the cluster when its scan yields fewer splits than cores.
-
-    A table stored as one large row group scans as a single task; a round-robin
-    repartition then lets every core parse its share. Inputs already split at
-    least as finely as the cluster's parallelism (any large table) pass through
-    untouched, so no extra shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def workspace(spark: SparkSession) -> str:
     """The shared folder for staged and stored tables, from ``spark.checkpoint.dir``."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -181,6 +181,45 @@ def clean_production_panel_rerun(spark: SparkSession, tables_dir: str) -> DataFr
     return stored if stored is not None else prior.select(*P.PANEL_COLUMNS)
 
 
+MEASURES = ["production_bpd", "production_tbpd", "production_bpd_filled", "mom_change_bpd", "mom_change_pct", "yoy_change_pct"]
+
+
+def panel_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored measure that the landed rows change, with both values and load times."""
+    stored = read_input(spark, tables_dir, "production_silver_prior")
+    old = stored.select(*P.PANEL_KEYS, F.struct("bronze_timestamp", *MEASURES).alias("old"))
+    new = _transformed(spark, tables_dir).select(*P.PANEL_KEYS, F.struct("bronze_timestamp", *MEASURES).alias("new"))
+    pairs = [F.struct(F.lit(m).alias("column_name"), F.col(f"old.{m}").alias("old_value"), F.col(f"new.{m}").alias("new_value")) for m in MEASURES]
+    values = old.join(new, P.PANEL_KEYS).select(
+        *P.PANEL_KEYS,
+        F.inline(F.array(*pairs)),
+        F.col("old.bronze_timestamp").alias("old_loaded_at"),
+        F.col("new.bronze_timestamp").alias("new_loaded_at"),
+    )
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def measure_break_impact(
+    spark: SparkSession, tables_dir: str, breaks: tuple[str, ...] = ("2019-01", "2026-01", "2026-03")
+) -> DataFrame:
+    """Each producer's mean production in the twelve months before and from every break month."""
+    table = resulting_table(spark, tables_dir)
+    aggregates = []
+    for k, month in enumerate(breaks):
+        start = F.to_date(F.lit(f"{month}-01"))
+        day, value = F.col("period_date"), F.col("production_bpd_filled")
+        before = F.when((day >= F.add_months(start, -12)) & (day < start), value)
+        after = F.when((day >= start) & (day < F.add_months(start, 12)), value)
+        sides = [F.count(before), F.count(after), F.avg(before), F.avg(after)]
+        aggregates.append(F.struct(F.lit(month), *sides).alias(f"break_{k}"))
+    per_producer = table.groupBy("country_id").agg(*aggregates)
+    columns = ["break_period", "before_months", "after_months", "before_bpd", "after_bpd"]
+    rows = F.array(*[F.col(f"break_{k}").cast("struct<a:string,b:bigint,c:bigint,d:double,e:double>") for k in range(len(breaks))])
+    out = per_producer.select("country_id", F.inline(rows)).toDF("country_id", *columns)
+    change = (F.col("after_bpd") - F.col("before_bpd")) / F.col("before_bpd") * 100
+    return out.withColumn("change_pct", F.when(F.col("before_bpd") > 0, change))
+
+
 def load_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the clean table when absent, else upsert into it; no gate."""
     from keelson.plans.storage import load_table
@@ -225,6 +264,95 @@ def approx_panel_duplicate_profile(spark: SparkSession, tables_dir: str) -> Data
     return profile.withColumn("ratio_approx", F.try_divide(F.col("row_count").cast("double"), F.col("distinct_keys_approx")))
 
 
+def _focus(spark, tables_dir, cfg=P.PanelConfig()):
+    return resulting_table(spark, tables_dir).where(F.col("country_id") == F.lit(cfg.focus))
+
+
+def regime_production_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summary = regime_summary(_focus(spark, tables_dir), "structural_break_flag", "production_bpd_filled")
+    return ordered_report(summary, ["structural_break_flag"])
+
+
+def focus_imputation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = P.PanelConfig()
+    return imputation_rate(_focus(spark, tables_dir, cfg), "is_interpolated").select(
+        F.lit(cfg.focus).alias("country_id"), "imputed", "total", "pct"
+    )
+
+
+def regime_summary_all_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regime_summary(
+        resulting_table(spark, tables_dir), "structural_break_flag", "production_bpd_filled", by=["country_id"]
+    )
+
+
+def imputation_rate_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return imputation_rate(resulting_table(spark, tables_dir), "is_interpolated", by=["country_id"])
+
+
+def producer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.producer_quality(resulting_table(spark, tables_dir))
+
+
+def slice_focus_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _focus(spark, tables_dir)
+
+
+def panel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return null_profile(resulting_table(spark, tables_dir))
+
+
+def regime_label_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from keelson.operators.profiles import distinct_labels
+
+    return distinct_labels(resulting_table(spark, tables_dir), "structural_break_flag")
+
+
+def _prior_gate(spark, tables_dir, checks) -> DataFrame:
+    prior = read_input(spark, tables_dir, "production_silver_prior")
+    return Q.run_gate(prior, checks)
+
+
+def check_panel_min_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prior_gate(spark, tables_dir, [Q.check_row_count(P.PanelConfig().min_rows, "min_rows")])
+
+
+def check_panel_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prior_gate(spark, tables_dir, [Q.check_column_not_null(c) for c in P.REQUIRED_COLUMNS])
+
+
+def check_production_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = P.PanelConfig()
+    return _prior_gate(
+        spark,
+        tables_dir,
+        [
+            Q.check_min_at_least("production_bpd", cfg.bpd_min, "bpd_min"),
+            Q.check_max_at_most("production_bpd", cfg.bpd_max, "bpd_max"),
+        ],
+    )
+
+
+def check_expected_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prior_gate(spark, tables_dir, [Q.check_expected_labels("structural_break_flag", "period", P.PanelConfig().regimes)])
+
+
+def check_panel_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prior_gate(spark, tables_dir, [Q.check_unique_key(P.PANEL_KEYS)])
+
+
+def check_change_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cfg = P.PanelConfig()
+    return _prior_gate(
+        spark,
+        tables_dir,
+        [
+            Q.check_fill_rate("mom_change_pct", cfg.mom_min_share, "mom_fill_rate"),
+            Q.check_fill_rate("yoy_change_pct", cfg.yoy_min_share, "yoy_fill_rate"),
+        ],
+    )
+
+
 def _accepted(spark, tables_dir) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return P.accepted(P.split_keys(raw))
@@ -639,3 +767,14 @@ SELECT country_id, year, months, reported_months, filled_months, mean_bpd, min_b
        CASE WHEN prev_year = year - 1 AND prev > 0 THEN (mean_bpd - prev) / prev * 100 END AS annual_change_pct,
        CASE WHEN year_total <> 0 THEN mean_bpd * 100 / year_total END AS share_of_year_pct
 FROM framed"""
+
+
+MEASURE_BREAK_IMPACT_SQL = f"""
+WITH t AS ({CLEAN_PRODUCTION_PANEL_SQL}), b AS (SELECT unnest(['2019-01', '2026-01', '2026-03']) AS break_period),
+w AS (SELECT country_id, break_period, production_bpd_filled AS v,
+  date_diff('month', CAST(break_period || '-01' AS DATE), period_date) AS k FROM t CROSS JOIN b),
+s AS (SELECT country_id, break_period,
+  count(v) FILTER (k BETWEEN -12 AND -1) AS before_months, count(v) FILTER (k BETWEEN 0 AND 11) AS after_months,
+  avg(v) FILTER (k BETWEEN -12 AND -1) AS before_bpd, avg(v) FILTER (k BETWEEN 0 AND 11) AS after_bpd FROM w GROUP BY 1, 2)
+SELECT *, CASE WHEN before_bpd > 0 THEN (after_bpd - before_bpd) / before_bpd * 100 END AS change_pct FROM s
+"""

@@ -98,12 +98,14 @@ def load_rate_feed(
     table = store.publish(run_id, staged)
 
     keys = R.RATE_KEYS if series is None else ["data_referencia"]
+    # The idempotency check applies the landed files again, not what this load made of them.
+    again = R.latest_rows(R.loaded_lines(R.classify_files(lines, batches)), cfg, files=batches)
     if series is None:
-        gate = R.bronze_gate(table, cfg=cfg, keys=keys, source=source)
+        gate = R.bronze_gate(table, cfg=cfg, keys=keys, source=again)
         per_series = R.series_gate(table, cfg)
         summary = R.load_summary(batches, classified, prior, table, per_series)
     else:
-        replayed = R.upsert(table, source.select(*columns), keys)
+        replayed = R.upsert(table, again.select(*columns), keys)
         gate = R.idempotency_check(table, replayed).unionByName(Q.run_gate(table, R.load_checks(cfg, keys)))
         with_series = table.withColumn("series_code", F.lit(series))
         per_series = R.series_gate(with_series, cfg)
@@ -158,6 +160,39 @@ def rate_series_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.series_gate(table)
 
 
+def rate_series_freshness(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
+    """Days between each series' last stored date and its last landed file.
+
+    ``has_stopped`` flags series more than ``max_days`` behind, and those whose files
+    brought nothing to store.
+    """
+    stored = ingest_rate_feed(spark, tables_dir).groupBy("series_code").agg(F.max("data_referencia").alias("last_date"))
+    landed = read_input(spark, tables_dir, "feed_batches").groupBy("series_code").agg(F.max("landed_at").alias("last_landed_at"))
+    both = stored.join(landed, "series_code", "full")
+    behind = F.datediff(F.to_date("last_landed_at"), "last_date")
+    stopped = F.coalesce(behind > max_days, F.col("last_landed_at").isNotNull())
+    stopped = F.when(F.col("last_landed_at").isNull(), False).otherwise(stopped)
+    return both.select("series_code", "last_date", "last_landed_at", behind.alias("days_behind"), stopped.alias("has_stopped"))
+
+
+def withdrawn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rates whose date is a gap in the last file that mentions it.
+
+    A load never deletes a rate because of a gap, so these values remain in the table.
+    """
+    load = load_rate_feed(spark, rate_inputs(spark, tables_dir), _rate_store(spark, "rates"))
+    dated = load.lines.where((F.col("status") != R.MISSING_SOURCE_URL) & F.col("data_referencia").isNotNull())
+    per_file = dated.groupBy(*R.RATE_KEYS, "landed_at", "batch_id").agg(F.bool_and(F.col("status") == R.GAP).alias("gap"))
+    last = per_file.groupBy(*R.RATE_KEYS).agg(F.max(F.struct("landed_at", "batch_id", "gap")).alias("last"))
+    return load.table.join(last.where("last.gap"), R.RATE_KEYS).select(
+        *R.RATE_KEYS,
+        F.col("valor_cambio").alias("stored_value"),
+        F.col("ingestion_timestamp").alias("stored_at"),
+        F.col("last.batch_id").alias("withdrawn_by"),
+        F.col("last.landed_at").alias("withdrawn_at"),
+    )
+
+
 def ingest_single_series(spark: SparkSession, tables_dir: str, series: str = DEFAULT_SERIES) -> DataFrame:
     """One series' files loaded into its own daily table keyed by date."""
     store = _rate_store(spark, "rate-series", SINGLE_SERIES_SCHEMA)
@@ -719,3 +754,15 @@ SELECT * FROM rate_table
 UNION ALL
 SELECT series_code, data_referencia, valor_cambio, 'fred', ingestion_timestamp, source_url, 'primario_oficial', true
 FROM carried WHERE valor_cambio IS NOT NULL"""
+
+
+# Last stored date against last landed file, per series.
+RATE_SERIES_FRESHNESS_SQL = f"""
+WITH t AS ({INGEST_RATE_FEED_SQL}),
+s AS (SELECT series_code, max(data_referencia) AS last_date FROM t GROUP BY 1),
+l AS (SELECT series_code, max(landed_at) AS last_landed_at FROM feed_batches GROUP BY 1)
+SELECT coalesce(s.series_code, l.series_code) AS series_code, last_date, last_landed_at,
+  CAST(date_diff('day', last_date, CAST(last_landed_at AS DATE)) AS INTEGER) AS days_behind,
+  last_landed_at IS NOT NULL AND (last_date IS NULL OR date_diff('day', last_date, CAST(last_landed_at AS DATE)) > 7) AS has_stopped
+FROM s FULL JOIN l ON s.series_code = l.series_code
+"""

@@ -103,17 +103,29 @@ def parse(page: str) -> tuple[Node, str]:
     return root, title
 
 
+def contents(node: Node):
+    """The texts and blocks of an element, its inline elements' included."""
+    for kid in node.kids:
+        if isinstance(kid, str):
+            yield kid
+        elif kid.tag not in VOID and not kid.boiler():
+            if kid.tag in INLINE:
+                yield from contents(kid)
+            else:
+                yield kid
+
+
 def fold(nodes: list[Node]) -> dict:
     """Alike siblings as one template node, so that lists of any length align.
 
     ``text`` is a checksum of the nodes' own text, ``chars`` its length, ``of`` the nodes.
     """
-    own = [kid for node in nodes for kid in node.kids if isinstance(kid, str) and not kid.isspace()]
+    inside = [kid for node in nodes for kid in contents(node)]
+    own = [kid for kid in inside if isinstance(kid, str) and not kid.isspace()]
     alike: dict[tuple, list[Node]] = {}
-    for node in nodes:
-        for kid in node.kids:
-            if not isinstance(kid, str) and kid.tag not in VOID and not kid.boiler():
-                alike.setdefault((kid.tag, *kid.words[:2]), []).append(kid)
+    for kid in inside:
+        if not isinstance(kid, str):
+            alike.setdefault((kid.tag, *kid.words[:2]), []).append(kid)
     return {
         "label": " ".join((nodes[0].tag, *nodes[0].words[:2])),
         "text": zlib.crc32("\n".join(own).encode("utf-8", "replace")),
@@ -208,22 +220,22 @@ def page_text(page: str | None, template: dict | None) -> str:
             blocks.append(words)
         line.clear()
 
-    def walk(node: Node) -> None:
+    def walk(node: Node, block: Node) -> None:
         for kid in node.kids:
             if isinstance(kid, str):
-                if id(node) not in layout:
+                if id(block) not in layout:
                     line.append(kid)
             elif kid.tag == "br":
                 line.append(" ")
+            elif kid.tag in INLINE and not kid.boiler():
+                walk(kid, block)
             elif not kid.boiler():
-                if kid.tag not in INLINE:
-                    end()
-                walk(kid)
-                if kid.tag not in INLINE:
-                    end()
+                end()
+                walk(kid, kid)
+                end()
 
     for node in (part or main_part(tree, False))["of"]:
-        walk(node)
+        walk(node, node)
         end()
     return "\n".join(blocks)
 

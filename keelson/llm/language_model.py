@@ -3,97 +3,358 @@
 Counts are discounted by Good-Turing estimates. What the discounts free goes to the words
 that never followed a context, in proportion to their own probabilities; each context's
 backoff weight is computed from all words that did follow it, so its probabilities add up
-to one. Counts, weights and probabilities are tables partitioned over the cluster.
+to one.
+
+Counts live in tables partitioned over the cluster. Documents travel in chunks, as numbers:
+a chunk asks the table of words for the counts of its distinct words, then the table of
+pairs for those of its distinct pairs, and scores its documents from the answers. A table
+answers from all chunks together. Questions and answers are packed arrays, so a pair that
+is frequent in a chunk costs as much as one that is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.batches import map_columns
 from keelson.sources.tables import new_run_dir, stage
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-# Neither can be a word: the token that ends every text, and the context of its first token.
-END, START = " ", ""
 LARGE = 5  # counts above are reliable and not discounted
+CHUNK_TOKENS = 2 << 20  # tokens after which a task closes a chunk; a document is never split
+BUCKETS = 4  # parts of a table per shuffle partition
+
+ANSWER = "chunk bigint, kind int, bucket int, packed binary, totals array<bigint>"
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, each byte position compressed on its own, empty high ones left out."""
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parts, widths = [], []
+    for column in columns:
+        column = np.ascontiguousarray(column if column.dtype.itemsize == 8 else column.astype("<i8"))
+        widths.append((int(column.view("<u8").max(initial=1)).bit_length() + 7) // 8)
+        parts += [compress(column.view("u1")[at::8].tobytes()) for at in range(widths[-1])]
+    head = [len(columns), *widths, *map(len, parts)]
+    return np.array([len(head), *head], dtype="<i4").tobytes() + b"".join(parts)
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns given to ``pack``, as signed numbers."""
+    import zstandard
+
+    open_part = zstandard.ZstdDecompressor().decompress
+    size = int(np.frombuffer(packed, "<i4", 1)[0])
+    n, *head = np.frombuffer(packed, "<i4", size, offset=4).tolist()
+    columns, at, lengths = [], 4 + 4 * size, iter(head[n:])
+    for width in head[:n]:
+        planes = []
+        for _ in range(width):
+            length = next(lengths)
+            planes.append(np.frombuffer(open_part(packed[at : at + length]), "u1"))
+            at += length
+        column = np.zeros((len(planes[0]), 8), dtype="u1")
+        column[:, :width] = np.stack(planes, axis=1)
+        columns.append(column.reshape(-1).view("<i8"))
+    return columns
+
+
+def groups(batches: Iterator[list]) -> Iterator[tuple[int, list[tuple]]]:
+    """Rows that follow each other with one value in the first column, without that column."""
+    rows = (row for columns in batches for row in zip(*columns))
+    for key, own in groupby(rows, key=lambda row: row[0]):
+        yield key, [row[1:] for row in own]
+
+
+class Discounts:
+    """Good-Turing discounts learned from how many things were counted once, twice and so on."""
+
+    def __init__(self, having: list[int]):
+        """``having[r - 1]`` things have count r, for r up to LARGE + 1."""
+        n = [0, *having]
+        self.factors = np.ones(LARGE + 2)
+        common = (LARGE + 1) * n[LARGE + 1] / n[1] if n[1] else 1.0
+        if all(n[1:]) and common < 1:
+            for r in range(1, LARGE + 1):
+                factor = ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common)
+                self.factors[r] = factor if 0 < factor < 1 else 1.0
+        if self.factors[1] == 1:  # something must be left for what was never seen
+            self.factors[1] = 0.5
+        self.free = (np.arange(LARGE + 2) * (1 - self.factors))[1 : LARGE + 1]  # what a thing of count r gives up
+
+    def shares(self, having: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The total to divide counts by, and the share left for the unseen.
+
+        ``having`` holds the things of count 1 to LARGE in its last axis. Where none gives
+        anything up, half a count is added for the unseen.
+        """
+        freed = having @ self.free
+        extra = np.where(freed > 0, 0.0, 0.5)
+        return total + extra, (freed + extra) / (total + extra)
+
+    def __call__(self, counts: np.ndarray) -> np.ndarray:
+        return counts * self.factors[np.minimum(counts, LARGE + 1)]
+
+
+class Words:
+    """Probabilities of single words, by their counts in training."""
+
+    def __init__(self, distinct: int, total: int, having: list[int]):
+        self.distinct, self.total = distinct, total
+        self.discounts = Discounts(having)
+        self.divisor, self.unknown = self.discounts.shares(np.array(having[:LARGE]), np.float64(total))
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """By this model; all words that training lacks share what is left."""
+        return np.where(counts > 0, self.discounts(counts) / self.divisor, self.unknown)
+
+    def smoothed(self, counts: np.ndarray) -> np.ndarray:
+        """With a tenth added to each count."""
+        return (counts + 0.1) / (self.total + 0.1 * (self.distinct + 1))
+
+
+def having(counts: np.ndarray) -> list[int]:
+    """How many of ``counts`` are 1, 2 and so on up to LARGE + 1."""
+    return np.bincount(np.minimum(counts, LARGE + 2), minlength=LARGE + 3)[1 : LARGE + 2].tolist()
+
+
+def make_chunks(batches: Iterator[list]) -> Iterator[list]:
+    """Chunks of documents (doc_id, held_out, text): their words, and their tokens as places in those."""
+    import xxhash
+
+    def close():
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), dtype="<u8", count=len(known))
+        hashes[0] = 0  # the end of a text, which thereby is the first word of every chunk
+        hashes, places = np.unique(hashes, return_inverse=True)
+        tokens = places[np.concatenate(texts)]
+        training = np.repeat([not held for _, held in docs], [len(text) for text in texts])
+        counts = np.bincount(tokens[training], minlength=len(hashes))
+        doc_ids = np.array([doc_id or 0 for doc_id, _ in docs], dtype="<i8")
+        flags = np.array([2 * (doc_id is None) + held for doc_id, held in docs])
+        chunk = TaskContext.get().partitionId() << 32 | number
+        return [[chunk], [pack(np.diff(hashes, prepend=np.uint64(0)), counts)], [pack(doc_ids, flags, tokens)]]
+
+    number, size, known, docs, texts = 0, 0, None, [], []
+    for rows in batches:
+        for doc_id, held, text in zip(*rows):
+            if known is None:
+                known = defaultdict(None, {b"": 0})
+                known.default_factory = known.__len__
+            words = (text or "").encode().lower().split()
+            texts.append(np.fromiter(map(known.__getitem__, [*words, b""]), dtype="<i4", count=len(words) + 1))
+            docs.append((doc_id, held))
+            size += len(words) + 1
+            if size >= CHUNK_TOKENS:
+                yield close()
+                number, size, known, docs, texts = number + 1, 0, None, [], []
+    if docs:
+        yield close()
+
 
+def ask_words(buckets: int):
+    """Questions of each chunk to the table of words, which is dealt out by ranges of their hashes."""
+    edges = np.array([k * 2**64 // buckets for k in range(buckets)], dtype="<u8")
 
-def discounts(counts: DataFrame) -> dict[int, float]:
-    """Good-Turing discounts of the counts 1 to LARGE in column ``c``; 1 where data are too few."""
-    rows = counts.where(F.col("c").between(1, LARGE + 1)).groupBy("c").count().collect()  # LARGE + 1 rows
-    n = {row["c"]: row["count"] for row in rows}
-    factors = {r: 1.0 for r in range(1, LARGE + 1)}
-    if n.get(1) and all(n.get(r) for r in range(1, LARGE + 2)):
-        common = (LARGE + 1) * n[LARGE + 1] / n[1]
-        for r in factors:
-            factor = ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) if common < 1 else 1.0
-            factors[r] = factor if 0 < factor < 1 else 1.0
-    if factors[1] == 1.0:  # something must be left for what was never seen
-        factors[1] = 0.5
-    return factors
+    def ask(batches):
+        for (chunk,), (words,) in batches:
+            gaps, counts = unpack(words)
+            hashes = np.cumsum(gaps.view("<u8"))
+            cuts = [*np.searchsorted(hashes, edges).tolist(), len(hashes)]
+            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    yield [[bucket], [chunk], [pack(hashes[a:b], counts[a:b])]]
 
+    return ask
 
-def discounted(factors: dict[int, float]) -> Column:
-    """Column ``c`` as a discounted count."""
-    out = F.col("c").cast("double")
-    for r, factor in factors.items():
-        out = F.when(F.col("c") == r, r * factor).otherwise(out)
-    return out
+
+def answer_words(buckets: int):
+    """Number every word and add up its counts; the first answer of a bucket carries the bucket's totals."""
+
+    def answer(batches):
+        for bucket, rows in groups(batches):
+            asked = [unpack(packed) for _, packed in rows]
+            _, places = np.unique(np.concatenate([hashes.view("<u8") for hashes, _ in asked]), return_inverse=True)
+            counts = np.zeros(places.max() + 1, dtype=np.int64)
+            np.add.at(counts, places, np.concatenate([own for _, own in asked]))
+            totals = [int((counts > 0).sum()), int(counts.sum()), *having(counts)]
+            for (chunk, _), own in zip(rows, np.split(places, np.cumsum([len(x) for x, _ in asked])[:-1])):
+                yield [[chunk], [1], [bucket], [pack(np.diff(own, prepend=0), counts[own])], [totals]]
+                totals = None
+
+    return answer
+
+
+class Chunk:
+    """A chunk's documents, the answers for its words, and its distinct pairs of neighbours.
+
+    The table of pairs is dealt out by the first word, its context. A context with more
+    than an average bucket's tokens is split over several buckets by the second word, and
+    the chunk asks all of them, as each knows only its part of the context's totals.
+    """
+
+    def __init__(self, packed: bytes, answers: list[tuple[int, bytes]], total: int, buckets: int):
+        self.doc_ids, self.flags, self.tokens = unpack(packed)
+        ranks, counts = zip(*[unpack(answer) for _, answer in answers])
+        self.numbers = np.concatenate([np.cumsum(own) * buckets + of for own, (of, _) in zip(ranks, answers)])
+        self.counts = np.concatenate(counts)
+
+        before = np.concatenate([[0], self.tokens[:-1]])
+        pairs, self.pair_of = np.unique(before * len(self.counts) + self.tokens, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(self.counts))
+        contexts, at = np.unique(self.context, return_inverse=True)
+        parts = np.minimum(1 + self.counts[contexts] * buckets // max(total, 1), buckets)
+        start = np.cumsum(parts) - parts
+        part = np.arange(parts.sum()) - np.repeat(start, parts)
+        asked = np.repeat(contexts, parts)
+        to = (self.numbers[asked] + part) % buckets
+        order = np.argsort(to, kind="stable")
+        self.asked, self.to = asked[order], to[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        of = place[start[at] + self.numbers[self.word] % parts[at]]
+        self.order = np.argsort(of, kind="stable")  # of the pairs, as they are asked for
+        self.n_pairs = np.bincount(of, minlength=len(asked))
+
+    def questions(self) -> Iterator[tuple[int, bytes]]:
+        """For each bucket: contexts and how many pairs of each follow, then the pairs."""
+        lengths = np.diff(np.flatnonzero(self.tokens == 0), prepend=-1)
+        training = np.repeat(self.flags % 2 == 0, lengths)
+        counts = np.bincount(self.pair_of[training], minlength=len(self.word))[self.order]
+        words = self.word[self.order]
+        buckets, first = np.unique(self.to, return_index=True)
+        cuts = [*first.tolist(), len(self.to)]
+        pair_cuts = np.concatenate([[0], np.cumsum(self.n_pairs)])[cuts].tolist()
+        for k, bucket in enumerate(buckets.tolist()):
+            own, of = slice(cuts[k], cuts[k + 1]), slice(pair_cuts[k], pair_cuts[k + 1])
+            asked = self.numbers[self.asked[own]], self.n_pairs[own]
+            yield bucket, pack(*asked, self.numbers[words[of]], self.counts[words[of]], counts[of])
+
+    def score(self, answers: list[bytes], words: Words, discounts: Discounts) -> list:
+        """Columns of the result, from the answers in the order of their buckets."""
+        opened = [unpack(answer) for answer in answers]
+        counts = np.empty(len(self.word), dtype=np.int64)
+        counts[self.order] = np.concatenate([answer[0] for answer in opened])
+        followed, seen = np.zeros(len(self.counts)), np.zeros((len(self.counts), LARGE))
+        np.add.at(followed, self.asked, np.concatenate([answer[1] for answer in opened]).view("<f8"))
+        for r in range(LARGE):
+            np.add.at(seen[:, r], self.asked, np.concatenate([answer[2 + r] for answer in opened]))
+
+        divisor, left = discounts.shares(seen, self.counts)
+        backoff = left / np.maximum(1 - followed, words.unknown)
+        alone = words.alone(self.counts)
+        chance = np.where(
+            counts > 0, discounts(counts) / divisor[self.context], backoff[self.context] * alone[self.word]
+        )
+        ends = np.flatnonzero(self.tokens == 0)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        add = lambda values: np.add.reduceat(values, starts)
+        doc_ids = [None if flag > 1 else doc_id for doc_id, flag in zip(self.doc_ids.tolist(), self.flags.tolist())]
+        return [
+            doc_ids,
+            self.flags % 2 == 1,
+            ends + 1 - starts,
+            add((self.counts > 0).astype(np.int64)[self.tokens]),
+            np.full(len(ends), words.total),
+            add(np.log10(words.smoothed(self.counts))[self.tokens]),
+            add(np.log10(chance)[self.pair_of]),
+        ]
+
+
+def answer_pairs(words: Words):
+    """Add up the counts of every pair, and for each context what followed it.
+
+    An answer holds the pairs' counts, then for each context asked for the probability of
+    all single words that followed it, and how many did so once, twice, up to LARGE times.
+    """
+
+    def answer(batches):
+        for bucket, rows in groups(batches):
+            asked = [unpack(packed) for _, packed in rows]
+            contexts, n_pairs, word, of_word, counts = map(np.concatenate, zip(*asked))
+            distinct, context_of = np.unique(contexts, return_inverse=True)
+            context = np.repeat(context_of, n_pairs)
+            order = np.lexsort((word, context))
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (np.diff(context[order]) != 0) | (np.diff(word[order]) != 0)
+            first = np.flatnonzero(new)
+            sums = np.add.reduceat(counts[order], first) if len(first) else counts
+            counts[order] = np.repeat(sums, np.diff(np.append(first, len(order))))
+
+            known = sums > 0
+            context, alone = context[order][first][known], words.alone(of_word[order][first][known])
+            followed = np.bincount(context, weights=alone, minlength=len(distinct))
+            seen = [np.bincount(context[sums[known] == r], minlength=len(distinct)) for r in range(1, LARGE + 1)]
+            totals, pair, at = having(sums), 0, 0
+            for (chunk, _), (own, own_pairs, *_) in zip(rows, asked):
+                of, n = context_of[at : at + len(own)], int(own_pairs.sum())
+                packed = pack(counts[pair : pair + n], followed[of], *[column[of] for column in seen])
+                yield [[chunk], [2], [bucket], [packed], [totals]]
+                totals, pair, at = None, pair + n, at + len(own)
+
+    return answer
+
+
+def totals(answers: DataFrame, size: int) -> list[int]:
+    """The sums of the buckets' totals."""
+    return [n or 0 for n in answers.agg(*[F.sum(F.col("totals")[k]) for k in range(size)]).first()]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text of docs (doc_id, text), learning from nine tenths of them.
 
     Held out are documents whose crc32 of the doc_id as text is a multiple of ten. Tokens
-    are runs of non-white-space in ASCII lower case and one end token. Returns doc_id,
-    held_out, n_tokens, n_known (tokens that occur in training), train_tokens, base_score
-    (log10 probability by smoothed single tokens) and score (by this model). All words
-    that training lacks share one probability. A null text is the end token alone. Rows
-    with equal doc_ids are scored as one document; a null doc_id is trained on.
+    are runs of non-white-space in ASCII lower case and one end token; words are told apart
+    by 64-bit hashes. Returns doc_id, held_out, n_tokens, n_known (tokens that occur in
+    training), train_tokens, base_score (log10 probability by smoothed single tokens) and
+    score (by this model). All words that training lacks share one probability. A null text
+    is the end token alone. Every row is scored, also when its doc_id is repeated or null;
+    a null doc_id is trained on.
     """
-    run = new_run_dir(docs.sparkSession, "language-model")
-    lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.transform(F.array_remove(F.split(lower, f"[{WHITE_SPACE}]+"), ""), lambda w: F.xxhash64(w))
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "language-model")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS * tasks
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    rows = docs.select("doc_id", held_out.alias("held_out"), words.alias("words"))
-    pairs = F.arrays_zip(
-        F.concat(F.array(F.xxhash64(F.lit(START))), "words").alias("before"),
-        F.concat("words", F.array(F.xxhash64(F.lit(END)))).alias("word"),
-    )
-    tokens = rows.select("doc_id", "held_out", F.inline(pairs))
-
-    # Every pair that occurs, with its count in training, 0 if only held-out texts have it.
-    in_training = F.when(F.col("held_out"), 0).otherwise(1)
-    seen = stage(tokens.groupBy("before", "word").agg(F.sum(in_training).alias("c")), f"{run}/pairs")
-    single = stage(seen.groupBy("word").agg(F.sum("c").alias("c")).where("c > 0"), f"{run}/words")
-    total, distinct = single.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    factors = discounts(single)
-    single = single.select("word", F.col("c").alias("of_word"), (discounted(factors) / max(total, 1)).alias("alone"))
-    single = stage(single, f"{run}/word-probabilities")
-    unknown = 1 - (single.agg(F.sum("alone")).first()[0] or 0.0)
-
-    pair_factors = discounts(seen)
-    joined = seen.join(single, "word", "left").fillna({"of_word": 0, "alone": unknown})
-    known = F.col("c") > 0
-    weights = joined.where(known).groupBy("before").agg(
-        F.sum("c").alias("of_context"), F.sum(discounted(pair_factors)).alias("kept"), F.sum("alone").alias("followed")
-    )
-    left_over = (1 - F.col("kept") / F.col("of_context")) / (1 - F.col("followed"))
-    weights = weights.select("before", "of_context", left_over.alias("backoff"))
-    scored = joined.join(weights, "before", "left")
-    chance = F.when(known, discounted(pair_factors) / F.col("of_context")).otherwise(
-        F.coalesce("backoff", F.lit(1.0)) * F.col("alone")
-    )
-    base = (F.col("of_word") + 0.1) / (total + 0.1 * (distinct + 1))
-    table = scored.select(
-        "before", "word", F.log10(chance).alias("model"), F.log10(base).alias("base"), (F.col("of_word") > 0).cast("int").alias("known")
-    )
-    scores = tokens.join(stage(table, f"{run}/pair-probabilities"), ["before", "word"]).groupBy("doc_id", "held_out")
-    return scores.agg(
-        F.count("*").alias("n_tokens"),
-        F.sum("known").cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("model").alias("score"),
-    )
+    rows = docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), F.col("text").cast("string"))
+    chunks = stage(map_columns(rows, make_chunks, "chunk bigint, words binary, packed binary"), f"{run}/chunks")
+
+    def table(questions: DataFrame, answer, path: str) -> DataFrame:
+        dealt = questions.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+        return stage(map_columns(dealt, answer, ANSWER, rows=1), path)
+
+    def gathered(*answers: DataFrame) -> DataFrame:
+        parts = chunks.select("chunk", F.lit(0).alias("kind"), F.lit(0).alias("bucket"), "packed")
+        for part in answers:
+            parts = parts.union(part.select(parts.columns))
+        return parts.repartition(tasks, "chunk").sortWithinPartitions("chunk", "kind", "bucket")
+
+    question = "bucket int, chunk bigint, packed binary"
+    asked = map_columns(chunks.select("chunk", "words"), ask_words(buckets), question, rows=1)
+    of_words = table(asked, answer_words(buckets), f"{run}/words")
+    distinct, total, *counted = totals(of_words, LARGE + 3)
+    words = Words(distinct, total, counted)
+
+    def opened(batches):
+        for chunk, parts in groups(batches):
+            by_kind = {kind: [part[1:] for part in own] for kind, own in groupby(parts, key=lambda part: part[0])}
+            yield chunk, Chunk(by_kind[0][0][1], by_kind[1], total, buckets), [packed for _, packed in by_kind.get(2, [])]
+
+    def ask_pairs(batches):
+        for number, chunk, _ in opened(batches):
+            yield from ([[bucket], [number], [packed]] for bucket, packed in chunk.questions())
+
+    of_pairs = table(map_columns(gathered(of_words), ask_pairs, question, rows=1), answer_pairs(words), f"{run}/pairs")
+    discounts = Discounts(totals(of_pairs, LARGE + 1))
+
+    def score(batches):
+        yield from (chunk.score(answers, words, discounts) for _, chunk, answers in opened(batches))
+
+    result = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return map_columns(gathered(of_words, of_pairs), score, result, rows=1)

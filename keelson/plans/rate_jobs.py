@@ -57,6 +57,7 @@ def load_rate_feed(
     store: TableStore,
     cfg: R.RateFeedConfig = R.RateFeedConfig(),
     series: str | None = None,
+    reports: bool = True,
 ) -> LoadResult:
     """Apply every landed file, in landing order, to the stored daily rate table.
 
@@ -64,7 +65,8 @@ def load_rate_feed(
     Classified lines are staged once, because the load, the quarantine, the gate
     replay and the summary all read them. NULLs in non-nullable columns are
     refused before writing; the seven-check gate runs after the load and only
-    reports. With ``series`` the table holds that one series keyed by date.
+    reports. With ``series`` the table holds that one series keyed by date. Without
+    ``reports`` the gate and the summary are computed only if they are read.
     """
     store.recover()
     batches, lines, prior = inputs.batches, inputs.lines, inputs.prior
@@ -110,9 +112,9 @@ def load_rate_feed(
         with_series = table.withColumn("series_code", F.lit(series))
         per_series = R.series_gate(with_series, cfg)
         summary = R.load_summary(batches, classified, prior, with_series, per_series)
-    # The gate and the summary run with the load and are kept with it.
-    gate = stage(gate, f"{store.state_dir}/gate/{run_id}")
-    summary = stage(summary, f"{store.state_dir}/summary/{run_id}")
+    if reports:  # they run with the load and are kept with it
+        gate = stage(gate, f"{store.state_dir}/gate/{run_id}")
+        summary = stage(summary, f"{store.state_dir}/summary/{run_id}")
     return LoadResult(table, quarantined, gate, summary, classified)
 
 

@@ -109,14 +109,32 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType, comment: str = "", partition_by=None) -> None:
-    """Create a namespace-qualified catalog table if absent (Parquet, typed, commented)."""
+def ensure_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    comment: str = "",
+    partition_by: list[str] | None = None,
+    descriptions: dict[str, str] | None = None,
+) -> None:
+    """Create a catalog table if absent: typed Parquet columns, required ones declared NOT NULL.
+
+    ``descriptions`` become the columns' comments. The schema of a qualified name is
+    created if absent too.
+    """
     if "." in name:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    columns = []
+    for field in schema.fields:
+        required = "" if field.nullable else " NOT NULL"
+        described = f" COMMENT {quoted(descriptions[field.name])}" if descriptions else ""
+        columns.append(f"`{field.name}` {field.dataType.simpleString()}{required}{described}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    note = comment.replace("'", "''")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} COMMENT '{note}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet{parts} COMMENT {quoted(comment)}")
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,8 @@ import duckdb
 TABLES = [
     "feed_batches",
     "feed_lines",
+    "carried_batches",
+    "carried_lines",
     "rate_bronze_prior",
     "production_raw",
     "production_silver_prior",
@@ -32,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,7 +47,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, type(x).__name__, f"{x:.9g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=5e-7)
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
@@ -60,4 +68,4 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(map(_same, g, w)), (g, w)

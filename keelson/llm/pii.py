@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from keelson.sources.tables import new_run_dir, stage
 
 # What counts as personal data, by kind; the first kind that matches at a place wins.
+# An address is tried once for each run of its characters (from the run's start or the
+# entity before), and a domain has at most 127 labels, so texts of any shape take linear time.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?:(?<![\p{L}\p{N}._%+-])|\G)[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){0,125}\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}|(?:sk|pk|ghp|gho|xox[abp]|AKIA|AIza)[-_]?[A-Za-z0-9_-]{16,})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
@@ -53,18 +55,30 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     hexadecimal = own.rlike("^[0-9a-f]{32,}$")
     network = entity.rlike(f"^(?:{PATTERNS['ip']})$")
 
-    def replace(char: Column, at: Column) -> Column:
-        number = F.conv(F.substring(digest, at % 62 + 1, F.lit(3)), 16, 10).cast("int")
+    # One struct per entity, so that its characters share these values.
+    facts = F.struct(
+        digest.alias("digest"),
+        kept.alias("kept"),
+        given.alias("given"),
+        (F.length(entity) - domain).alias("end"),
+        hexadecimal.alias("hexadecimal"),
+    )
+
+    def replace(char: Column, at: Column, own: Column) -> Column:
+        number = F.conv(F.substring(own["digest"], at % 62 + 1, F.lit(3)), 16, 10).cast("int")
         new = char
         low = F.lower(char)
         for same in LETTERS:
             picked = F.substring(F.lit(same), (number % len(same) + 1).cast("int"), F.lit(1))
             new = F.when(F.instr(F.lit(same), low) > 0, picked).otherwise(new)
-        new = F.when(hexadecimal, F.lower(F.hex(number % 16))).otherwise(new)
+        new = F.when(own["hexadecimal"], F.lower(F.hex(number % 16))).otherwise(new)
         new = F.when(low != char, F.upper(new)).otherwise(new)
-        return F.when((at < kept) | (at + 1 == given) | (at >= F.length(entity) - domain), char).otherwise(new)
+        return F.when((at < own["kept"]) | (at + 1 == own["given"]) | (at >= own["end"]), char).otherwise(new)
 
-    drawn = F.array_join(F.transform(F.split(entity, ""), replace), "")
+    def redraw(own: Column) -> Column:
+        return F.array_join(F.transform(F.split(entity, ""), lambda char, at: replace(char, at, own)), "")
+
+    drawn = F.get(F.transform(F.array(facts), redraw), F.lit(0))
     octets = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") for k in range(4)]
     address = F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *[x.cast("string") for x in octets[1:]])
     return F.when(network, address).otherwise(drawn)

@@ -259,3 +259,13 @@ def test_scores_of_no_texts_and_repeated_rows(spark, docs):
     odd = spark.createDataFrame([(None, "a b"), (7, "a b"), (7, "a b"), (8, None)], "doc_id long, text string")
     scored = language_model.score_texts(odd).toPandas()
     assert len(scored) == 4 and scored["score"].notna().all() and scored["doc_id"].isna().sum() == 1
+
+
+def test_addresses_are_found_in_texts_of_any_shape(spark):
+    # Made up for the test: long words, a domain with too many labels, an address right after a phone number.
+    texts = ["g" * 50_000 + " ann@example.org", "x@" + "a." * 20_000 + "com", "+1 555-123-4567.joe@example.org", None, "a" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    replaced = {r["doc_id"]: r for r in pii.replace_personal_data(docs, "test").collect()}
+    assert [replaced[k]["n_entities"] for k in range(5)] == [1, 0, 2, 0, 1]
+    assert replaced[1]["text"] == texts[1] and replaced[3]["text"] is None
+    assert "ann@" not in replaced[0]["text"] and "joe@" not in replaced[2]["text"]

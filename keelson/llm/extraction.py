@@ -1,8 +1,8 @@
 """Main-text extraction by wrapper induction.
 
 Pages of one host share a layout. Their element trees are aligned by simple tree matching
-and merged into one template per host: a node whose text is the same on all pages belongs
-to the layout, a node whose text varies is a slot. The part of the template that holds
+and merged into one template per host: a node whose text is the same on pages of several
+titles belongs to the layout, any other node is a slot. The part of the template that holds
 most slot text is where the host puts its articles. Each page is then aligned with its
 host's template and gives the text of that part, without layout text, menus and the like.
 """
@@ -115,10 +115,11 @@ def contents(node: Node):
                 yield kid
 
 
-def fold(nodes: list[Node]) -> dict:
+def fold(nodes: list[Node], title: int) -> dict:
     """Alike siblings as one template node, so that lists of any length align.
 
-    ``text`` is a checksum of the nodes' own text, ``chars`` its length, ``of`` the nodes.
+    ``text`` is a checksum of the nodes' own text, ``chars`` its length, ``of`` the nodes
+    and ``titles`` checksums of the titles, ``TITLES`` at most, of pages that have the node.
     """
     inside = [kid for node in nodes for kid in contents(node)]
     own = [kid for kid in inside if isinstance(kid, str) and not kid.isspace()]
@@ -130,7 +131,8 @@ def fold(nodes: list[Node]) -> dict:
         "label": " ".join((nodes[0].tag, *nodes[0].words[:2])),
         "text": zlib.crc32("\n".join(own).encode("utf-8", "replace")),
         "chars": sum(map(len, own)),
-        "kids": [fold(kids) for kids in alike.values()],
+        "titles": [title],
+        "kids": [fold(kids, title) for kids in alike.values()],
         "of": nodes,
     }
 
@@ -158,6 +160,7 @@ def merge(template: dict, tree: dict) -> dict:
         if into["text"] != node["text"]:
             into["text"] = None
         into["chars"] += node["chars"]
+        into["titles"] = sorted({*into["titles"], *node["titles"]})[:TITLES]
         place = 0
         for kid in node["kids"]:
             if id(kid) in partner:
@@ -169,13 +172,17 @@ def merge(template: dict, tree: dict) -> dict:
                 place += 1
 
     add(template, tree)
-    template["titles"] = sorted({*template["titles"], *tree["titles"]})[:TITLES]
     return template
 
 
 def page_tree(page: str) -> dict:
     root, title = parse(page)
-    return fold([root]) | {"titles": [zlib.crc32(title.encode("utf-8", "replace"))]}
+    return fold([root], zlib.crc32(title.encode("utf-8", "replace")))
+
+
+def constant(node: dict) -> bool:
+    """Whether a template node's text belongs to the layout."""
+    return node["text"] is not None and len(node["titles"]) >= TITLES
 
 
 def plain(node: dict) -> dict:
@@ -183,12 +190,12 @@ def plain(node: dict) -> dict:
     return {k: [plain(x) for x in v] if k == "kids" else v for k, v in node.items() if k != "of"}
 
 
-def main_part(tree: dict, learned: bool) -> dict:
+def main_part(tree: dict) -> dict:
     """The node that holds the article: an article or main element with half of the slot text,
     else the deepest container with most of it."""
 
     def slots(node: dict) -> int:
-        own = 0 if learned and node["text"] is not None else node["chars"]
+        own = 0 if constant(node) else node["chars"]
         return own + sum(map(slots, node["kids"]))
 
     total, node = slots(tree), tree
@@ -210,9 +217,9 @@ def page_text(page: str | None, template: dict | None) -> str:
     layout, part = set(), None
     if learned:
         pairs = matching(template, tree)[1]
-        main = main_part(template, True)
+        main = main_part(template)
         part = next((own for known, own in pairs if known is main), None)
-        layout = {id(node) for known, own in pairs if known["text"] is not None for node in own["of"]}
+        layout = {id(node) for known, own in pairs if constant(known) for node in own["of"]}
     blocks, line = [], []
 
     def end() -> None:
@@ -234,7 +241,7 @@ def page_text(page: str | None, template: dict | None) -> str:
                 walk(kid, kid)
                 end()
 
-    for node in (part or main_part(tree, False))["of"]:
+    for node in (part or main_part(tree))["of"]:
         walk(node, node)
         end()
     return "\n".join(blocks)

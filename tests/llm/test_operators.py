@@ -193,6 +193,19 @@ def test_article_text_without_the_rest(spark):
     assert out[8]["text"] == "a < b\nc" and (out[9]["text"], out[9]["n_chars"]) == ("", 0)
 
 
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(k, "http://h.example/a", page) for k, page in enumerate(pages)]
+    out = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row["text"] for row in out.orderBy("page_id").collect()]
+
+
+def test_elements_of_few_pages_are_article_text(spark):
+    # Pages made up for the test: only one has a quote and a list, all have the same last line.
+    rare = ["<blockquote>Quoted once</blockquote><ul><li>One</li><li>Two</li></ul>", "", "", "", ""]
+    pages = [f"<title>T{k}</title><article><p>Text {k}</p>{x}<h6>Our Site</h6></article>" for k, x in enumerate(rare)]
+    assert extracted(spark, pages) == ["Text 0\nQuoted once\nOne\nTwo", "Text 1", "Text 2", "Text 3", "Text 4"]
+
+
 def test_backoff_probabilities_add_up_and_beat_single_words(spark):
     pick = random.Random(9)
     follow = {k: pick.sample(range(40), 3) for k in range(40)}  # made-up grammar: three words may follow each

@@ -13,6 +13,7 @@ import html as entities
 import json
 import re
 import zlib
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,19 @@ INLINE = frozenset(
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 LIMITS = frozenset("ul ol dl table body article section div".split())
 
+# Left out with all they hold: elements of these names, and elements whose class, id or role is
+# one of these words. A word may come with its place: "site-footer", but not "has-sidebar".
 BOILER_TAGS = RAW | frozenset("head nav footer aside form button select dialog menu".split())
 BOILER_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu "
     "nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+PLACES = frozenset(
+    "area bar block bottom box container inner left list main primary right secondary section site slot top wrapper".split()
+)
+NEVER_BOILER = frozenset("html body main article".split())
+HEADS = frozenset("h1 h2 main article".split())
 CONTAINERS = frozenset("html body div section main article table tbody tr td center".split())
 
 DEPTH = 200  # elements nested deeper become siblings
@@ -47,15 +55,26 @@ HOSTS = 500  # templates a task holds before it hands them on
 
 
 class Node:
-    """An element: its tag, the words of its class, and texts and elements in it."""
+    """An element: its tag, the words of its class, whether they tell that it holds no
+    article, and texts and elements in it."""
 
-    __slots__ = ("tag", "words", "kids")
+    __slots__ = ("tag", "words", "listed", "kids")
 
-    def __init__(self, tag: str, words: tuple = ()):
-        self.tag, self.words, self.kids = tag, words, []
+    def __init__(self, tag: str, names: str = ""):
+        self.tag, self.kids = tag, []
+        self.words, listed = class_words(names)
+        self.listed = listed and tag not in NEVER_BOILER
 
     def boiler(self) -> bool:
-        return self.tag in BOILER_TAGS or not BOILER_WORDS.isdisjoint(self.words)
+        return self.tag in BOILER_TAGS or (self.listed and self.tag in INLINE)
+
+
+@lru_cache(10_000)
+def class_words(names: str) -> tuple[tuple[str, ...], bool]:
+    """The words in the names of an element's class, and whether one of the names is listed."""
+    parts = [re.findall(r"[a-z]+", name) for name in names.lower().split()]
+    listed = any(not BOILER_WORDS.isdisjoint(x) and (BOILER_WORDS | PLACES).issuperset(x) for x in parts)
+    return tuple(word for part in parts for word in part), listed
 
 
 def parse(page: str) -> tuple[Node, str]:
@@ -88,7 +107,7 @@ def parse(page: str) -> tuple[Node, str]:
             if stack[k].tag in LIMITS:
                 break
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(rest)) if rest else ""
-        node = Node(tag, tuple(re.findall(r"[a-z]+", names.lower())))
+        node = Node(tag, names)
         if tag == "html":
             continue
         stack[-1].kids.append(node)
@@ -126,9 +145,10 @@ def fold(nodes: list[Node], title: int) -> dict:
     alike: dict[tuple, list[Node]] = {}
     for kid in inside:
         if not isinstance(kid, str):
-            alike.setdefault((kid.tag, *kid.words[:2]), []).append(kid)
+            alike.setdefault((kid.tag, kid.listed, *kid.words[:2]), []).append(kid)
     return {
         "label": " ".join((nodes[0].tag, *nodes[0].words[:2])),
+        "listed": nodes[0].listed,
         "text": zlib.crc32("\n".join(own).encode("utf-8", "replace")),
         "chars": sum(map(len, own)),
         "titles": [title],
@@ -139,7 +159,7 @@ def fold(nodes: list[Node], title: int) -> dict:
 
 def matching(a: dict, b: dict) -> tuple[int, list[tuple[dict, dict]]]:
     """Simple tree matching: size and pairs of the largest alignment of two trees, in order."""
-    if a["label"] != b["label"]:
+    if a["label"] != b["label"] or a["listed"] != b["listed"]:
         return 0, []
     rows, columns = a["kids"], b["kids"]
     best = [[(0, [])] * (len(columns) + 1) for _ in range(len(rows) + 1)]
@@ -175,6 +195,12 @@ def merge(template: dict, tree: dict) -> dict:
     return template
 
 
+def nodes_of(tree: dict):
+    yield tree
+    for kid in tree["kids"]:
+        yield from nodes_of(kid)
+
+
 def page_tree(page: str) -> dict:
     root, title = parse(page)
     return fold([root], zlib.crc32(title.encode("utf-8", "replace")))
@@ -190,14 +216,37 @@ def plain(node: dict) -> dict:
     return {k: [plain(x) for x in v] if k == "kids" else v for k, v in node.items() if k != "of"}
 
 
+def slots(node: dict) -> int:
+    """The length of the text in a node that isn't layout."""
+    return (0 if constant(node) else node["chars"]) + sum(map(slots, node["kids"]))
+
+
+def drop_listed(tree: dict) -> dict:
+    """The tree without the nodes that their class tells to hold no article.
+
+    One stays if it holds most of the slot text and there is no heading or article beside
+    it: then it wraps the article, whatever its class.
+    """
+
+    def headed(node: dict) -> bool:
+        open_kids = [kid for kid in node["kids"] if not kid["listed"]]
+        return any((kid["label"].split()[0] in HEADS and slots(kid) > 0) or headed(kid) for kid in open_kids)
+
+    def drop(node: dict, whole: int, wrapped: bool) -> None:
+        node["kids"] = [kid for kid in node["kids"] if not kid["listed"] or (wrapped and 2 * slots(kid) > whole)]
+        for kid in node["kids"]:
+            if kid["listed"]:
+                drop(kid, slots(kid), not headed(kid))
+            else:
+                drop(kid, whole, wrapped)
+
+    drop(tree, slots(tree), not headed(tree))
+    return tree
+
+
 def main_part(tree: dict) -> dict:
     """The node that holds the article: an article or main element with half of the slot text,
     else the deepest container with most of it."""
-
-    def slots(node: dict) -> int:
-        own = 0 if constant(node) else node["chars"]
-        return own + sum(map(slots, node["kids"]))
-
     total, node = slots(tree), tree
     while True:
         inner = [kid for kid in node["kids"] if kid["label"].split()[0] in CONTAINERS]
@@ -213,13 +262,16 @@ def page_text(page: str | None, template: dict | None) -> str:
     if not page:
         return ""
     tree = page_tree(page)
-    learned = template is not None and len(template["titles"]) >= TITLES
     layout, part = set(), None
-    if learned:
+    if template is not None and len(template["titles"]) >= TITLES:
         pairs = matching(template, tree)[1]
-        main = main_part(template)
+        main = main_part(drop_listed(template))
         part = next((own for known, own in pairs if known is main), None)
+        for known, own in pairs:
+            own["text"], own["titles"] = known["text"], known["titles"]
         layout = {id(node) for known, own in pairs if constant(known) for node in own["of"]}
+    drop_listed(tree)
+    kept = {id(node) for known in nodes_of(tree) for node in known["of"]}
     blocks, line = [], []
 
     def end() -> None:
@@ -236,7 +288,7 @@ def page_text(page: str | None, template: dict | None) -> str:
                 line.append(" ")
             elif kid.tag in INLINE and not kid.boiler():
                 walk(kid, block)
-            elif not kid.boiler():
+            elif id(kid) in kept:
                 end()
                 walk(kid, kid)
                 end()

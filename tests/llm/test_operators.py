@@ -206,6 +206,14 @@ def test_elements_of_few_pages_are_article_text(spark):
     assert extracted(spark, pages) == ["Text 0\nQuoted once\nOne\nTwo", "Text 1", "Text 2", "Text 3", "Text 4"]
 
 
+def test_classes_that_mention_a_sidebar_hide_no_article(spark):
+    # Pages made up for the test.
+    inner = "<article class='post comment-open'><h1>Head</h1><p>Text</p></article><div class='site-comments'>I disagree</div>"
+    page = f"<body class='has-sidebar'><div class='content with-sidebar'>{inner}</div><div class='sidebar'>More</div></body>"
+    wrapped = "<div class='sidebar'><h1>Head</h1><p>Text</p><div class='share'>Tell</div></div><div class='footer'>End</div>"
+    assert extracted(spark, [page, wrapped]) == ["Head\nText", "Head\nText"]
+
+
 def test_backoff_probabilities_add_up_and_beat_single_words(spark):
     pick = random.Random(9)
     follow = {k: pick.sample(range(40), 3) for k in range(40)}  # made-up grammar: three words may follow each

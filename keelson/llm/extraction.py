@@ -4,7 +4,8 @@ Pages of one host share a layout. Their element trees are aligned by simple tree
 and merged into one template per host: a node whose text is the same on pages of several
 titles belongs to the layout, any other node is a slot. The part of the template that holds
 most slot text is where the host puts its articles. Each page is then aligned with its
-host's template and gives the text of that part, without layout text, menus and the like.
+host's template and gives the text of that part, or of its main or article elements if it
+has any, without layout text, menus and the like.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ PLACES = frozenset(
     "area bar block bottom box container inner left list main primary right secondary section site slot top wrapper".split()
 )
 NEVER_BOILER = frozenset("html body main article".split())
+SECTIONS = frozenset("main article section".split())  # a header in one of these isn't the site's
 HEADS = frozenset("h1 h2 main article".split())
 CONTAINERS = frozenset("html body div section main article table tbody tr td center".split())
 
@@ -108,6 +110,8 @@ def parse(page: str) -> tuple[Node, str]:
                 break
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(rest)) if rest else ""
         node = Node(tag, names)
+        if tag == "header" and SECTIONS.isdisjoint(x.tag for x in stack):
+            node.listed = True
         if tag == "html":
             continue
         stack[-1].kids.append(node)
@@ -222,7 +226,7 @@ def slots(node: dict) -> int:
 
 
 def drop_listed(tree: dict) -> dict:
-    """The tree without the nodes that their class tells to hold no article.
+    """The tree without site headers and the nodes that their class tells to hold no article.
 
     One stays if it holds most of the slot text and there is no heading or article beside
     it: then it wraps the article, whatever its class.
@@ -244,15 +248,32 @@ def drop_listed(tree: dict) -> dict:
     return tree
 
 
-def main_part(tree: dict) -> dict:
-    """The node that holds the article: an article or main element with half of the slot text,
-    else the deepest container with most of it."""
+def named_parts(tree: dict) -> list[dict]:
+    """The main elements with text, or else the article elements, unless these are only
+    teasers: less than half of the text, with the page's headline outside."""
+
+    def outermost(node: dict, tag: str) -> list[dict]:
+        if node["label"].split()[0] == tag:
+            return [node] if slots(node) else []
+        return [found for kid in node["kids"] for found in outermost(kid, tag)]
+
+    def headline(node: dict) -> bool:
+        tag = node["label"].split()[0]
+        return tag != "article" and ((tag == "h1" and slots(node) > 0) or any(map(headline, node["kids"])))
+
+    if mains := outermost(tree, "main"):
+        return mains
+    articles = outermost(tree, "article")
+    return [] if 2 * sum(map(slots, articles)) < slots(tree) and headline(tree) else articles
+
+
+def densest_part(tree: dict) -> dict:
+    """The deepest container with most of the slot text."""
     total, node = slots(tree), tree
     while True:
         inner = [kid for kid in node["kids"] if kid["label"].split()[0] in CONTAINERS]
         first = max(inner, key=slots, default=None)
-        named = node["label"].split()[0] in ("article", "main")
-        if first is None or named or slots(first) < 0.7 * slots(node) or not total:
+        if first is None or slots(first) < 0.7 * slots(node) or not total:
             return node
         node = first
 
@@ -265,12 +286,12 @@ def page_text(page: str | None, template: dict | None) -> str:
     layout, part = set(), None
     if template is not None and len(template["titles"]) >= TITLES:
         pairs = matching(template, tree)[1]
-        main = main_part(drop_listed(template))
+        main = densest_part(drop_listed(template))
         part = next((own for known, own in pairs if known is main), None)
         for known, own in pairs:
             own["text"], own["titles"] = known["text"], known["titles"]
         layout = {id(node) for known, own in pairs if constant(known) for node in own["of"]}
-    drop_listed(tree)
+    root = drop_listed(tree)["of"][0]
     kept = {id(node) for known in nodes_of(tree) for node in known["of"]}
     blocks, line = [], []
 
@@ -293,9 +314,18 @@ def page_text(page: str | None, template: dict | None) -> str:
                 walk(kid, kid)
                 end()
 
-    for node in (part or main_part(tree))["of"]:
-        walk(node, node)
-        end()
+    parts = {id(node) for known in named_parts(tree) or [part or densest_part(tree)] for node in known["of"]}
+
+    def seek(node: Node) -> None:
+        if id(node) in parts:
+            walk(node, node)
+            end()
+        else:
+            for kid in node.kids:
+                if isinstance(kid, Node):
+                    seek(kid)
+
+    seek(root)
     return "\n".join(blocks)
 
 

@@ -214,6 +214,15 @@ def test_classes_that_mention_a_sidebar_hide_no_article(spark):
     assert extracted(spark, [page, wrapped]) == ["Head\nText", "Head\nText"]
 
 
+def test_short_articles_come_without_site_header(spark):
+    # Pages made up for the test.
+    head, beside = "<header><h1>Our Site</h1></header>", "<div>Much more text stands beside the article</div>"
+    page = f"<body>{head}<article><header><h1>Head</h1></header><p>Text</p></article>{beside}</body>"
+    plain = f"<body>{head}<div><h2>Head</h2><p>Text</p></div></body>"
+    teaser = "<body><div><h1>Head</h1><p>A text that is long enough</p></div><article>Read on</article></body>"
+    assert extracted(spark, [page, plain, teaser]) == ["Head\nText", "Head\nText", "Head\nA text that is long enough"]
+
+
 def test_backoff_probabilities_add_up_and_beat_single_words(spark):
     pick = random.Random(9)
     follow = {k: pick.sample(range(40), 3) for k in range(40)}  # made-up grammar: three words may follow each

@@ -3,9 +3,11 @@
 Every entity (an e-mail address, phone, card, network address, secret or a name after a
 form of address) gets a surrogate drawn character by character from a keyed hash. Digits
 stay digits and vowels stay vowels of the same script and case, so a surrogate has its
-entity's format; a form of address and a given name's last letter stay, so it keeps the
-gender. The same entity has the same surrogate in all documents, whatever its case.
-Surrogates that would equal each other or a real entity of the corpus are drawn again.
+entity's format; a form of address and a name's last letter stay, so it keeps the gender.
+Each word of a name is an entity of its own, so that a person's surname has one surrogate
+with and without the given name. The same entity has the same surrogate in all documents,
+whatever its case. Surrogates that would equal each other or a real entity of the corpus
+are drawn again, names and e-mail addresses with more letters each time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from keelson.sources.tables import new_run_dir, stage
 
+ADDRESS = r"(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Monsieur|Madame|Señora?|Sra?)\.? "
+
 # What counts as personal data, by kind; the first kind that matches at a place wins.
 # An address is tried once for each run of its characters (from the run's start or the
 # entity before), and a domain has at most 127 labels, so texts of any shape take linear time.
@@ -26,7 +30,7 @@ PATTERNS = {
     "card": r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Monsieur|Madame|Señora?|Sra?)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?<!\p{{L}}){ADDRESS}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -43,52 +47,74 @@ LETTERS = [
 ]
 
 
-def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The ``draw``-th surrogate of an entity, with the case of the entity as it stands."""
-    own = F.lower(entity)
+def surrogate(own: Column, key: str, draw: Column) -> Column:
+    """The ``draw``-th surrogate of an entity in lower case."""
     digest = F.sha2(F.concat(F.lit(key), F.lit("\n"), draw.cast("string"), F.lit("\n"), own), 256)
-    # Kept as they are: a form of address, a given name's last letter, country codes of
-    # phones and accounts, and the top domain of an e-mail address.
-    kept = F.length(F.regexp_extract(entity, r"^(?:\p{Lu}\p{L}+\.? (?=\p{Lu})|\+[0-9]{1,3}(?=[ .(-])|[A-Z]{2}(?=[0-9]{2} ?[A-Z0-9]{4}))", 0))
-    domain = F.when(F.contains(entity, F.lit("@")), F.length(F.substring_index(entity, ".", -1))).otherwise(0)
-    given = F.length(F.regexp_extract(entity, r"^\p{Lu}\p{L}+\.? \p{Lu}\p{Ll}+", 0))
+    # Kept as they are: a name's last letter, country codes of phones and accounts, and the
+    # top domain of an e-mail address.
+    kept = F.length(F.regexp_extract(own, r"^(?:\+[0-9]{1,3}(?=[ .(-])|[a-z]{2}(?=[0-9]{2}(?: ?[a-z0-9]{4}){3,7}(?: ?[a-z0-9]{1,3})?$))", 0))
     hexadecimal = own.rlike("^[0-9a-f]{32,}$")
-    network = entity.rlike(f"^(?:{PATTERNS['ip']})$")
+    name, mail = own.rlike(r"^\p{L}+$") & ~hexadecimal, F.contains(own, F.lit("@"))
+    tail = F.when(mail, F.length(F.substring_index(own, ".", -1))).when(name, 1).otherwise(0)
+    network = own.rlike(f"^(?:{PATTERNS['ip']})$")
 
     # One struct per entity, so that its characters share these values.
     facts = F.struct(
         digest.alias("digest"),
-        kept.alias("kept"),
-        given.alias("given"),
-        (F.length(entity) - domain).alias("end"),
+        F.when(hexadecimal, 0).otherwise(kept).alias("kept"),
+        (F.length(own) - tail).alias("end"),
         hexadecimal.alias("hexadecimal"),
     )
 
-    def replace(char: Column, at: Column, own: Column) -> Column:
-        number = F.conv(F.substring(own["digest"], at % 62 + 1, F.lit(3)), 16, 10).cast("int")
+    def replace(char: Column, at: Column, facts: Column) -> Column:
+        number = F.conv(F.substring(facts["digest"], at % 62 + 1, F.lit(3)), 16, 10).cast("int")
         new = char
-        low = F.lower(char)
         for same in LETTERS:
             picked = F.substring(F.lit(same), (number % len(same) + 1).cast("int"), F.lit(1))
-            new = F.when(F.instr(F.lit(same), low) > 0, picked).otherwise(new)
-        new = F.when(own["hexadecimal"], F.lower(F.hex(number % 16))).otherwise(new)
-        new = F.when(low != char, F.upper(new)).otherwise(new)
-        return F.when((at < own["kept"]) | (at + 1 == own["given"]) | (at >= own["end"]), char).otherwise(new)
+            new = F.when(F.instr(F.lit(same), char) > 0, picked).otherwise(new)
+        new = F.when(facts["hexadecimal"], F.lower(F.hex(number % 16))).otherwise(new)
+        return F.when((at < facts["kept"]) | (at >= facts["end"]), char).otherwise(new)
 
-    def redraw(own: Column) -> Column:
-        return F.array_join(F.transform(F.split(entity, ""), lambda char, at: replace(char, at, own)), "")
+    def redraw(facts: Column) -> Column:
+        return F.array_join(F.transform(F.split(own, ""), lambda char, at: replace(char, at, facts)), "")
 
     drawn = F.get(F.transform(F.array(facts), redraw), F.lit(0))
+    # Short names and addresses have few surrogates of their length.
+    more = F.translate(F.substring(digest, F.lit(1), F.least(draw * 2, F.lit(40)).cast("int")), "0123456789abcdef", "aeioubdfgklmnprs")
     octets = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") for k in range(4)]
     address = F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *[x.cast("string") for x in octets[1:]])
-    return F.when(network, address).otherwise(drawn)
+    return F.when(network, address).when(name | mail, F.concat(more, drawn)).otherwise(drawn)
+
+
+def in_case_of(entity: Column, new: Column) -> Column:
+    """``new`` with capitals where the entity has them."""
+
+    def char(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(F.coalesce(new, F.lit("")))
+
+    def cased(new: Column) -> Column:
+        mixed = F.array_join(F.zip_with(F.split(entity, ""), F.split(new, ""), char), "")
+        return F.when(entity == F.lower(entity), new).when(entity == F.upper(entity), F.upper(new)).otherwise(mixed)
+
+    return F.get(F.transform(F.array(new), cased), F.lit(0))
+
+
+def address_of(found: Column) -> Column:
+    """The form of address that a name begins with; nothing for other entities."""
+    return F.regexp_extract(found, rf"^{ADDRESS}(?=\p{{Lu}})", 0)
+
+
+def entities_of(found: Column) -> Column:
+    """The words of a name without its form of address; other entities as they are."""
+    words = F.split(F.regexp_replace(found, f"^{ADDRESS}", ""), " ")
+    return F.when(address_of(found) != "", words).otherwise(F.array(found))
 
 
 def _distinct_draws(entities: DataFrame, key: str, run: str) -> DataFrame:
     """(entity, draw) such that no surrogate equals another one or a real entity."""
 
     def drawn(rows: DataFrame) -> DataFrame:
-        return rows.select("entity", "draw", F.lower(surrogate(F.col("entity"), key, F.col("draw"))).alias("as"))
+        return rows.select("entity", "draw", surrogate(F.col("entity"), key, F.col("draw")).alias("as"))
 
     state = stage(drawn(entities.withColumn("draw", F.lit(0))), f"{run}/draws-0")
     for again in range(1, 1000):
@@ -114,7 +140,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text").cast("string")
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    own = docs.select("_key", F.array_distinct(F.transform(found, F.lower)).alias("_entities"))
+    own = docs.select("_key", F.array_distinct(F.transform(F.flatten(F.transform(found, entities_of)), F.lower)).alias("_entities"))
     held = stage(own.where(F.size("_entities") > 0), f"{run}/found").select("_key", F.explode("_entities").alias("entity"))
     entities = stage(held.select("entity").distinct(), f"{run}/entities")
     # Nearly every surrogate is the first one drawn; only the others need looking up.
@@ -122,8 +148,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     draws = redrawn.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias("_draws"))
     rows = docs.withColumn("_found", found).join(stage(draws, f"{run}/redrawn"), "_key", "left")
 
-    def replaced(entity: Column) -> Column:
-        return surrogate(entity, key, F.coalesce(F.element_at("_draws", F.lower(entity)), F.lit(0)))
+    def renamed(entity: Column) -> Column:
+        own = F.lower(entity)
+        return in_case_of(entity, surrogate(own, key, F.coalesce(F.element_at("_draws", own), F.lit(0))))
+
+    def replaced(found: Column) -> Column:
+        return F.concat(address_of(found), F.array_join(F.transform(entities_of(found), renamed), " "))
 
     parts = F.arrays_zip(F.split(text, ENTITY).alias("before"), F.transform("_found", replaced).alias("new"))
     joined = F.array_join(F.transform(parts, lambda p: F.concat(p["before"], F.coalesce(p["new"], F.lit("")))), "")

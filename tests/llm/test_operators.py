@@ -299,3 +299,16 @@ def test_addresses_are_found_in_texts_of_any_shape(spark):
     assert [replaced[k]["n_entities"] for k in range(5)] == [1, 0, 2, 0, 1]
     assert replaced[1]["text"] == texts[1] and replaced[3]["text"] is None
     assert "ann@" not in replaced[0]["text"] and "joe@" not in replaced[2]["text"]
+
+
+def replaced(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row["text"] for row in pii.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_short_names_get_surrogates_of_their_own(spark):
+    # Made-up names: more of two letters than there are surrogates of two letters.
+    names = [f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    new = replaced(spark, names)
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+    assert all(re.fullmatch("Mr [A-Z][a-z]+", x) for x in new)

@@ -46,6 +46,29 @@ LETTERS = [
     "βγδζθκλμνξπρστφχψ",
 ]
 
+# Letters that stand for all others of their script, and digits for all other numbers.
+SCRIPTS = {
+    "Latin": "çñßøåæœšžčřłśźżćńğışțý",
+    "Cyrillic": "іїєґўјљњћђџ",
+    "Greek": "άέήίόύώς",
+} | {
+    script: "".join(map(chr, range(first, last + 1)))
+    for script, first, last in [
+        ("Han", 0x4E00, 0x5DFF),
+        ("Hangul", 0xAC00, 0xBBFF),
+        ("Hiragana", 0x304B, 0x3062),
+        ("Katakana", 0x30AB, 0x30C2),
+        ("Arabic", 0x0627, 0x063A),
+        ("Hebrew", 0x05D0, 0x05EA),
+        ("Devanagari", 0x0915, 0x0939),
+        ("Bengali", 0x0995, 0x09A8),
+        ("Tamil", 0x0BAE, 0x0BB9),
+        ("Thai", 0x0E01, 0x0E2E),
+        ("Armenian", 0x0561, 0x0586),
+        ("Georgian", 0x10D0, 0x10F0),
+    ]
+}
+
 
 def surrogate(own: Column, key: str, draw: Column) -> Column:
     """The ``draw``-th surrogate of an entity in lower case."""
@@ -68,10 +91,17 @@ def surrogate(own: Column, key: str, draw: Column) -> Column:
 
     def replace(char: Column, at: Column, facts: Column) -> Column:
         number = F.conv(F.substring(facts["digest"], at % 62 + 1, F.lit(3)), 16, 10).cast("int")
-        new = char
+
+        def pick(same: str) -> Column:
+            return F.substring(F.lit(same), (number % len(same) + 1).cast("int"), F.lit(1))
+
+        other = F.when(char.rlike(r"\p{N}"), pick(LETTERS[0]))
+        for script, same in SCRIPTS.items():
+            other = other.when(char.rlike(rf"(?=\p{{L}})\p{{Is{script}}}"), pick(same))
+        other = other.when(char.rlike(r"\p{L}"), pick(LETTERS[2])).otherwise(char)
+        new = F.when(F.ascii(char) > 127, other).otherwise(char)
         for same in LETTERS:
-            picked = F.substring(F.lit(same), (number % len(same) + 1).cast("int"), F.lit(1))
-            new = F.when(F.instr(F.lit(same), char) > 0, picked).otherwise(new)
+            new = F.when(F.instr(F.lit(same), char) > 0, pick(same)).otherwise(new)
         new = F.when(facts["hexadecimal"], F.lower(F.hex(number % 16))).otherwise(new)
         return F.when((at < facts["kept"]) | (at >= facts["end"]), char).otherwise(new)
 

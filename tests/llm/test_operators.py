@@ -312,3 +312,12 @@ def test_short_names_get_surrogates_of_their_own(spark):
     new = replaced(spark, names)
     assert len(set(new)) == len(names) and not set(new) & set(names)
     assert all(re.fullmatch("Mr [A-Z][a-z]+", x) for x in new)
+
+
+def test_addresses_of_every_script_are_replaced(spark):
+    # Made-up addresses; the last two have no letter or digit before the top domain, or none that is common.
+    local = ["김민준", "王小明", "محمد", "דוד", "ñß"]
+    new = replaced(spark, [f"{x}@gmail.com" for x in local] + ["王@王.com", "-@-.com", "ᚠᚢ@ᚠ.com"])
+    for old, text in zip(local, new):
+        assert len(text.split("@")[0]) == len(old) and text.split("@")[0] != old and text.endswith(".com")
+    assert "王@王" not in new[5] and new[6] != "-@-.com" and "ᚠ" not in new[7]

@@ -28,7 +28,8 @@ PATTERNS = {
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
     "card": r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\p{L}\p{N}])",
+    "phone": r"(?<![\p{L}\p{N}])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}"
+    r"|\+[0-9](?:[ .()/-]{0,2}[0-9]){7,14}|\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{2,5}|0[0-9]{1,4}[ /-][0-9]{5,8})(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "name": rf"(?<!\p{{L}}){ADDRESS}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
@@ -168,8 +169,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     run = new_run_dir(docs.sparkSession, "surrogates")
     text = F.col("text").cast("string")
-    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    # A name that follows a form of address once is replaced wherever its document has it.
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), entities_of))
+    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text")).withColumn("_names", F.array_distinct(names))
+    mentions = F.array_join(F.concat("_names", F.transform("_names", F.upper)), "|")
+    mentioned = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), mentions, F.lit(r")(?!\p{L})"))
+    docs = docs.withColumn("_pattern", F.when(F.size("_names") > 0, mentioned).otherwise(F.lit(ENTITY))).drop("_names")
+    found = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
     own = docs.select("_key", F.array_distinct(F.transform(F.flatten(F.transform(found, entities_of)), F.lower)).alias("_entities"))
     held = stage(own.where(F.size("_entities") > 0), f"{run}/found").select("_key", F.explode("_entities").alias("entity"))
     entities = stage(held.select("entity").distinct(), f"{run}/entities")
@@ -185,7 +191,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def replaced(found: Column) -> Column:
         return F.concat(address_of(found), F.array_join(F.transform(entities_of(found), renamed), " "))
 
-    parts = F.arrays_zip(F.split(text, ENTITY).alias("before"), F.transform("_found", replaced).alias("new"))
+    parts = F.arrays_zip(F.split(text, F.col("_pattern")).alias("before"), F.transform("_found", replaced).alias("new"))
     joined = F.array_join(F.transform(parts, lambda p: F.concat(p["before"], F.coalesce(p["new"], F.lit("")))), "")
     rows = rows.withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(text))
-    return rows.withColumn("n_entities", F.coalesce(F.size("_found"), F.lit(0))).drop("_key", "_found", "_draws")
+    return rows.withColumn("n_entities", F.coalesce(F.size("_found"), F.lit(0))).drop("_key", "_pattern", "_found", "_draws")

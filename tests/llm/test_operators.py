@@ -321,3 +321,13 @@ def test_addresses_of_every_script_are_replaced(spark):
     for old, text in zip(local, new):
         assert len(text.split("@")[0]) == len(old) and text.split("@")[0] != old and text.endswith(".com")
     assert "王@王" not in new[5] and new[6] != "-@-.com" and "ᚠ" not in new[7]
+
+
+def test_phones_and_later_mentions_are_replaced(spark):
+    # Made-up people and numbers.
+    people = "Mrs Anna Kovac came. Mrs. Kovac left; Kovac's dog and KOVAC stayed, Kovacs too."
+    new = replaced(spark, [people, "Call +14155550199, (415)555-0199 or 030 12345678.", "Mrs Kovac"])
+    own = re.fullmatch(r"Mrs (\w+) (\w+) came. Mrs. (\w+) left; (\w+)'s dog and (\w+) stayed, Kovacs too.", new[0]).groups()
+    assert own[1] == own[2] == own[3] == own[4].capitalize() == new[2][4:] != "Kovac" and own[0] != "Anna"
+    assert re.fullmatch(r"Call \+\d{11}, \(\d{3}\)\d{3}-\d{4} or \d{3} \d{8}\.", new[1])
+    assert not re.search("4155550199|555-0199|12345678", new[1])

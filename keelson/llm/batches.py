@@ -46,7 +46,12 @@ def add_columns(
     new = StructType.fromDDL(schema)
     taken = {name.lower() for name in new.fieldNames()}
     kept = [name for name in (df.columns if keep is None else keep) if name.lower() not in taken]
-    passed = df.select(*[F.col(f"`{name}`") for name in kept], *[F.col(f"`{x}`").alias(f"_in{i}") for i, x in enumerate(inputs)])
+    # Columns have plain names on the way, as theirs may hold dots.
+    own = [f"_kept{i}" for i in range(len(kept))]
+    passed = df.select(
+        *[F.col(f"`{name}`").alias(short) for name, short in zip(kept, own)],
+        *[F.col(f"`{name}`").alias(f"_in{i}") for i, name in enumerate(inputs)],
+    )
     declared = StructType(passed.schema.fields[: len(kept)] + new.fields)
     new_types = to_arrow_schema(new)
 
@@ -57,6 +62,7 @@ def add_columns(
                 part = batch.slice(start, rows)
                 out = compute(*[column.to_pylist() for column in part.columns[len(kept) :]])
                 arrays = [pa.array(column, field.type) for column, field in zip(out, new_types)]
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], names=[*kept, *new_types.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], names=[*own, *new_types.names])
 
-    return passed.mapInArrow(run, declared)
+    made = passed.mapInArrow(run, declared)
+    return made.select(*[F.col(short).alias(name) for name, short in zip(kept, own)], *new.fieldNames())

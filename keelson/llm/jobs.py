@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, extraction, language_model, packing, passages, pii, quality, sharding, simhash, token_files
+from keelson.llm import (
+    decontamination,
+    exact,
+    extraction,
+    infilling,
+    language_model,
+    packing,
+    passages,
+    periodic,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+)
 from keelson.sources.tables import new_run_dir, read_input
 
 
@@ -79,3 +93,43 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of all documents under a language model of nine tenths of them."""
     return language_model.score_texts(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the group of equal texts that each belongs to."""
+    return exact.exact_duplicates(read_input(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def runs_report(docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, text) with their longest periodic run and digests of all runs and of what is left."""
+    found = periodic.find_runs(docs, repeats=4, shortest=6, keep=["doc_id"])
+    # Longest first; of equals the one that starts first, then the one of the shorter period.
+    key = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"]))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    found = found.withColumns({"_first": F.array_min(key), "_lines": F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "")})
+    length, period = -F.col("_first.col1"), F.col("_first.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("_first.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("_lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut into prefix, middle and suffix, with digests of the result and of the text rebuilt from it."""
+    docs = infilling.infill_texts(read_input(spark, tables_dir, "documents"), seed="7", rate=100, keep=["doc_id"])
+    restored = infilling.restored_text(F.col("infilled_text"), F.col("form"))
+    return docs.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infilled_text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )

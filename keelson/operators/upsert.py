@@ -74,8 +74,14 @@ def key_status(df: DataFrame, keys: Sequence[str], status: str = "status") -> Da
 
 
 def accepted_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows with a complete key held by no other row."""
-    return key_status(df, keys, "_status").where(F.col("_status") == "accepted").drop("_status")
+    """Distinct rows with a complete key held by no other row.
+
+    A key has one distinct row exactly when its smallest row equals its largest, so one
+    aggregation by key, with partial results in every task, finds them all.
+    """
+    row = F.struct(*df.columns)
+    ends = df.where(~null_key(keys)).groupBy(*keys).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    return ends.where(F.col("_least") == F.col("_greatest")).select("_least.*")
 
 
 def latest_per_key(

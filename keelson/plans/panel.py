@@ -36,7 +36,7 @@ from keelson.functions.text import (
 )
 from keelson.operators import quality as Q
 from keelson.operators import windows as W
-from keelson.operators.upsert import key_status
+from keelson.operators.upsert import accepted_rows, key_status
 
 RAW_COLUMNS = ["period", "country_id", "country_name", "value", "unit", "ingestion_timestamp", "source"]
 PANEL_KEYS = ["period", "country_id"]
@@ -95,6 +95,11 @@ def accepted(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
 
 
+def accepted_of(raw: DataFrame) -> DataFrame:
+    """The landed rows that ``split_keys`` accepts, where the others are not needed."""
+    return accepted_rows(raw.select(*RAW_COLUMNS), PANEL_KEYS)
+
+
 def production_bpd(cfg: PanelConfig = PanelConfig(), number: Column | None = None) -> tuple[Column, Column]:
     """(barrels/day, thousand barrels/day); the unit match is exact and case-sensitive.
 

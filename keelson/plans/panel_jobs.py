@@ -144,16 +144,22 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "production_raw")
 
 
-def run_clean(spark: SparkSession, tables_dir: str, run_dir: str | None = None, on_fail: str = "report") -> CleanResult:
+def run_clean(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    on_fail: str = "report",
+    cfg: P.PanelConfig = P.PanelConfig(),
+) -> CleanResult:
     raw, prior = _inputs(spark, tables_dir)
     store = panel_store(spark, run_dir or new_run_dir(spark, "panel"))
-    return clean_panel(spark, raw, prior, store, on_fail=on_fail)
+    return clean_panel(spark, raw, prior, store, cfg=cfg, on_fail=on_fail)
 
 
 def resulting_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table one run produces: the upsert of the cleaned rows into the prior."""
     raw, prior = _inputs(spark, tables_dir)
-    source = P.transform(P.accepted(P.split_keys(raw)), RUN_TIME)
+    source = P.transform(P.accepted_of(raw), RUN_TIME)
     return upsert(prior.select(*P.PANEL_COLUMNS), source, P.PANEL_KEYS)
 
 
@@ -172,10 +178,15 @@ def computed_production_panel(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def clean_production_panel_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the cleaning twice on one stored table; the second run changes nothing."""
+    """Run the cleaning twice on one stored table; the second run changes nothing.
+
+    Production of any size passes here, so that values outside the usual bounds do not
+    keep both runs from publishing.
+    """
     run_dir = new_run_dir(spark, "panel-rerun")
-    run_clean(spark, tables_dir, run_dir)
-    run_clean(spark, tables_dir, run_dir)
+    open_bounds = P.PanelConfig(bpd_min=float("-inf"), bpd_max=float("inf"))
+    run_clean(spark, tables_dir, run_dir, cfg=open_bounds)
+    run_clean(spark, tables_dir, run_dir, cfg=open_bounds)
     raw, prior = _inputs(spark, tables_dir)
     stored = panel_store(spark, run_dir).read()
     return stored if stored is not None else prior.select(*P.PANEL_COLUMNS)
@@ -226,7 +237,7 @@ def load_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw, prior = _inputs(spark, tables_dir)
     store = panel_store(spark, new_run_dir(spark, "panel-load"))
-    source = P.transform(P.accepted(P.split_keys(raw)), RUN_TIME)
+    source = P.transform(P.accepted_of(raw), RUN_TIME)
     return load_table(store, source, P.PANEL_KEYS, initial=prior.select(*P.PANEL_COLUMNS))
 
 
@@ -234,7 +245,7 @@ def write_panel_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned rows partitioned by year and producer; read them back."""
     raw = _raw(spark, tables_dir)
     store = panel_store(spark, new_run_dir(spark, "panel-write"))
-    source = P.transform(P.accepted(P.split_keys(raw)), RUN_TIME)
+    source = P.transform(P.accepted_of(raw), RUN_TIME)
     run_id, staged = store.stage(source)
     return store.publish(run_id, staged)
 
@@ -355,7 +366,7 @@ def check_change_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _accepted(spark, tables_dir) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    return P.accepted(P.split_keys(raw))
+    return P.accepted_of(raw)
 
 
 def _transformed(spark, tables_dir) -> DataFrame:
@@ -363,8 +374,11 @@ def _transformed(spark, tables_dir) -> DataFrame:
 
 
 def panel_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    return P.split_keys(raw)
+    """Distinct landed rows with what became of their key; rejected ones are kept in a quarantine."""
+    run = new_run_dir(spark, "panel-keys")
+    status = stage(P.split_keys(_raw(spark, tables_dir)), f"{run}/keys")
+    stage(status.where(F.col("status") != "accepted"), f"{run}/quarantine")
+    return status
 
 
 def panel_transform(spark: SparkSession, tables_dir: str) -> DataFrame:

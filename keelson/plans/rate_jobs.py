@@ -171,7 +171,8 @@ def rate_series_freshness(spark: SparkSession, tables_dir: str, max_days: int =
     stored = ingest_rate_feed(spark, tables_dir).groupBy("series_code").agg(F.max("data_referencia").alias("last_date"))
     landed = read_input(spark, tables_dir, "feed_batches").groupBy("series_code").agg(F.max("landed_at").alias("last_landed_at"))
     both = stored.join(landed, "series_code", "full")
-    behind = F.datediff(F.to_date("last_landed_at"), "last_date")
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("last_landed_at") / 86_400).cast("int"))  # in UTC
+    behind = F.datediff(landed_day, "last_date")
     stopped = F.coalesce(behind > max_days, F.col("last_landed_at").isNotNull())
     stopped = F.when(F.col("last_landed_at").isNull(), False).otherwise(stopped)
     return both.select("series_code", "last_date", "last_landed_at", behind.alias("days_behind"), stopped.alias("has_stopped"))

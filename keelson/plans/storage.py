@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelson.sources.tables import PublishLog, read_stored, stage, write_table
+from keelson.sources.tables import PublishLog, from_partition_text, map_partition_text, read_stored, stage, write_table
 
 
 class NullColumnError(ValueError):
@@ -75,7 +75,8 @@ class TableStore:
 
     def read(self) -> DataFrame | None:
         """The live table, or None when it does not exist yet."""
-        return read_stored(self.spark, self.table_path, self.schema)
+        table = read_stored(self.spark, self.table_path, self.schema)
+        return table if table is None else map_partition_text(table, self.partition_by, from_partition_text)
 
     def recover(self) -> None:
         """Finish publishing any version a stopped run staged but did not publish."""

@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def input_path(tables_dir: str, name: str) -> str:
@@ -63,6 +64,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/keelson/{label}-{uuid.uuid4().hex}"
 
 
+# What a partition folder is called when its value is NULL; empty text would get it too.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def as_partition_text(value: Column) -> Column:
+    """Text as it can name a partition folder: a % stands before what would not come back unchanged."""
+    return F.when(value.isin("", NULL_PARTITION) | value.startswith("%"), F.concat(F.lit("%"), value)).otherwise(value)
+
+
+def from_partition_text(value: Column) -> Column:
+    """The text that ``as_partition_text`` was given."""
+    return F.when(value.startswith("%"), F.substr(value, F.lit(2))).otherwise(value)
+
+
+def map_partition_text(df: DataFrame, partition_by: list[str] | None, change) -> DataFrame:
+    """``df`` with ``change`` applied to its partition columns of type string."""
+    texts = [f.name for f in df.schema.fields if f.name in (partition_by or []) and isinstance(f.dataType, StringType)]
+    return df.withColumns({name: change(F.col(name)) for name in texts}) if texts else df
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -76,8 +97,10 @@ def write_table(
     the partitions present in ``df`` (dynamic partition overwrite, set on the
     writer so no other write in the session is affected). Rows are hashed by the
     partition columns first, so each output partition is written by one task as
-    one file and the tasks write in parallel.
+    one file and the tasks write in parallel. Text that names partitions is stored by
+    ``as_partition_text``.
     """
+    df = map_partition_text(df, partition_by, as_partition_text)
     writer_df = df
     if partition_by and balance == "rebalance":
         # Large partitions: adaptive execution splits a partition that holds a
@@ -172,8 +195,6 @@ class PublishLog:
         events = self._events()
         if events is None:
             return []
-        from pyspark.sql import functions as F
-
         done = events.where(F.col("event") == "published").select("run_id")
         pending = events.where(F.col("event") == "staged").join(done, "run_id", "left_anti")
         return [(r["run_id"], r["staged_path"]) for r in pending.collect()]
@@ -183,7 +204,5 @@ class PublishLog:
         events = self._events()
         if events is None:
             return False
-        from pyspark.sql import functions as F
-
         done = events.where((F.col("event") == "published") & (F.col("run_id") == run_id))
         return done.limit(1).count() > 0

@@ -29,7 +29,8 @@ def _panel_rows(spark, rows):
 def test_partition_round_trip_keeps_text_and_null_years(spark):
     store = TableStore(spark, new_run_dir(spark, "t") + "/tbl", new_run_dir(spark, "t"), P.PANEL_SCHEMA, P.PARTITION_COLUMNS)
     rows = [("2020-01", 2020, "007", 1.0), ("2020-02", 2020, "VEN ", 2.0), ("2020-03", 2020, "ven", 3.0),
-            ("bad", None, "VEN", 4.0), ("2021-01", 2021, "A/B=C", 5.0)]
+            ("bad", None, "VEN", 4.0), ("2021-01", 2021, "A/B=C", 5.0), ("2021-02", 2021, "", 6.0), ("2021-03", 2021, None, 7.0),
+            ("2021-04", 2021, "%", 8.0), ("2021-05", 2021, "%41", 9.0), ("2021-06", 2021, "__HIVE_DEFAULT_PARTITION__", 10.0)]
     df = _panel_rows(spark, rows)
     run_id, staged = store.stage(df)
     back = store.publish(run_id, staged)
@@ -87,6 +88,13 @@ def test_passing_gate_publishes_and_rerun_changes_nothing(spark, sf001):
     assert "PRE_SANCTIONS" in focus
 
 
+def test_rerun_publishes_what_one_run_computes(spark, tables_root):
+    for scale in ("sf0.01", "odd"):
+        rerun = panel_jobs.clean_production_panel_rerun(spark, f"{tables_root}/{scale}")
+        computed = panel_jobs.computed_production_panel(spark, f"{tables_root}/{scale}")
+        assert sorted(map(tuple, rerun.collect()), key=str) == sorted(map(tuple, computed.collect()), key=str)
+
+
 def test_precondition_aborts_before_any_work(spark, sf001):
     raw, prior = panel_jobs._inputs(spark, sf001)
     store = panel_jobs.panel_store(spark, new_run_dir(spark, "pre"))

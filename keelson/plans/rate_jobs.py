@@ -40,6 +40,20 @@ def rate_inputs(spark: SparkSession, tables_dir: str) -> RateInputs:
     )
 
 
+RETRACTED_SCHEMA = StructType([StructField("batch_id", LongType(), True), StructField("series_code", StringType(), True)])
+
+
+def record_retracted(store: TableStore, files: DataFrame) -> None:
+    """Note files (batch_id, series_code) found to be wrong, so that no later load applies them."""
+    files.select("batch_id", "series_code").write.mode("append").parquet(f"{store.state_dir}/retracted_files")
+
+
+def without_retracted(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Files or lines, without those of files recorded as retracted."""
+    retracted = read_stored(store.spark, f"{store.state_dir}/retracted_files", RETRACTED_SCHEMA)
+    return rows if retracted is None else rows.join(retracted.select("batch_id").distinct(), "batch_id", "left_anti")
+
+
 @dataclass
 class LoadResult:
     """What a feed load leaves behind, each as a DataFrame."""
@@ -69,7 +83,7 @@ def load_rate_feed(
     ``reports`` the gate and the summary are computed only if they are read.
     """
     store.recover()
-    batches, lines, prior = inputs.batches, inputs.lines, inputs.prior
+    batches, lines, prior = without_retracted(store, inputs.batches), without_retracted(store, inputs.lines), inputs.prior
     if series is not None:
         batches = batches.where(F.col("series_code") == series)
         lines = lines.where(F.col("series_code") == series)
@@ -237,7 +251,7 @@ def load_new_files(
     store.recover()
     applied_path = f"{store.state_dir}/applied_files"
     applied = read_stored(spark, applied_path, APPLIED_SCHEMA)
-    files = inputs.batches
+    files = without_retracted(store, inputs.batches)
     if until is not None:
         files = files.where(F.col("landed_at") <= F.lit(until).cast("timestamp"))
     if applied is not None:

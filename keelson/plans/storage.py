@@ -47,6 +47,10 @@ def of_partitions(table: DataFrame, source: DataFrame, columns: list[str], insid
     return table.join(touched, same, "left_semi" if inside else "left_anti")
 
 
+# How the names of versions begin that replace the whole table.
+WHOLE = "whole-"
+
+
 class TableStore:
     """A stored table plus the state folder that makes its publishes restartable."""
 
@@ -82,12 +86,15 @@ class TableStore:
         """Finish publishing any version a stopped run staged but did not publish."""
         for run_id, staged_path in self.log.unfinished():
             staged = read_stored(self.spark, staged_path, self.schema)
-            self._copy(staged)
+            self._copy(staged, run_id.startswith(WHOLE))
             self.log.record(run_id, "published", staged_path)
 
-    def stage(self, df: DataFrame, run_id: str | None = None) -> tuple[str, DataFrame]:
-        """Write a complete new version (or set of partitions) to the workspace."""
-        run_id = run_id or uuid.uuid4().hex
+    def stage(self, df: DataFrame, run_id: str | None = None, whole: bool = False) -> tuple[str, DataFrame]:
+        """Write a complete new version (or set of partitions) to the workspace.
+
+        A ``whole`` version replaces all partitions of the table, also those it has no rows for.
+        """
+        run_id = (WHOLE if whole else "") + (run_id or uuid.uuid4().hex)
         path = f"{self.state_dir}/staged/{run_id}"
         return run_id, stage(df.select(*self.schema.fieldNames()), path)
 
@@ -95,12 +102,12 @@ class TableStore:
         """Copy a staged version over the live table and log it; return the live table."""
         path = f"{self.state_dir}/staged/{run_id}"
         self.log.record(run_id, "staged", path)
-        self._copy(staged)
+        self._copy(staged, run_id.startswith(WHOLE))
         self.log.record(run_id, "published", path)
         return self.read()
 
-    def _copy(self, staged: DataFrame) -> None:
-        replace = "partitions" if self.partition_by else "all"
+    def _copy(self, staged: DataFrame, whole: bool = False) -> None:
+        replace = "partitions" if self.partition_by and not whole else "all"
         write_table(staged, self.table_path, self.partition_by, replace=replace, balance=self.balance)
 
 

@@ -64,7 +64,6 @@ def test_shards_are_even_and_few_slots_move(spark, docs):
 def test_packing_keeps_every_token_and_wastes_little(spark, docs, texts):
     path = tokenizer("word_bpe_49k.json")
     encode = Tokenizer.from_file(path)
-    encode.encode_special_tokens = True
     ids = {k: encode.encode(v or "", add_special_tokens=False).ids + [0] for k, v in texts.items()}
     pieces = packing.pack_documents(docs, path, capacity=256, end_id=0).toPandas()
     for row in pieces.itertuples():
@@ -80,7 +79,6 @@ def test_packing_keeps_every_token_and_wastes_little(spark, docs, texts):
 def test_token_files_round_trip(spark, docs, texts):
     path = tokenizer("byte_bpe_50k.json")
     encode = Tokenizer.from_file(path)
-    encode.encode_special_tokens = True
     folder = new_run_dir(spark, "token-test")
     token_files.write_token_files(docs, folder, path, end_id=2)
     read, start = rows_by_id(token_files.read_token_files(spark, folder)), 0

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.regimes import PRODUCTION_REGIMES
+from keelson.operators.segments import series_changes
 from keelson.plans import rates as R
-from keelson.plans.rate_jobs import INGEST_RATE_FEED_SQL, SERIES_GATE_SQL, RateInputs, load_rate_feed, rate_inputs, rate_store
+from keelson.plans.rate_jobs import INGEST_RATE_FEED_SQL, RATE_TABLE_SQL, SERIES_GATE_SQL, RateInputs, load_rate_feed, rate_inputs, rate_store
 from keelson.sources.tables import new_run_dir, read_input, stage
 
 
@@ -113,3 +114,24 @@ SELECT *, (mean_rate - lag(mean_rate) OVER w) / lag(mean_rate) OVER w * 100 AS m
        CASE WHEN period < '2019-01' THEN 'PRE_SANCTIONS' WHEN period < '2026-01' THEN 'POST_SANCTIONS'
             WHEN period < '2026-03' THEN 'POST_MADURO' ELSE 'POST_HORMUZ' END AS structural_break_flag
 FROM months WINDOW w AS (PARTITION BY series_code ORDER BY period)"""
+
+
+def daily_rate_moves(spark: SparkSession, tables_dir: str, year: int = 252) -> DataFrame:
+    """How every stored rate moved since the series' day before, and since ``year`` stored days before.
+
+    Computed in segments, so a series of any length is shared by many tasks.
+    """
+    load = load_rate_feed(spark, rate_inputs(spark, tables_dir), rate_store(spark, new_run_dir(spark, "rates")), reports=False)
+    moves = series_changes(load.table.select(*R.RATE_KEYS, "valor_cambio"), "valor_cambio", "series_code", "data_referencia", year)
+    return moves.select(*R.RATE_KEYS, "valor_cambio", "change", "change_pct", F.col("yoy_change_pct").alias("year_change_pct"))
+
+
+DAILY_RATE_MOVES_SQL = f"""WITH {RATE_TABLE_SQL},
+moves AS (
+  SELECT series_code, data_referencia, valor_cambio, lag(valor_cambio) OVER w AS prev, lag(valor_cambio, 252) OVER w AS base
+  FROM rate_table WINDOW w AS (PARTITION BY series_code ORDER BY data_referencia)
+)
+SELECT series_code, data_referencia, valor_cambio, valor_cambio - prev AS change,
+       CASE WHEN prev > 0 THEN (valor_cambio - prev) / prev * 100 END AS change_pct,
+       CASE WHEN base > 0 THEN (valor_cambio - base) / base * 100 END AS year_change_pct
+FROM moves"""

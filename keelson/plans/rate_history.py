@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.plans import rates as R
-from keelson.plans.rate_jobs import FEED_STATUS_SQL, RATE_TABLE_SQL, load_rate_feed, rate_inputs, rate_store
+from keelson.plans.rate_jobs import FEED_STATUS_SQL, RATE_TABLE_SQL, loaded_rates
 from keelson.sources.tables import new_run_dir, read_input, stage
 
 
@@ -73,7 +73,7 @@ def history_gaps(table: DataFrame, unpublished: DataFrame) -> DataFrame:
 
 def rate_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holes in every stored rate history, and how many of their days the source left unpublished."""
-    load = load_rate_feed(spark, rate_inputs(spark, tables_dir), rate_store(spark, new_run_dir(spark, "rates")), reports=False)
+    load = loaded_rates(spark, tables_dir)
     # Lines of files without a source are refused, but tell as well that a day had no value.
     unpublished = load.lines.where(F.col("data_referencia").isNotNull() & F.col("valor_cambio").isNull())
     return history_gaps(load.table, unpublished)

@@ -155,6 +155,11 @@ def ingest_rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_rate_feed(spark, rate_inputs(spark, tables_dir), _rate_store(spark, "rates")).table
 
 
+def loaded_rates(spark: SparkSession, tables_dir: str) -> LoadResult:
+    """A full feed load for jobs that need its rows but not its gate and summary."""
+    return load_rate_feed(spark, rate_inputs(spark, tables_dir), _rate_store(spark, "rates"), reports=False)
+
+
 def rate_bronze_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven load checks over the table a full feed load leaves."""
     return load_rate_feed(spark, rate_inputs(spark, tables_dir), _rate_store(spark, "rates")).gate
@@ -172,8 +177,7 @@ def check_upsert_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_series_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five load checks for every series of the loaded table."""
-    table = ingest_rate_feed(spark, tables_dir)
-    return R.series_gate(table)
+    return R.series_gate(loaded_rates(spark, tables_dir).table)
 
 
 def rate_series_freshness(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
@@ -182,7 +186,7 @@ def rate_series_freshness(spark: SparkSession, tables_dir: str, max_days: int =
     ``has_stopped`` flags series more than ``max_days`` behind, and those whose files
     brought nothing to store.
     """
-    stored = ingest_rate_feed(spark, tables_dir).groupBy("series_code").agg(F.max("data_referencia").alias("last_date"))
+    stored = loaded_rates(spark, tables_dir).table.groupBy("series_code").agg(F.max("data_referencia").alias("last_date"))
     landed = read_input(spark, tables_dir, "feed_batches").groupBy("series_code").agg(F.max("landed_at").alias("last_landed_at"))
     both = stored.join(landed, "series_code", "full")
     landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("last_landed_at") / 86_400).cast("int"))  # in UTC
@@ -197,7 +201,7 @@ def withdrawn_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A load never deletes a rate because of a gap, so these values remain in the table.
     """
-    load = load_rate_feed(spark, rate_inputs(spark, tables_dir), _rate_store(spark, "rates"))
+    load = loaded_rates(spark, tables_dir)
     dated = load.lines.where((F.col("status") != R.MISSING_SOURCE_URL) & F.col("data_referencia").isNotNull())
     per_file = dated.groupBy(*R.RATE_KEYS, "landed_at", "batch_id").agg(F.bool_and(F.col("status") == R.GAP).alias("gap"))
     last = per_file.groupBy(*R.RATE_KEYS).agg(F.max(F.struct("landed_at", "batch_id", "gap")).alias("last"))
@@ -647,7 +651,7 @@ def ingest_carried_forward_feed(spark: SparkSession, tables_dir: str) -> DataFra
     forward, so consumers can tell repeated values from observed ones.
     """
     inputs = rate_inputs(spark, tables_dir)
-    load = load_rate_feed(spark, inputs, _rate_store(spark, "rates-carried"))
+    load = load_rate_feed(spark, inputs, _rate_store(spark, "rates-carried"), reports=False)
     return R.carry_forward_days(load.table, R.gap_days(load.lines, files=inputs.batches))
 
 STAMP_RATE_PROVENANCE_SQL = f"""WITH {FEED_FIELDS_SQL}

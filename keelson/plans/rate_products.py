@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from keelson.functions.regimes import PRODUCTION_REGIMES
 from keelson.operators.segments import series_changes
 from keelson.plans import rates as R
-from keelson.plans.rate_jobs import INGEST_RATE_FEED_SQL, RATE_TABLE_SQL, SERIES_GATE_SQL, RateInputs, load_rate_feed, rate_inputs, rate_store
+from keelson.plans.rate_jobs import (
+    INGEST_RATE_FEED_SQL,
+    RATE_TABLE_SQL,
+    SERIES_GATE_SQL,
+    RateInputs,
+    load_rate_feed,
+    loaded_rates,
+    rate_inputs,
+    rate_store,
+)
 from keelson.sources.tables import new_run_dir, read_input, stage
 
 
@@ -121,7 +130,7 @@ def daily_rate_moves(spark: SparkSession, tables_dir: str, year: int = 252) -> D
 
     Computed in segments, so a series of any length is shared by many tasks.
     """
-    load = load_rate_feed(spark, rate_inputs(spark, tables_dir), rate_store(spark, new_run_dir(spark, "rates")), reports=False)
+    load = loaded_rates(spark, tables_dir)
     moves = series_changes(load.table.select(*R.RATE_KEYS, "valor_cambio"), "valor_cambio", "series_code", "data_referencia", year)
     return moves.select(*R.RATE_KEYS, "valor_cambio", "change", "change_pct", F.col("yoy_change_pct").alias("year_change_pct"))
 

@@ -374,9 +374,11 @@ def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fewer than three titles, are read by their own tree alone.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^\w+://([^/?#]+)", 1)), F.lit(""))
-    pages = pages.withColumn("host", host)
+    own = pages.columns if keep is None else keep
+    pages = pages.withColumn("_host", host)
     # Written first, so Spark knows the templates' size when it plans the join.
-    templates = stage(induce_templates(pages), f"{new_run_dir(pages.sparkSession, 'templates')}/templates")
+    by_host = induce_templates(pages.select(F.col("_host").alias("host"), "html"))
+    templates = stage(by_host, f"{new_run_dir(pages.sparkSession, 'templates')}/templates").toDF("_host", "_template")
 
     def make():
         known: dict[str, dict] = {}
@@ -393,6 +395,5 @@ def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
         return read
 
-    kept = [name for name in (pages.columns if keep is None else keep) if name not in ("host", "template")]
-    joined = pages.join(templates, "host", "left")
-    return add_columns(joined, ["html", "host", "template"], make, "text string, n_chars bigint", kept)
+    joined = pages.join(templates, "_host", "left")
+    return add_columns(joined, ["html", "_host", "_template"], make, "text string, n_chars bigint", own)

@@ -54,4 +54,4 @@ def assign_shards(df: DataFrame, keys: list[str], shards: list[str], size: int =
     owners = list(enumerate(shards[k] for k in lookup_table(shards, size)))
     table = df.sparkSession.createDataFrame(owners, "slot int, shard string")
     placed = df.withColumn("slot", slot_of(df, keys, size)).drop("shard")
-    return placed.join(F.broadcast(table), "slot").select(*placed.drop("slot").columns, "slot", "shard")
+    return placed.join(F.broadcast(table), "slot").select(*[F.col(f"`{x}`") for x in placed.drop("slot").columns], "slot", "shard")

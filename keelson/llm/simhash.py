@@ -154,12 +154,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, keep:
     linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     firsts = linked.groupBy("component").agg(F.min("first").alias("of_group"))
     linked = linked.join(firsts, "component").select("fingerprint", "of_group")
-    group = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_group", "first").alias("group"))
+    group = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_group", "first").alias("_group"))
     out = rows.join(group, "fingerprint").withColumns(
         {
             "fingerprint": F.lower(F.lpad(F.hex("fingerprint"), 16, "0")),
-            "component_id": F.col("group._doc"),
-            "is_first": F.col("_row") == F.col("group._row"),
+            "component_id": F.col("_group._doc"),
+            "is_first": F.col("_row") == F.col("_group._row"),
         }
     )
-    return out.drop("_row", "_doc", "group")
+    return out.drop("_row", "_doc", "_group")

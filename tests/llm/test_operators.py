@@ -329,3 +329,19 @@ def test_phones_and_later_mentions_are_replaced(spark):
     assert own[1] == own[2] == own[3] == own[4].capitalize() == new[2][4:] != "Kovac" and own[0] != "Anna"
     assert re.fullmatch(r"Call \+\d{11}, \(\d{3}\)\d{3}-\d{4} or \d{3} \d{8}\.", new[1])
     assert not re.search("4155550199|555-0199|12345678", new[1])
+
+
+def test_columns_may_have_any_name(spark):
+    """Columns named like those that the operators use on the way, and one with a dot, come through unchanged."""
+    extra = {"group": "g", "host": "h", "template": "t", "a.b": "d"}
+    made = [(k, f"{k} some words of a text", f"<p>Page {k}</p>", "http://x.org/a", *extra.values()) for k in range(4)]
+    names = "doc_id long, text string, html string, url string, `group` string, host string, template string, `a.b` string"
+    rows = spark.createDataFrame(made, names)
+    for result in (
+        simhash.near_duplicates(rows),
+        extraction.extract_text(rows),
+        sharding.assign_shards(rows, ["doc_id"], ["s0", "s1"], 11),
+    ):
+        found = result.collect()
+        assert len(found) == 4 and all(row[name] == value for row in found for name, value in extra.items())
+    assert {row["text"] for row in extraction.extract_text(rows).collect()} == {f"Page {k}" for k in range(4)}

@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from keelson.llm.batches import add_columns, map_columns
 from keelson.sources.tables import new_run_dir, stage
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# A comment, declaration or tag. A tag that never ends matches as well, without its last group,
+# so that each part of a page is searched once. A quote counts only where a value begins.
+_TOKEN = r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)(%s)(>?)"""
+QUOTED = re.compile(_TOKEN % r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+""", re.S)
+UNQUOTED = re.compile(_TOKEN % "[^>]*+", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
@@ -54,6 +58,7 @@ CONTAINERS = frozenset("html body div section main article table tbody tr td cen
 DEPTH = 200  # elements nested deeper become siblings
 TITLES = 3  # text must stay the same on pages of so many titles to count as layout
 HOSTS = 500  # templates a task holds before it hands them on
+NODES = 500  # nodes of a stored template; those that the fewest pages have go first
 
 
 class Node:
@@ -79,20 +84,33 @@ def class_words(names: str) -> tuple[tuple[str, ...], bool]:
     return tuple(word for part in parts for word in part), listed
 
 
+def class_names(attributes: str) -> str:
+    """The values of an element's class, id and role."""
+    found = _ATTRIBUTE.findall(attributes) if attributes else ()
+    return " ".join(a or b or c for name, a, b, c in found if name.lower() in ("class", "id", "role"))
+
+
 def parse(page: str) -> tuple[Node, str]:
-    """The element tree of a page, however broken its markup, and its title."""
+    """The element tree of a page, however broken its markup, and its title.
+
+    From a tag with a quote that never closes, tags end at their first ``>``. A tag that
+    never ends takes the rest of the page.
+    """
     root = Node("html")
-    stack, title, at = [root], "", 0
+    stack, title, at, tokens = [root], "", 0, QUOTED
 
     def text(upto: int) -> None:
         if upto > at:
             stack[-1].kids.append(entities.unescape(page[at:upto]))
 
-    while token := _TOKEN.search(page, at):
+    while token := tokens.search(page, at):
+        close, tag, rest, ended = token.groups()
+        if tag and not ended and tokens is QUOTED:
+            tokens = UNQUOTED
+            continue
         text(token.start())
         at = token.end()
-        close, tag, rest = token.groups()
-        if not tag:
+        if not tag or not ended:
             continue
         tag = tag.lower()
         if close:
@@ -108,15 +126,14 @@ def parse(page: str) -> tuple[Node, str]:
                 break
             if stack[k].tag in LIMITS:
                 break
-        names = " ".join(a or b or c for a, b, c in _CLASS.findall(rest)) if rest else ""
-        node = Node(tag, names)
+        node = Node(tag, class_names(rest))
         if tag == "header" and SECTIONS.isdisjoint(x.tag for x in stack):
             node.listed = True
         if tag == "html":
             continue
         stack[-1].kids.append(node)
         if tag in RAW:
-            end = re.compile(f"</{tag}", re.I).search(page, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)
             stop = end.start() if end else len(page)
             title = title or (page[at:stop] if tag == "title" else "")
             at = stop
@@ -141,8 +158,9 @@ def contents(node: Node):
 def fold(nodes: list[Node], title: int) -> dict:
     """Alike siblings as one template node, so that lists of any length align.
 
-    ``text`` is a checksum of the nodes' own text, ``chars`` its length, ``of`` the nodes
-    and ``titles`` checksums of the titles, ``TITLES`` at most, of pages that have the node.
+    ``text`` is a checksum of the nodes' own text, ``chars`` its length, ``of`` the nodes,
+    ``pages`` the number of pages that have the node and ``titles`` checksums of their
+    titles, ``TITLES`` at most. ``rare`` is the length of the text in nodes left out of it.
     """
     inside = [kid for node in nodes for kid in contents(node)]
     own = [kid for kid in inside if isinstance(kid, str) and not kid.isspace()]
@@ -156,6 +174,8 @@ def fold(nodes: list[Node], title: int) -> dict:
         "text": zlib.crc32("\n".join(own).encode("utf-8", "replace")),
         "chars": sum(map(len, own)),
         "titles": [title],
+        "pages": 1,
+        "rare": 0,
         "kids": [fold(kids, title) for kids in alike.values()],
         "of": nodes,
     }
@@ -165,7 +185,8 @@ def matching(a: dict, b: dict) -> tuple[int, list[tuple[dict, dict]]]:
     """Simple tree matching: size and pairs of the largest alignment of two trees, in order."""
     if a["label"] != b["label"] or a["listed"] != b["listed"]:
         return 0, []
-    rows, columns = a["kids"], b["kids"]
+    shared = {kid["label"] for kid in a["kids"]} & {kid["label"] for kid in b["kids"]}
+    rows, columns = ([kid for kid in x["kids"] if kid["label"] in shared] for x in (a, b))
     best = [[(0, [])] * (len(columns) + 1) for _ in range(len(rows) + 1)]
     for i, one in enumerate(rows):
         for j, two in enumerate(columns):
@@ -183,7 +204,8 @@ def merge(template: dict, tree: dict) -> dict:
     def add(into: dict, node: dict) -> None:
         if into["text"] != node["text"]:
             into["text"] = None
-        into["chars"] += node["chars"]
+        for total in ("chars", "pages", "rare"):
+            into[total] += node[total]
         into["titles"] = sorted({*into["titles"], *node["titles"]})[:TITLES]
         place = 0
         for kid in node["kids"]:
@@ -205,6 +227,24 @@ def nodes_of(tree: dict):
         yield from nodes_of(kid)
 
 
+def without_rare(template: dict, limit: int = NODES) -> dict:
+    """A template of more than ``limit`` nodes cut to the ``NODES`` that most pages have.
+
+    Names generated anew for each page would otherwise add nodes with every page. What is
+    left out counts as article text.
+    """
+    levels = [template]
+    for node in levels:  # grows: parents come before their kids, and no fewer pages have them
+        levels.extend(node["kids"])
+    if len(levels) > limit:
+        kept = {id(node) for node in sorted(levels, key=lambda node: -node["pages"])[:NODES]}
+        for node in levels:
+            if id(node) in kept:
+                node["rare"] += sum(slots(kid) for kid in node["kids"] if id(kid) not in kept)
+                node["kids"] = [kid for kid in node["kids"] if id(kid) in kept]
+    return template
+
+
 def page_tree(page: str) -> dict:
     root, title = parse(page)
     return fold([root], zlib.crc32(title.encode("utf-8", "replace")))
@@ -222,7 +262,7 @@ def plain(node: dict) -> dict:
 
 def slots(node: dict) -> int:
     """The length of the text in a node that isn't layout."""
-    return (0 if constant(node) else node["chars"]) + sum(map(slots, node["kids"]))
+    return (0 if constant(node) else node["chars"]) + node["rare"] + sum(map(slots, node["kids"]))
 
 
 def drop_listed(tree: dict) -> dict:
@@ -278,15 +318,23 @@ def densest_part(tree: dict) -> dict:
         node = first
 
 
-def page_text(page: str | None, template: dict | None) -> str:
-    """The blocks of a page's article, one on a line."""
+def main_part(template: dict) -> dict:
+    """The template's node that holds the articles."""
+
+    def copied(node: dict) -> dict:
+        return node | {"kids": [copied(kid) for kid in node["kids"]], "of": node}
+
+    return densest_part(drop_listed(copied(template)))["of"]
+
+
+def page_text(page: str | None, template: dict | None, main: dict | None) -> str:
+    """The blocks of a page's article, one on a line; ``main`` is the template's main part."""
     if not page:
         return ""
     tree = page_tree(page)
     layout, part = set(), None
     if template is not None and len(template["titles"]) >= TITLES:
         pairs = matching(template, tree)[1]
-        main = densest_part(drop_listed(template))
         part = next((own for known, own in pairs if known is main), None)
         for known, own in pairs:
             own["text"], own["titles"] = known["text"], known["titles"]
@@ -338,11 +386,11 @@ def induce_templates(pages: DataFrame) -> DataFrame:
             for hosts, contents in batches:
                 for host, content in zip(hosts, contents):
                     tree = read(content)
-                    known[host] = merge(known[host], tree) if host in known else tree
+                    known[host] = without_rare(merge(known[host], tree), 2 * NODES) if host in known else tree
                     if len(known) > HOSTS:
-                        yield [list(known), [json.dumps(x) for x in known.values()]]
+                        yield [list(known), [json.dumps(without_rare(x)) for x in known.values()]]
                         known = {}
-            yield [list(known), [json.dumps(x) for x in known.values()]]
+            yield [list(known), [json.dumps(without_rare(x)) for x in known.values()]]
 
         return run
 
@@ -355,13 +403,13 @@ def induce_templates(pages: DataFrame) -> DataFrame:
         for hosts, templates in batches:
             for own, text in zip(hosts, templates):
                 if own == host:
-                    template = merge(template, json.loads(text))
+                    template = without_rare(merge(template, json.loads(text)), 2 * NODES)
                 else:
                     if host is not None:
-                        yield [[host], [json.dumps(template)]]
+                        yield [[host], [json.dumps(without_rare(template))]]
                     host, template = own, json.loads(text)
         if host is not None:
-            yield [[host], [json.dumps(template)]]
+            yield [[host], [json.dumps(without_rare(template))]]
 
     return map_columns(together, by_host, schema)
 
@@ -389,8 +437,8 @@ def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
                 if template is not None and host not in known:
                     if len(known) > HOSTS:
                         known.clear()
-                    known[host] = json.loads(template)
-                texts.append(page_text(content, known.get(host)))
+                    known[host] = (layout := json.loads(template)), main_part(layout)
+                texts.append(page_text(content, *known.get(host, (None, None))))
             return [texts, [len(text) for text in texts]]
 
         return read

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -221,6 +223,33 @@ def test_short_articles_come_without_site_header(spark):
     assert extracted(spark, [page, plain, teaser]) == ["Head\nText", "Head\nText", "Head\nA text that is long enough"]
 
 
+def test_broken_tags_cost_no_text_and_no_time(spark):
+    # Pages made up for the test.
+    pages = [
+        "<p data-x=don't>First text. He can't go.</p><p>Second</p>",
+        '<p title="x>Two',
+        """<p title="a > b" class='x'>Three</p><p data-class="menu">Four</p><!--> five <!-- a > b --><br/>six""",
+        "Seven<p>" + "<a " * 350_000,
+        "Eight" + """<a b="><i" c='>""" * 60_000,
+    ]
+    begun = time.monotonic()
+    for page in pages[3:]:
+        extraction.parse(page)
+    assert time.monotonic() - begun < 5
+    found = extracted(spark, pages)
+    assert found[:4] == ["First text. He can't go.\nSecond", "Two", "Three\nFour\nfive six", "Seven"] and found[4].startswith("Eight")
+
+
+def test_generated_class_names_keep_templates_small(spark):
+    # Pages made up for the test: a class of its own on every page, and a layout that all share.
+    name = lambda k: "".join(chr(97 + int(digit)) for digit in str(k))
+    pages = [f"<title>T{k}</title><div><p>Our Site</p></div><div class='x{name(k)}'><p>Text {k}</p></div>" for k in range(3000)]
+    rows = spark.createDataFrame([("h", page) for page in pages], "host string, html string")
+    (row,) = extraction.induce_templates(rows).collect()
+    assert len(list(extraction.nodes_of(json.loads(row["template"])))) <= extraction.NODES
+    assert extracted(spark, pages) == [f"Text {k}" for k in range(3000)]
+
+
 def test_backoff_probabilities_add_up_and_beat_single_words(spark):
     pick = random.Random(9)
     follow = {k: pick.sample(range(40), 3) for k in range(40)}  # made-up grammar: three words may follow each

@@ -69,14 +69,19 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "good_probability")
 
 
-# The key of the registered runs; a production run passes a secret of its own.
+# The key of trial runs; in production, spark.keelson.surrogateKey holds a secret of your own.
 SURROGATE_KEY = "keelson"
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that decides which surrogates personal data gets."""
+    return spark.conf.get("spark.keelson.surrogateKey", SURROGATE_KEY)
+
+
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
     docs = read_input(spark, tables_dir, "documents").select("doc_id", "text")
-    return pii.replace_personal_data(docs, SURROGATE_KEY)
+    return pii.replace_personal_data(docs, surrogate_key(spark))
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Personal data: replace detected entities by surrogates of the same kind.
 
-Every entity (an e-mail address, phone, card, network address, secret or a name after a
-form of address) gets a surrogate drawn character by character from a keyed hash. Digits
+Every entity (an e-mail address, phone, card, network address, secret, or a name after a
+form of address or with a common given name) gets a surrogate drawn character by character from a keyed hash. Digits
 stay digits and vowels stay vowels of the same script and case, so a surrogate has its
 entity's format; a form of address and a name's last letter stay, so it keeps the gender.
 Each word of a name is an entity of its own, so that a person's surname has one surrogate
@@ -19,6 +19,43 @@ from keelson.sources.tables import new_run_dir, stage
 
 ADDRESS = r"(?:Mrs?|Ms|Miss|Dr|Herrn?|Frau|Monsieur|Madame|Señora?|Sra?)\.? "
 
+# Common given names; with another name behind it, one needs no form of address.
+GIVEN_NAMES = (
+    "Alejandro Alexander Alice Amanda Andreas Andrew Anna Anne Anthony Antonio Barbara Benjamin Bernd Brian Camille "
+    "Carlos Carmen Catherine Christian Christine Claudia Daniel David Deborah Diego Elena Elizabeth Emily Emma Eric "
+    "Fernando Francisco François Friedrich Fritz Gabriele Hannah Hans Heinrich Helen Isabel Jacques James Jane Javier "
+    "Jean Jennifer Jessica Johannes John Jonathan José Joseph Juan Julia Jürgen Karen Karl Katharina Kevin Klaus Laura "
+    "Linda Lisa Lucía Luis Manuel Margaret María Maria Marie Martin Mary Matthew Michael Michel Miguel Monika Nancy "
+    "Nicolas Olivier Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Rachel Rebecca Richard Robert Sabine Sandra "
+    "Sarah Sophie Stefan Stephen Steven Susan Susanne Thomas Timothy Ursula William Wolfgang"
+).split()
+
+# Names of months that are surnames or given names too: without a form of address, the month is meant.
+MONTHS = "January March April May June July August März Mai Juni Juli Avril Juin Abril Mayo Junio Julio Agosto".split()
+
+# McDonald, O'Brien and Smith-Jones are one word each.
+NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{Lu}\p{L}))++"
+
+# A phone number needs a sign of one: a country code, an area code in brackets or with a zero, a
+# word such as "Tel." before it, or groups as numbers in thousands don't have them.
+PHONES = [
+    r"\+[0-9](?:[ .()/-]{0,2}[0-9]){7,14}",
+    r"\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{2,5}",
+    r"0[0-9]{1,4}[ /-][0-9]{5,8}",
+    r"0[0-9]{1,3}[ .-][0-9]{3,4}[ .-][0-9]{3,4}",
+    r"[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"[0-9]{2,4}-[0-9]{3,4}-[0-9]{3,4}",
+    r"(?<=(?i:tel|phone|telefon|mobile|fax|call)[.:]{0,2} ?)[0-9]{2,5}(?:[ .-]?[0-9]{2,4}){2,4}",
+]
+
+# Sixteen digits are a card's whatever they begin with; other lengths need an issuer's first digits.
+CARDS = [
+    r"[0-9]{4}(?:[ -]?[0-9]{4}){3}",
+    r"3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",
+    r"3(?:0[0-5]|[68][0-9])[0-9][ -]?[0-9]{6}[ -]?[0-9]{4}",
+    r"62[0-9]{2}(?:[ -]?[0-9]{4}){3}[ -]?[0-9]{1,3}",
+]
+
 # What counts as personal data, by kind; the first kind that matches at a place wins.
 # An address is tried once for each run of its characters (from the run's start or the
 # entity before), and a domain has at most 127 labels, so texts of any shape take linear time.
@@ -27,11 +64,10 @@ PATTERNS = {
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}|(?:sk|pk|ghp|gho|xox[abp]|AKIA|AIza)[-_]?[A-Za-z0-9_-]{16,})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\p{L}\p{N}]|\.[0-9])",
-    "card": r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}"
-    r"|\+[0-9](?:[ .()/-]{0,2}[0-9]){7,14}|\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{2,5}|0[0-9]{1,4}[ /-][0-9]{5,8})(?![\p{L}\p{N}])",
+    "card": rf"(?<![\p{{L}}\p{{N}}]|[0-9][.-])(?:{'|'.join(CARDS)})(?![\p{{L}}\p{{N}}]|[.-][0-9])",
+    "phone": rf"(?<![\p{{L}}\p{{N}}]|[0-9][.-])(?:{'|'.join(PHONES)})(?![\p{{L}}\p{{N}}]|[.-][0-9])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "name": rf"(?<!\p{{L}}){ADDRESS}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{ADDRESS}{NAME}(?: {NAME})?|(?:{'|'.join(GIVEN_NAMES)}) {NAME})",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -78,7 +114,7 @@ def surrogate(own: Column, key: str, draw: Column) -> Column:
     # top domain of an e-mail address.
     kept = F.length(F.regexp_extract(own, r"^(?:\+[0-9]{1,3}(?=[ .(-])|[a-z]{2}(?=[0-9]{2}(?: ?[a-z0-9]{4}){3,7}(?: ?[a-z0-9]{1,3})?$))", 0))
     hexadecimal = own.rlike("^[0-9a-f]{32,}$")
-    name, mail = own.rlike(r"^\p{L}+$") & ~hexadecimal, F.contains(own, F.lit("@"))
+    name, mail = own.rlike(r"^\p{L}[\p{L}'’-]*$") & ~hexadecimal, F.contains(own, F.lit("@"))
     tail = F.when(mail, F.length(F.substring_index(own, ".", -1))).when(name, 1).otherwise(0)
     network = own.rlike(f"^(?:{PATTERNS['ip']})$")
 
@@ -137,8 +173,8 @@ def address_of(found: Column) -> Column:
 
 def entities_of(found: Column) -> Column:
     """The words of a name without its form of address; other entities as they are."""
-    words = F.split(F.regexp_replace(found, f"^{ADDRESS}", ""), " ")
-    return F.when(address_of(found) != "", words).otherwise(F.array(found))
+    words = F.split(F.regexp_replace(found, rf"^{ADDRESS}(?=\p{{Lu}})", ""), " ")
+    return F.when(found.rlike(f"^(?:{ADDRESS})?{NAME}(?: {NAME})?$"), words).otherwise(F.array(found))
 
 
 def _distinct_draws(entities: DataFrame, key: str, run: str) -> DataFrame:
@@ -166,14 +202,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` decides the surrogates: keep it secret, and use it again to get the same ones
     for the same corpus. All other text stays as it is. A null text stays null, with none.
+    Repeated rows stay and get the same surrogates; an empty table gives an empty one.
     """
     run = new_run_dir(docs.sparkSession, "surrogates")
     text = F.col("text").cast("string")
-    # A name that follows a form of address once is replaced wherever its document has it.
+    # A name found once is replaced wherever its document has it, but not as a month or before a number.
     names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), entities_of))
-    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text")).withColumn("_names", F.array_distinct(names))
+    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text")).withColumn("_names", F.array_except(names, F.array(*map(F.lit, MONTHS))))
     mentions = F.array_join(F.concat("_names", F.transform("_names", F.upper)), "|")
-    mentioned = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), mentions, F.lit(r")(?!\p{L})"))
+    mentioned = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?:"), mentions, F.lit(r")(?!\p{L}| [0-9])"))
     docs = docs.withColumn("_pattern", F.when(F.size("_names") > 0, mentioned).otherwise(F.lit(ENTITY))).drop("_names")
     found = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
     own = docs.select("_key", F.array_distinct(F.transform(F.flatten(F.transform(found, entities_of)), F.lower)).alias("_entities"))

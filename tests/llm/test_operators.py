@@ -374,3 +374,27 @@ def test_columns_may_have_any_name(spark):
         found = result.collect()
         assert len(found) == 4 and all(row[name] == value for row in found for name, value in extra.items())
     assert {row["text"] for row in extraction.extract_text(rows).collect()} == {f"Page {k}" for k in range(4)}
+
+
+def test_ordinary_numbers_and_words_stay(spark):
+    # Made-up sentences.
+    plain = [
+        "12.500.000 people and 10 000 000 cars, 1.234.567.890 in all",
+        "ISBN 978-3-16-148410-0, 9783161484100 and 978-0306-40615-7",
+        "At 1700000000123 or 1700000000, on 2024-05-17, version 10.12.1334",
+        "The Apache License, Version 2.0, January 2004",
+    ]
+    assert replaced(spark, plain) == plain
+    may = replaced(spark, ["Dr May came in. In May 2024 it rained, and in May it snowed."])[0]
+    assert may.endswith(" came in. In May 2024 it rained, and in May it snowed.") and not may.startswith("Dr May ")
+
+
+def test_names_of_every_form_are_replaced_whole(spark):
+    # Made-up people and numbers.
+    new = replaced(spark, ["John Smith wrote; Smith left.", "Mrs McDonald's", "Mr O'Brien", "Tel. 12 345 678", "212 555 0199", "3782 822463 10005"])
+    first = re.fullmatch(r"([A-Z][a-z]+) ([A-Z][a-z]+) wrote; (\w+) left.", new[0]).groups()
+    assert first[0] != "John" and first[1] == first[2] != "Smith"
+    assert re.fullmatch(r"Mrs [A-Z][a-z][A-Z][a-z]{5}'s", new[1]) and "onald" not in new[1]
+    assert re.fullmatch(r"Mr [A-Z]'[A-Z][a-z]{4}", new[2]) and "rien" not in new[2]
+    assert all(re.sub("[0-9]", "9", a) == b for a, b in zip(new[3:], ["Tel. 99 999 999", "999 999 9999", "9999 999999 99999"]))
+    assert not {"Tel. 12 345 678", "212 555 0199", "3782 822463 10005"} & set(new)

@@ -2,7 +2,8 @@
 
 Each stage takes the documents its predecessor kept. ``run`` writes every stage's result
 to the shared folder before the next one reads it, so a stopped or lost task never
-repeats earlier stages.
+repeats earlier stages. Set ``spark.keelson.surrogateKey`` to a secret before a run whose texts
+leave the house: it decides how personal data is replaced.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.decontamination import find_test_items
-from keelson.llm.jobs import SURROGATE_KEY, tokenizer_file
+from keelson.llm.jobs import surrogate_key, tokenizer_file
 from keelson.llm.packing import pack_documents
 from keelson.llm.pii import replace_personal_data
 from keelson.llm.quality import judge_quality
@@ -37,7 +38,7 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts, and count their characters anew."""
-    replaced = replace_personal_data(docs, SURROGATE_KEY)
+    replaced = replace_personal_data(docs, surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

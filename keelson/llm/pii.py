@@ -69,7 +69,10 @@ PATTERNS = {
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
     "name": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{ADDRESS}{NAME}(?: {NAME})?|(?:{'|'.join(GIVEN_NAMES)}) {NAME})",
 }
-ENTITY = "|".join(PATTERNS.values())
+# Most places begin no number, so its kinds are tried only where one may begin.
+NUMBERS = ("ip", "card", "phone", "ssn")
+_numbers = "|".join(PATTERNS[kind] for kind in NUMBERS)
+ENTITY = "|".join([*(PATTERNS[x] for x in ("email", "secret", "iban")), rf"(?=[0-9+(])(?:{_numbers})", PATTERNS["name"]])
 
 # Characters that may stand for one another.
 LETTERS = [

@@ -1,15 +1,16 @@
-"""A bigram language model with Katz backoff, trained on the corpus it scores.
+"""An n-gram language model with Katz backoff, trained on the corpus it scores.
 
 Counts are discounted by Good-Turing estimates. What the discounts free goes to the words
-that never followed a context, in proportion to their own probabilities; each context's
-backoff weight is computed from all words that did follow it, so its probabilities add up
-to one.
-
-Counts live in tables partitioned over the cluster. Documents travel in chunks, as numbers:
-a chunk asks the table of words for the counts of its distinct words, then the table of
-pairs for those of its distinct pairs, and scores its documents from the answers. A table
-answers from all chunks together. Questions and answers are packed arrays, so a pair that
-is frequent in a chunk costs as much as one that is not.
+that never followed a context, in proportion to their probabilities after the context
+without its first word; each context's backoff weight is computed from all words that did
+follow it, so its probabilities add up to one.
+
+Counts live in tables partitioned over the cluster, one for each length. Documents travel
+in chunks, as numbers: a chunk asks the table of words for the counts of its distinct words,
+then the table of pairs for those of its distinct pairs, and so on up to the longest
+n-grams, and scores its documents from the answers. A table answers from all chunks
+together. Questions and answers are packed arrays, so an n-gram that is frequent in a chunk
+costs as much as one that is not.
 """
 
 from __future__ import annotations
@@ -192,67 +193,133 @@ def answer_words(buckets: int):
     return answer
 
 
-class Chunk:
-    """A chunk's documents, the answers for its words, and its distinct pairs of neighbours.
-
-    The table of pairs is dealt out by the first word, its context. A context with more
-    than an average bucket's tokens is split over several buckets by the second word, and
-    the chunk asks all of them, as each knows only its part of the context's totals.
-    """
+class Vocabulary:
+    """A chunk's distinct words, with their numbers and counts from the table of words."""
 
-    def __init__(self, packed: bytes, answers: list[tuple[int, bytes]], total: int, buckets: int):
-        self.doc_ids, self.flags, self.tokens = unpack(packed)
+    def __init__(self, tokens: np.ndarray, answers: list[tuple[int, bytes]], buckets: int, model: Words):
         ranks, counts = zip(*[unpack(answer) for _, answer in answers])
+        self.of = tokens
         self.numbers = np.concatenate([np.cumsum(own) * buckets + of for own, (of, _) in zip(ranks, answers)])
         self.counts = np.concatenate(counts)
+        self.chance = model.alone(self.counts)
+        self.model = model
+
+    def divisors(self, grams: np.ndarray) -> np.ndarray:
+        return np.full(len(grams), self.model.divisor)
+
+    def unseen(self, grams: np.ndarray) -> np.ndarray:
+        return np.full(len(grams), self.model.unknown)
+
+
+class Grams:
+    """A chunk's distinct n-grams of one length: a context, one word shorter, and a word.
+
+    ``of`` is the n-gram that ends at each token, -1 where too few of its text come before;
+    a text's first word follows the end of another. ``suffix`` is the n-gram without its
+    first word.
+
+    The table of n-grams is dealt out by the context. A context with more than an average
+    bucket's tokens is split over several buckets by the word, and the chunk asks all of
+    them, as each knows only its part of the context's totals.
+    """
+
+    def __init__(self, below: Vocabulary | Grams, words: Vocabulary, buckets: int):
+        self.below, self.words = below, words
+        before = np.concatenate([[0], below.of[:-1]])
+        if below is words:
+            at = np.arange(len(before))
+        else:
+            at = np.flatnonzero((np.concatenate([[0], words.of[:-1]]) != 0) & (before >= 0))
+        grams, own = np.unique(before[at] * len(words.counts) + words.of[at], return_inverse=True)
+        self.context, self.word = np.divmod(grams, len(words.counts))
+        self.of = np.full(len(before), -1)
+        self.of[at] = own
+        self.suffix = np.empty_like(grams)
+        self.suffix[own] = below.of[at]
 
-        before = np.concatenate([[0], self.tokens[:-1]])
-        pairs, self.pair_of = np.unique(before * len(self.counts) + self.tokens, return_inverse=True)
-        self.context, self.word = np.divmod(pairs, len(self.counts))
         contexts, at = np.unique(self.context, return_inverse=True)
-        parts = np.minimum(1 + self.counts[contexts] * buckets // max(total, 1), buckets)
+        parts = np.minimum(1 + below.counts[contexts] * buckets // max(words.model.total, 1), buckets)
         start = np.cumsum(parts) - parts
         part = np.arange(parts.sum()) - np.repeat(start, parts)
         asked = np.repeat(contexts, parts)
-        to = (self.numbers[asked] + part) % buckets
+        to = (below.numbers[asked] + part) % buckets
         order = np.argsort(to, kind="stable")
         self.asked, self.to = asked[order], to[order]
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        of = place[start[at] + self.numbers[self.word] % parts[at]]
-        self.order = np.argsort(of, kind="stable")  # of the pairs, as they are asked for
-        self.n_pairs = np.bincount(of, minlength=len(asked))
-
-    def questions(self) -> Iterator[tuple[int, bytes]]:
-        """For each bucket: contexts and how many pairs of each follow, then the pairs."""
-        lengths = np.diff(np.flatnonzero(self.tokens == 0), prepend=-1)
-        training = np.repeat(self.flags % 2 == 0, lengths)
-        counts = np.bincount(self.pair_of[training], minlength=len(self.word))[self.order]
-        words = self.word[self.order]
+        of = place[start[at] + words.numbers[self.word] % parts[at]]
+        self.order = np.argsort(of, kind="stable")  # of the n-grams, as they are asked for
+        self.n_grams = np.bincount(of, minlength=len(asked))
+
+    def questions(self, training: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """For each bucket: contexts, how many n-grams of each follow and what divides the counts of
+        their suffixes (twice, a whole number), then the n-grams. ``training`` marks tokens to learn from."""
+        counts = np.bincount(self.of[training & (self.of >= 0)], minlength=len(self.word))[self.order]
+        numbers, of_suffix = self.words.numbers[self.word[self.order]], self.below.counts[self.suffix[self.order]]
+        contexts = self.below.numbers[self.asked], self.n_grams, np.rint(2 * self.below.divisors(self.asked)).astype("<i8")
         buckets, first = np.unique(self.to, return_index=True)
         cuts = [*first.tolist(), len(self.to)]
-        pair_cuts = np.concatenate([[0], np.cumsum(self.n_pairs)])[cuts].tolist()
+        gram_cuts = np.concatenate([[0], np.cumsum(self.n_grams)])[cuts].tolist()
         for k, bucket in enumerate(buckets.tolist()):
-            own, of = slice(cuts[k], cuts[k + 1]), slice(pair_cuts[k], pair_cuts[k + 1])
-            asked = self.numbers[self.asked[own]], self.n_pairs[own]
-            yield bucket, pack(*asked, self.numbers[words[of]], self.counts[words[of]], counts[of])
-
-    def score(self, answers: list[bytes], words: Words, discounts: Discounts) -> list:
-        """Columns of the result, from the answers in the order of their buckets."""
-        opened = [unpack(answer) for answer in answers]
-        counts = np.empty(len(self.word), dtype=np.int64)
-        counts[self.order] = np.concatenate([answer[0] for answer in opened])
-        followed, seen = np.zeros(len(self.counts)), np.zeros((len(self.counts), LARGE))
-        np.add.at(followed, self.asked, np.concatenate([answer[1] for answer in opened]).view("<f8"))
-        for r in range(LARGE):
-            np.add.at(seen[:, r], self.asked, np.concatenate([answer[2 + r] for answer in opened]))
-
-        divisor, left = discounts.shares(seen, self.counts)
-        backoff = left / np.maximum(1 - followed, words.unknown)
-        alone = words.alone(self.counts)
-        chance = np.where(
-            counts > 0, discounts(counts) / divisor[self.context], backoff[self.context] * alone[self.word]
+            own, of = slice(cuts[k], cuts[k + 1]), slice(gram_cuts[k], gram_cuts[k + 1])
+            yield bucket, pack(*[column[own] for column in contexts], numbers[of], of_suffix[of], counts[of])
+
+    def learn(self, answers: list[tuple[int, bytes]], discounts: Discounts, buckets: int) -> None:
+        """Take numbers, counts and probabilities from the answers, in the order of their buckets."""
+        opened = [unpack(answer) for _, answer in answers]
+        self.counts, self.numbers = np.empty_like(self.word), np.empty_like(self.word)
+        if opened:
+            self.counts[self.order] = np.concatenate([answer[0] for answer in opened])
+            self.numbers[self.order] = np.concatenate([answer[1] * buckets + of for answer, (of, _) in zip(opened, answers)])
+        size = len(self.below.counts)
+        followed, seen = np.zeros(size), np.zeros((size, LARGE))
+        for answer, own in zip(opened, np.split(self.asked, np.flatnonzero(np.diff(self.to)) + 1)):
+            np.add.at(followed, own, answer[2].view("<f8"))
+            for r in range(LARGE):
+                np.add.at(seen[:, r], own, answer[3 + r])
+        self.divisor, left = discounts.shares(seen, self.below.counts)
+        rest = self.below.unseen(np.arange(size))
+        backoff = left / np.maximum(1 - followed, rest)
+        self.unknown = backoff * rest  # the chance of a word that training lacks, after each context
+        self.chance = np.where(
+            self.counts > 0,
+            discounts(self.counts) / self.divisor[self.context],
+            backoff[self.context] * self.below.chance[self.suffix],
         )
+
+    def divisors(self, grams: np.ndarray) -> np.ndarray:
+        """What divides the counts of words that follow ``grams`` without their first word."""
+        return self.divisor[self.suffix[grams]]
+
+    def unseen(self, grams: np.ndarray) -> np.ndarray:
+        """The chance of a word that training lacks after ``grams`` without their first word."""
+        return self.unknown[self.suffix[grams]]
+
+
+class Chunk:
+    """A chunk's documents and what the tables have answered so far, by length of n-gram."""
+
+    def __init__(self, packed: bytes, answers: list[list[tuple[int, bytes]]], words: Words, discounts: list[Discounts], buckets: int):
+        self.doc_ids, self.flags, self.tokens = unpack(packed)
+        self.words = Vocabulary(self.tokens, answers[0], buckets, words)
+        self.levels, self.buckets = [self.words], buckets
+        for k, known in enumerate(discounts):
+            grams = Grams(self.levels[-1], self.words, buckets)
+            grams.learn(answers[k + 1] if k + 1 < len(answers) else [], known, buckets)
+            self.levels.append(grams)
+
+    def questions(self) -> Iterator[tuple[int, bytes]]:
+        """What to ask the table of n-grams one word longer than those known."""
+        lengths = np.diff(np.flatnonzero(self.tokens == 0), prepend=-1)
+        training = np.repeat(self.flags % 2 == 0, lengths)
+        return Grams(self.levels[-1], self.words, self.buckets).questions(training)
+
+    def score(self) -> list:
+        """Columns of the result; every token is scored by the longest n-gram that ends there."""
+        model, counts = self.words.model, self.words.counts
+        chance = self.words.chance[self.tokens]
+        for grams in self.levels[1:]:
+            chance = np.where(grams.of >= 0, np.append(grams.chance, 0)[grams.of], chance)
         ends = np.flatnonzero(self.tokens == 0)
         starts = np.concatenate([[0], ends[:-1] + 1])
         add = lambda values: np.add.reduceat(values, starts)
@@ -261,43 +328,47 @@ class Chunk:
             doc_ids,
             self.flags % 2 == 1,
             ends + 1 - starts,
-            add((self.counts > 0).astype(np.int64)[self.tokens]),
-            np.full(len(ends), words.total),
-            add(np.log10(words.smoothed(self.counts))[self.tokens]),
-            add(np.log10(chance)[self.pair_of]),
+            add((counts > 0).astype(np.int64)[self.tokens]),
+            np.full(len(ends), model.total),
+            add(np.log10(model.smoothed(counts))[self.tokens]),
+            add(np.log10(chance)),
         ]
 
 
-def answer_pairs(words: Words):
-    """Add up the counts of every pair, and for each context what followed it.
+def answer_grams(kind: int, below: Discounts):
+    """Number every n-gram, add up its counts, and for each context what followed it.
 
-    An answer holds the pairs' counts, then for each context asked for the probability of
-    all single words that followed it, and how many did so once, twice, up to LARGE times.
+    An answer holds the n-grams' counts and numbers, then for each context asked for the
+    probability that all words that followed it have after the shorter context, and how many
+    did so once, twice, up to LARGE times. ``below`` discounts the n-grams one word shorter.
     """
 
     def answer(batches):
         for bucket, rows in groups(batches):
             asked = [unpack(packed) for _, packed in rows]
-            contexts, n_pairs, word, of_word, counts = map(np.concatenate, zip(*asked))
+            contexts, n_grams, divisors, word, of_suffix, counts = map(np.concatenate, zip(*asked))
             distinct, context_of = np.unique(contexts, return_inverse=True)
-            context = np.repeat(context_of, n_pairs)
+            context = np.repeat(context_of, n_grams)
+            chance = below(of_suffix) / (np.repeat(divisors, n_grams) / 2)
             order = np.lexsort((word, context))
             new = np.ones(len(order), dtype=bool)
             new[1:] = (np.diff(context[order]) != 0) | (np.diff(word[order]) != 0)
             first = np.flatnonzero(new)
             sums = np.add.reduceat(counts[order], first) if len(first) else counts
-            counts[order] = np.repeat(sums, np.diff(np.append(first, len(order))))
+            numbers = np.empty_like(order)
+            numbers[order] = np.cumsum(new) - 1
+            counts = sums[numbers]
 
             known = sums > 0
-            context, alone = context[order][first][known], words.alone(of_word[order][first][known])
-            followed = np.bincount(context, weights=alone, minlength=len(distinct))
+            context, chance = context[order][first][known], chance[order][first][known]
+            followed = np.bincount(context, weights=chance, minlength=len(distinct))
             seen = [np.bincount(context[sums[known] == r], minlength=len(distinct)) for r in range(1, LARGE + 1)]
-            totals, pair, at = having(sums), 0, 0
-            for (chunk, _), (own, own_pairs, *_) in zip(rows, asked):
-                of, n = context_of[at : at + len(own)], int(own_pairs.sum())
-                packed = pack(counts[pair : pair + n], followed[of], *[column[of] for column in seen])
-                yield [[chunk], [2], [bucket], [packed], [totals]]
-                totals, pair, at = None, pair + n, at + len(own)
+            totals, gram, at = having(sums), 0, 0
+            for (chunk, _), (own, own_grams, *_) in zip(rows, asked):
+                of, n = context_of[at : at + len(own)], int(own_grams.sum())
+                packed = pack(counts[gram : gram + n], numbers[gram : gram + n], followed[of], *[column[of] for column in seen])
+                yield [[chunk], [kind], [bucket], [packed], [totals]]
+                totals, gram, at = None, gram + n, at + len(own)
 
     return answer
 
@@ -307,9 +378,11 @@ def totals(answers: DataFrame, size: int) -> list[int]:
     return [n or 0 for n in answers.agg(*[F.sum(F.col("totals")[k]) for k in range(size)]).first()]
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, longest: int = 3) -> DataFrame:
     """Score every text of docs (doc_id, text), learning from nine tenths of them.
 
+    A word's probability depends on up to ``longest`` - 1 words before it, at least one.
+
     Held out are documents whose crc32 of the doc_id as text is a multiple of ten. Tokens
     are runs of non-white-space in ASCII lower case and one end token; words are told apart
     by 64-bit hashes. Returns doc_id, held_out, n_tokens, n_known (tokens that occur in
@@ -341,20 +414,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     distinct, total, *counted = totals(of_words, LARGE + 3)
     words = Words(distinct, total, counted)
 
-    def opened(batches):
-        for chunk, parts in groups(batches):
-            by_kind = {kind: [part[1:] for part in own] for kind, own in groupby(parts, key=lambda part: part[0])}
-            yield chunk, Chunk(by_kind[0][0][1], by_kind[1], total, buckets), [packed for _, packed in by_kind.get(2, [])]
+    def opened(batches, discounts):
+        for number, parts in groups(batches):
+            kinds = [[part[1:] for part in own] for _, own in groupby(parts, key=lambda part: part[0])]
+            yield number, Chunk(kinds[0][0][1], kinds[1:], words, discounts, buckets)
+
+    def ask_grams(discounts: list[Discounts]):
+        def ask(batches):
+            for number, chunk in opened(batches, discounts):
+                yield from ([[bucket], [number], [packed]] for bucket, packed in chunk.questions())
 
-    def ask_pairs(batches):
-        for number, chunk, _ in opened(batches):
-            yield from ([[bucket], [number], [packed]] for bucket, packed in chunk.questions())
+        return ask
 
-    of_pairs = table(map_columns(gathered(of_words), ask_pairs, question, rows=1), answer_pairs(words), f"{run}/pairs")
-    discounts = Discounts(totals(of_pairs, LARGE + 1))
+    answers, discounts = [of_words], []
+    for length in range(2, longest + 1):
+        asked = map_columns(gathered(*answers), ask_grams([*discounts]), question, rows=1)
+        below = discounts[-1] if discounts else words.discounts
+        answers.append(table(asked, answer_grams(length, below), f"{run}/grams-{length}"))
+        discounts.append(Discounts(totals(answers[-1], LARGE + 1)))
 
     def score(batches):
-        yield from (chunk.score(answers, words, discounts) for _, chunk, answers in opened(batches))
+        yield from (chunk.score() for _, chunk in opened(batches, discounts))
 
     result = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return map_columns(gathered(of_words, of_pairs), score, result, rows=1)
+    return map_columns(gathered(*answers), score, result, rows=1)

@@ -265,47 +265,60 @@ def test_backoff_probabilities_add_up_and_beat_single_words(spark):
     assert len(scored) == 601 and held["score"].sum() > 0.6 * held["base_score"].sum() and (scored["score"] < 0).all()
 
 
-@pytest.mark.parametrize("chunk_tokens", [1 << 20, 500])
-def test_scores_equal_plain_katz_backoff(spark, docs, texts, monkeypatch, chunk_tokens):
+@pytest.mark.parametrize("chunk_tokens,longest", [(1 << 20, 2), (500, 2), (1 << 20, 3), (500, 3), (500, 4)])
+def test_scores_equal_plain_katz_backoff(spark, docs, texts, monkeypatch, chunk_tokens, longest):
     monkeypatch.setattr(language_model, "CHUNK_TOKENS", chunk_tokens)
     tokens = {k: [*(v or "").encode().lower().split(), b""] for k, v in texts.items()}
     training = [v for k, v in tokens.items() if zlib.crc32(str(k).encode()) % 10]
     single = Counter(w for v in training for w in v)
-    pairs = Counter(pair for v in training for pair in zip([b"", *v], v))
     total = sum(single.values())
 
     def factors(counts):
-        n = Counter(counts.values())
+        n = Counter(counts)
         common = 6 * n[6] / n[1] if n[1] else 1
         found = {r: ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) if common < 1 and all(n[i] for i in range(1, 7)) else 1 for r in range(1, 6)}
         found = {r: d if 0 < d < 1 else 1 for r, d in found.items()}
         return found | ({1: 0.5} if found[1] == 1 else {})
 
-    def distribution(counts, of, lower, unseen):
-        """Probabilities of what was counted, and the weight of the rest."""
-        kept = {w: c * of.get(c, 1) for w, c in counts.items()}
-        size = sum(counts.values())
+    def context(text, at, size):
+        """The ``size`` tokens before a place; the end of another text stands before the first."""
+        own = (b"", *text)[: at + 1]
+        return own[-size:] if size else ()
+
+    followers = {}  # how often each word follows each context
+    for text in training:
+        for at, word in enumerate(text):
+            for size in range(min(longest - 1, at + 1) + 1):
+                followers.setdefault(context(text, at, size), Counter())[word] += 1
+    discount = {k: factors(c for own, words in followers.items() if len(own) == k for c in words.values()) for k in range(longest)}
+
+    def shares(own):
+        """Discounted probabilities of the words that follow a context, and the share of all others."""
+        counts, size = followers[own], sum(followers[own].values())
+        kept = {w: c * discount[len(own)].get(c, 1) for w, c in counts.items()}
         extra = 0.5 if size - sum(kept.values()) < 1e-9 else 0
-        left = (size - sum(kept.values()) + extra) / (size + extra)
-        rest = sum(p for w, p in lower.items() if w not in counts) + unseen
-        return {w: k / (size + extra) for w, k in kept.items()}, left / rest
-
-    alone, unknown = distribution(single, factors(single), {}, 1)
-    followers = {}
-    for (before, word), c in pairs.items():
-        followers.setdefault(before, {})[word] = c
-    of_pairs = factors(pairs)
-    model = {before: distribution(counts, of_pairs, alone, unknown) for before, counts in followers.items()}
-    for seen, weight in model.values():
-        assert math.isclose(sum(seen.values()) + weight * (unknown + sum(p for w, p in alone.items() if w not in seen)), 1)
-
-    found = rows_by_id(language_model.score_texts(docs))
+        return {w: k / (size + extra) for w, k in kept.items()}, (size - sum(kept.values()) + extra) / (size + extra)
+
+    model = {own: shares(own) for own in followers}
+    weights = {}
+
+    def chance(own, word):
+        seen, left = model.get(own, ({}, 1))
+        if word in seen:
+            return seen[word]
+        if not own:
+            return left  # all words that training lacks share it
+        if own not in weights:
+            weights[own] = left / (1 - sum(chance(own[1:], w) for w in seen))
+        return weights[own] * chance(own[1:], word)
+
+    for own in list(followers)[:: 1 + len(followers) // 50]:
+        assert math.isclose(sum(chance(own, w) for w in [*single, None]), 1)
+
+    found = rows_by_id(language_model.score_texts(docs, longest))
     assert len(found) == len(texts)
     for k, own in tokens.items():
-        score = 0
-        for before, word in zip([b"", *own], own):
-            seen, weight = model.get(before, ({}, 1))
-            score += math.log10(seen.get(word) or weight * alone.get(word, unknown))
+        score = sum(math.log10(chance(context(own, at, min(longest - 1, at + 1)), word)) for at, word in enumerate(own))
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in own)
         assert (found[k]["n_tokens"], found[k]["n_known"], found[k]["train_tokens"]) == (len(own), sum(w in single for w in own), total)
         assert math.isclose(found[k]["score"], score, rel_tol=1e-9) and math.isclose(found[k]["base_score"], base, rel_tol=1e-9)

@@ -335,12 +335,13 @@ class Chunk:
         ]
 
 
-def answer_grams(kind: int, below: Discounts):
+def answer_grams(kind: int, below: Discounts, last: bool):
     """Number every n-gram, add up its counts, and for each context what followed it.
 
     An answer holds the n-grams' counts and numbers, then for each context asked for the
     probability that all words that followed it have after the shorter context, and how many
     did so once, twice, up to LARGE times. ``below`` discounts the n-grams one word shorter.
+    Of the ``last`` length nobody needs the numbers, which are then zero.
     """
 
     def answer(batches):
@@ -358,6 +359,8 @@ def answer_grams(kind: int, below: Discounts):
             numbers = np.empty_like(order)
             numbers[order] = np.cumsum(new) - 1
             counts = sums[numbers]
+            if last:
+                numbers[:] = 0
 
             known = sums > 0
             context, chance = context[order][first][known], chance[order][first][known]
@@ -378,10 +381,11 @@ def totals(answers: DataFrame, size: int) -> list[int]:
     return [n or 0 for n in answers.agg(*[F.sum(F.col("totals")[k]) for k in range(size)]).first()]
 
 
-def score_texts(docs: DataFrame, longest: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, longest: int = 2) -> DataFrame:
     """Score every text of docs (doc_id, text), learning from nine tenths of them.
 
     A word's probability depends on up to ``longest`` - 1 words before it, at least one.
+    Three-word n-grams move about two and a half times as much data as pairs.
 
     Held out are documents whose crc32 of the doc_id as text is a multiple of ten. Tokens
     are runs of non-white-space in ASCII lower case and one end token; words are told apart
@@ -430,7 +434,7 @@ def score_texts(docs: DataFrame, longest: int = 3) -> DataFrame:
     for length in range(2, longest + 1):
         asked = map_columns(gathered(*answers), ask_grams([*discounts]), question, rows=1)
         below = discounts[-1] if discounts else words.discounts
-        answers.append(table(asked, answer_grams(length, below), f"{run}/grams-{length}"))
+        answers.append(table(asked, answer_grams(length, below, length == longest), f"{run}/grams-{length}"))
         discounts.append(Discounts(totals(answers[-1], LARGE + 1)))
 
     def score(batches):

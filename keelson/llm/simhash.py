@@ -132,6 +132,19 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return sent.groupBy("one", "two").applyInArrow(walk, "a bigint, b bigint")
 
 
+def with_group(rows: DataFrame, group: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``_group`` to its rows, of which ``group`` knows the number, n_rows.
+
+    Fingerprints with more than a task's share of all rows are fewer than there are tasks.
+    They are sent to the rows, which stay where they are; only other rows are shuffled.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (group.agg(F.sum("n_rows")).first()[0] or 0) / tasks
+    frequent = F.broadcast(group.where(F.col("n_rows") > share).drop("n_rows"))
+    others = rows.join(frequent, "fingerprint", "left_anti").join(group.where(F.col("n_rows") <= share).drop("n_rows"), "fingerprint")
+    return rows.join(frequent, "fingerprint").unionByName(others)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, keep: list[str] | None = None) -> DataFrame:
     """Group documents (doc_id, text) whose fingerprints are linked, directly or by others.
 
@@ -149,13 +162,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, keep:
     names = [*(docs.columns if keep is None else keep), "_row", "_doc"]
     rows = stage(add_columns(rows, ["text"], make, "fingerprint bigint", names), f"{run}/fingerprints")
     order = F.struct(F.col("_doc").isNull(), "_doc", "_row")
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), f"{run}/distinct")
+    distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
+    distinct = stage(distinct, f"{run}/distinct")
     groups = connected_components(near_links(distinct, distance))
     linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     firsts = linked.groupBy("component").agg(F.min("first").alias("of_group"))
     linked = linked.join(firsts, "component").select("fingerprint", "of_group")
-    group = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_group", "first").alias("_group"))
-    out = rows.join(group, "fingerprint").withColumns(
+    group = distinct.join(linked, "fingerprint", "left")
+    group = stage(group.select("fingerprint", F.coalesce("of_group", "first").alias("_group"), "n_rows"), f"{run}/groups")
+    out = with_group(rows, group).withColumns(
         {
             "fingerprint": F.lower(F.lpad(F.hex("fingerprint"), 16, "0")),
             "component_id": F.col("_group._doc"),

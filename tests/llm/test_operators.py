@@ -223,6 +223,16 @@ def test_short_articles_come_without_site_header(spark):
     assert extracted(spark, [page, plain, teaser]) == ["Head\nText", "Head\nText", "Head\nA text that is long enough"]
 
 
+def test_a_very_frequent_text_keeps_all_its_rows_in_one_group(spark):
+    # Made up for the test: half of all rows have one text, and most others one of their own.
+    texts = ["the same words in every copy"] * 60 + [f"text {k} has words {k * 7} of its own {k * k}" for k in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grouped = simhash.near_duplicates(rows).collect()
+    assert sorted(row["doc_id"] for row in grouped) == list(range(120))
+    assert {row["component_id"] for row in grouped if row["doc_id"] < 60} == {0}
+    assert sum(row["is_first"] for row in grouped) == len({row["component_id"] for row in grouped})
+
+
 def test_broken_tags_cost_no_text_and_no_time(spark):
     # Pages made up for the test.
     pages = [

@@ -7,13 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelson.operators import quality as Q
 from keelson.plans import panel as P
 from keelson.plans import panel_jobs, rate_jobs
 from keelson.plans import rates as R
-from keelson.plans.storage import TableStore
-from keelson.sources.tables import new_run_dir, write_table
+from keelson.plans.storage import TableStore, load_table
+from keelson.sources.tables import new_run_dir, read_table, write_table
 
 
 def _panel_rows(spark, rows):
@@ -142,3 +143,52 @@ def test_coarser_panel_layout_gives_the_same_table(spark, sf0001):
     panel_jobs.clean_panel(spark, raw, prior, by_year, cfg=lenient)
     expected = sorted(map(tuple, panel_jobs.resulting_table(spark, sf0001).collect()), key=str)
     assert sorted(map(tuple, by_year.read().collect()), key=str) == expected
+
+
+def _folders(path: str) -> list[str]:
+    return sorted(name for name in os.listdir(path.removeprefix("file:")) if "=" in name)
+
+
+def test_folders_of_the_rate_table_do_not_grow_with_its_series(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(f"S{k}", dt.date(2025, 1, 1), float(k), "s", at, "u", "t", False) for k in range(300)]
+    store = rate_jobs.rate_store(spark, new_run_dir(spark, "many"))
+    store.publish(*store.stage(spark.createDataFrame(rows, R.RATE_SCHEMA)))
+    assert len(_folders(store.table_path)) <= rate_jobs.RATE_GROUPS
+    other = spark.createDataFrame([("S7", dt.date(2025, 1, 2), 0.5, "s", at, "u", "t", False)], R.RATE_SCHEMA)
+    back = load_table(store, other, R.RATE_KEYS)
+    assert sorted(map(tuple, back.collect())) == sorted([*rows, *map(tuple, other.collect())])
+
+
+def test_many_partition_folders_are_listed_by_few_tasks(spark):
+    path = f"{new_run_dir(spark, 'listed')}/table"
+    spark.range(100).selectExpr("id AS value", "id AS part").write.partitionBy("part").parquet(path)
+    spark.sparkContext.setJobGroup("listing", "many folders")
+    table = read_table(spark, path, StructType.fromDDL("value bigint, part bigint"))
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(status.getStageInfo(s).numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert table.count() == 100
+
+
+def test_a_new_table_is_written_once_from_its_first_state_and_the_source(spark):
+    store = TableStore(spark, new_run_dir(spark, "t") + "/tbl", new_run_dir(spark, "t"), P.PANEL_SCHEMA, P.PARTITION_COLUMNS)
+    initial = _panel_rows(spark, [("2020-01", 2020, "A", 1.0), ("2020-02", 2020, "A", 2.0), ("2020-01", 2020, "B", 3.0)])
+    source = _panel_rows(spark, [("2020-02", 2020, "A", 9.0)])
+    table = load_table(store, source, P.PANEL_KEYS, initial=initial)
+    assert sorted((r["period"], r["country_id"], r["production_bpd"]) for r in table.collect()) == [
+        ("2020-01", "A", 1.0), ("2020-01", "B", 3.0), ("2020-02", "A", 9.0)
+    ]
+    assert spark.read.parquet(store.log.path).where("event = 'published'").count() == 1
+
+
+def test_partitions_that_stay_the_same_are_not_written_again(spark):
+    store = TableStore(spark, new_run_dir(spark, "t") + "/tbl", new_run_dir(spark, "t"), P.PANEL_SCHEMA, P.PARTITION_COLUMNS)
+    rows = [("2020-01", 2020, "A", 1.0), ("2020-01", 2020, "%", None), ("2021-01", None, "A", 2.0)]
+    before = store.publish(*store.stage(_panel_rows(spark, rows)))
+    files = set(before.inputFiles())
+    changed = [*rows[:2], ("2021-01", None, "A", 5.0)]
+    after = store.publish(*store.stage(_panel_rows(spark, changed)), before.localCheckpoint())
+    assert len(files & set(after.inputFiles())) == 2
+    assert sorted(map(str, after.collect())) == sorted(map(str, _panel_rows(spark, changed).collect()))

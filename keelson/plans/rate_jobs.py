@@ -115,7 +115,8 @@ def load_rate_feed(
 
     keys = R.RATE_KEYS if series is None else ["data_referencia"]
     # The idempotency check applies the landed files again, not what this load made of them.
-    again = R.latest_rows(R.loaded_lines(R.classify_files(lines, batches)), cfg, files=batches)
+    # It counts keys only: without a join by file, the values need not be shuffled.
+    again = R.latest_rows(R.loaded_lines(R.classify_files(lines, batches)), cfg)
     if series is None:
         gate = R.bronze_gate(table, cfg=cfg, keys=keys, source=again)
         per_series = R.series_gate(table, cfg)

@@ -92,14 +92,11 @@ def latest_per_key(
 ) -> DataFrame:
     """For each key, the ``values`` of the row greatest in ``order`` (last write wins).
 
-    A grouped ``max_by`` over a struct of the ordering columns: Spark computes a
-    partial result in every map task before the shuffle, so a key that holds a
-    large share of the rows still moves only one row per task.
+    A grouped ``max`` of one struct that begins with the ordering columns: Spark
+    computes a partial result in every map task before the shuffle, so a key that
+    holds a large share of the rows still moves only one row per task. Of rows equal
+    in ``order`` the one with the greatest values wins.
     """
-    ordering = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in values])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(payload, ordering).alias("_latest"))
-        .select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
-    )
+    row = F.struct(*order, *[c for c in values if c not in order])
+    latest = df.groupBy(*keys).agg(F.max(row).alias("_latest"))
+    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])

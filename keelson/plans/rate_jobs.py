@@ -115,15 +115,12 @@ def load_rate_feed(
 
     keys = R.RATE_KEYS if series is None else ["data_referencia"]
     # The idempotency check applies the landed files again, not what this load made of them.
-    # It counts keys only: without a join by file, the values need not be shuffled.
-    again = R.latest_rows(R.loaded_lines(R.classify_files(lines, batches)), cfg)
+    again = R.loaded_lines(R.classify_files(lines, batches))
+    gate = R.bronze_gate(table, again, cfg, keys)
     if series is None:
-        gate = R.bronze_gate(table, cfg=cfg, keys=keys, source=again)
         per_series = R.series_gate(table, cfg)
         summary = R.load_summary(batches, classified, prior, table, per_series)
     else:
-        replayed = R.upsert(table, again.select(*columns), keys)
-        gate = R.idempotency_check(table, replayed).unionByName(Q.run_gate(table, R.load_checks(cfg, keys)))
         with_series = table.withColumn("series_code", F.lit(series))
         per_series = R.series_gate(with_series, cfg)
         summary = R.load_summary(batches, classified, prior, with_series, per_series)

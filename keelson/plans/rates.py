@@ -28,8 +28,9 @@ from pyspark.sql.types import (
 from keelson.functions.text import decimal_or_null, finite_or_null, strict_date, trim_space
 from keelson.operators import quality as Q
 from keelson.operators.profiles import bitmap_distinct, coverage_profile
-from keelson.operators.upsert import keep_rows, latest_per_key, upsert
+from keelson.operators.upsert import keep_rows, latest_per_key, null_key, upsert
 from keelson.sources.feeds import feed_fields
+from keelson.sources.tables import spread_by
 
 RATE_KEYS = ["series_code", "data_referencia"]
 
@@ -112,7 +113,7 @@ def classify_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
     The join with the files and the search for conflicts then need no further shuffle.
     """
-    return classify_lines(parse_lines(lines.repartition("batch_id")), batches)
+    return classify_lines(parse_lines(spread_by(lines, ["batch_id"])), batches)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -242,43 +243,52 @@ def series_checks(cfg: RateFeedConfig) -> list[Q.Check]:
     ]
 
 
-def idempotency_check(table: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Rows after replaying every file minus rows before; passes at 0.
+def repeated_rows_check(keys: list[str]) -> Q.Check:
+    """``quality.check_unique_key`` over rows already counted by key, in ``_stored``."""
+    unique = Q.check_unique_key(keys)
+    extra = F.coalesce(F.sum("_stored") - F.count_if(F.col("_stored") > 0), F.lit(0))
+    return Q.Check(unique.name, {"extra": extra}, lambda m: m["extra"], lambda m: m["extra"] == 0, unique.detail)
 
-    Both counts come from one aggregation over a tagged union, so no second
-    write is needed and the stored table is scanned once per side.
+
+def key_checks(table: DataFrame, applied: DataFrame, keys: list[str]) -> DataFrame:
+    """The checks that need the rows of each key: whether a replay adds rows, and whether keys are unique.
+
+    ``applied`` holds the keys that the replayed files load, each once or more. Rows of both
+    sides are counted by key in one aggregation: a replay leaves one row where there is an
+    applied key, and all stored rows elsewhere. Keys with a NULL never match, as in ``upsert``.
     """
-    tagged = table.select(F.lit(-1).alias("_w")).unionByName(replayed.select(F.lit(1).alias("_w")))
-    diff = tagged.agg(F.sum("_w").alias("observed"))
-    return diff.select(
-        F.lit("idempotent").alias("check_name"),
-        F.coalesce(F.col("observed") == 0, F.lit(False)).alias("passed"),
-        F.col("observed").cast("double").alias("observed"),
-        F.lit("rows after replaying every file minus rows before").alias("detail"),
+    sides = table.select(*keys, F.lit(1).alias("_stored"), F.lit(0).alias("_applied")).unionByName(
+        applied.select(*keys, F.lit(0).alias("_stored"), F.lit(1).alias("_applied"))
     )
+    counts = sides.groupBy(*keys).agg(F.sum("_stored").alias("_stored"), F.max("_applied").alias("_applied"))
+    replaced = F.when(null_key(keys), F.lit(0)).otherwise(F.col("_stored"))
+    added = F.when(F.col("_applied") == 1, 1 - replaced).otherwise(0)
+    detail = "rows after replaying every file minus rows before"
+    replay = Q.Check("idempotent", {"added": F.sum(added)}, lambda m: m["added"], lambda m: m["added"] == 0, detail)
+    return Q.run_gate(counts, [replay, repeated_rows_check(keys)])
 
 
 def bronze_gate(
     table: DataFrame,
-    loaded: DataFrame | None = None,
+    loaded: DataFrame,
     cfg: RateFeedConfig = RateFeedConfig(),
     keys=None,
-    source: DataFrame | None = None,
 ) -> DataFrame:
     """The seven load checks over a loaded table: replay plus six table checks.
 
-    The replay applies the files' rows again: pass ``source`` (the load's latest
-    rows, already computed) or ``loaded`` lines to derive them from.
+    The replay applies the files again, given the lines of theirs that load.
     """
     keys = keys or RATE_KEYS
-    rows = source if source is not None else latest_rows(loaded, cfg)
-    replayed = upsert(table, rows.select(*table.columns), keys)
-    return idempotency_check(table, replayed).unionByName(Q.run_gate(table, load_checks(cfg, keys)))
+    others = [check for check in load_checks(cfg, keys) if check.name != "unique_key"]
+    return key_checks(table, loaded, keys).unionByName(Q.run_gate(table, others))
 
 
 def series_gate(table: DataFrame, cfg: RateFeedConfig = RateFeedConfig()) -> DataFrame:
-    """Five checks per series, all in one grouped aggregation."""
-    return Q.run_gate(table, series_checks(cfg), by=["series_code"])
+    """Five checks per series; repeated dates are counted apart, so that only keys are shuffled for them."""
+    others = [check for check in series_checks(cfg) if check.name != "unique_key"]
+    dates = table.groupBy("series_code", "data_referencia").agg(F.count("*").alias("_stored"))
+    unique = Q.run_gate(dates, [repeated_rows_check(["data_referencia"])], by=["series_code"])
+    return unique.unionByName(Q.run_gate(table, others, by=["series_code"]))
 
 
 def load_summary(

@@ -42,6 +42,22 @@ def few_listing_tasks(spark: SparkSession):
         spark.conf.set(LISTING_TASKS, before)
 
 
+# Rows that a task sorts at once in memory of a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_by(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with those equal in ``columns`` brought together, in more tasks the more rows there are.
+
+    Small inputs keep the session's number of tasks or fewer. The rows are counted first, so
+    ``rows`` should be a scan or close to one.
+    """
+    tasks = rows.count() // ROWS_PER_TASK
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*columns)
+    return rows.repartition(tasks, *columns)
+
+
 def read_table(spark: SparkSession, name_or_path: str, schema: StructType | None = None) -> DataFrame:
     """A catalog table by name, or a Parquet directory by path (with a schema if given)."""
     if "/" not in name_or_path:

@@ -262,10 +262,12 @@ def load_new_files(
         files = files.join(applied.select("batch_id"), "batch_id", "left_anti")
     run_id = uuid.uuid4().hex
     pending = stage(files, f"{store.state_dir}/pending/{run_id}")
+    if applied is not None and pending.isEmpty():
+        return store.read()
     lines = inputs.lines.join(pending.select("batch_id"), "batch_id", "left_semi")
     classified = R.classify_files(lines, pending)
     current = store.read()
-    source = stage(R.latest_rows(R.loaded_lines(classified), cfg), f"{store.state_dir}/source/{run_id}")
+    source = stage(R.latest_rows(R.loaded_lines(classified), cfg, files=pending), f"{store.state_dir}/source/{run_id}")
     refuse_nulls(source, R.RATE_COLUMNS)
     base = inputs.prior if current is None else store.touched(current, source)
     run_id, staged = store.stage(R.upsert(base, source, R.RATE_KEYS), run_id)

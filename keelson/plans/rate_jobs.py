@@ -353,8 +353,9 @@ def upsert_latest_rate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored rate a later file changed, with old and new value."""
     inputs = rate_inputs(spark, tables_dir)
-    classified = R.classify_files(inputs.lines, inputs.batches)
-    return R.revision_log(inputs.prior, R.loaded_lines(classified))
+    loaded = R.loaded_lines(R.classify_files(inputs.lines, inputs.batches))
+    loaded = loaded.select(*R.RATE_KEYS, "batch_id", "landed_at", "valor_cambio")
+    return R.revision_log(inputs.prior, stage(loaded, f"{new_run_dir(spark, 'rate-revisions')}/lines"))
 
 
 def _prior_gate(spark, tables_dir, check: Q.Check) -> DataFrame:

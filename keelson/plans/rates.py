@@ -188,36 +188,18 @@ def revision_log(target: DataFrame, loaded: DataFrame) -> DataFrame:
     """Every stored rate a later file changed: the file, the value before and after.
 
     The value held just before a file is the previous file's value for the same
-    (series, date), or the stored value before the first file. A date that every
-    download of a series repeats can be carried by a very large number of files,
-    so the scan over them is split in two levels instead of sorting one group:
-
-    1. Lines collapse to one value per (series, date, file) with a partial
-       aggregate (a file never gives a date two values that load).
-    2. Files are bucketed by landing day; ``lag`` inside each (key, day) bucket
-       gives the previous value for all but a bucket's first file.
-    3. Each bucket's last value (a partial-aggregated ``max_by``) forms a small
-       table of keys × landing days; ``lag`` over it, seeded with the stored
-       value, gives the value carried into each bucket.
+    (series, date), or the stored value before the first file. All rows of a key are
+    brought together once; collapsing them to one value for each file and looking back
+    then need no further shuffle.
     """
-    order = F.struct("landed_at", "batch_id")
-    per_file = loaded.groupBy(*RATE_KEYS, "batch_id", "landed_at").agg(F.first("valor_cambio").alias("value"))
-    per_file = per_file.withColumn("_day", F.to_date("landed_at"))
-    bucket = Window.partitionBy(*RATE_KEYS, "_day").orderBy("landed_at", "batch_id")
-    within = per_file.select("*", F.lag("value").over(bucket).alias("_prev"))
-
-    last_in_bucket = per_file.groupBy(*RATE_KEYS, "_day").agg(F.max_by("value", order).alias("_last"))
-    stored = target.select(*RATE_KEYS, F.lit(None).cast("date").alias("_day"), F.col("valor_cambio").alias("_last"))
-    days = Window.partitionBy(*RATE_KEYS).orderBy(F.col("_day").asc_nulls_first())
-    carried = last_in_bucket.unionByName(stored).select(
-        *RATE_KEYS, "_day", F.lag("_last").over(days).alias("_carried")
-    ).where(F.col("_day").isNotNull())
-
-    steps = within.join(carried, [*RATE_KEYS, "_day"], "left")
-    old = F.coalesce(F.col("_prev"), F.col("_carried"))
-    return steps.select(*RATE_KEYS, "batch_id", old.alias("old_value"), F.col("value").alias("new_value")).where(
-        F.col("old_value").isNotNull() & (F.col("old_value") != F.col("new_value"))
-    )
+    lines = loaded.select(*RATE_KEYS, "batch_id", "landed_at", "valor_cambio")
+    stored = target.select(*RATE_KEYS, "valor_cambio")  # as if from a file before all others
+    together = spread_by(lines.unionByName(stored, allowMissingColumns=True), RATE_KEYS)
+    per_file = together.groupBy(*RATE_KEYS, "batch_id", "landed_at").agg(F.first("valor_cambio").alias("value"))
+    in_order = Window.partitionBy(*RATE_KEYS).orderBy(F.col("landed_at").asc_nulls_first(), F.col("batch_id").asc_nulls_first())
+    steps = per_file.select("*", F.lag("value").over(in_order).alias("old_value"))
+    changed = F.col("batch_id").isNotNull() & (F.col("old_value") != F.col("value"))
+    return steps.where(changed).select(*RATE_KEYS, "batch_id", "old_value", F.col("value").alias("new_value"))
 
 
 def load_checks(cfg: RateFeedConfig, keys: list[str]) -> list[Q.Check]:

@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 from keelson.plans import rates as R
 from keelson.plans.rate_jobs import FEED_STATUS_SQL, RATE_TABLE_SQL, loaded_rates
-from keelson.sources.tables import new_run_dir, read_input, stage
+from keelson.sources.tables import new_run_dir, read_input, spread_by, stage
 
 
 def value_history(loaded: DataFrame) -> DataFrame:
     """The spans of time in which each (series, date) held one value, from the lines that load.
 
     Files of a series that landed together count as one landing, in which the greatest
-    batch_id decides. Downloads that repeat a date very often are thinned out first: only
-    changes within each month of landings reach the window over all of a date's landings.
+    batch_id decides. All landings of a date are brought together once, for every step here.
     """
-    landings = loaded.groupBy(*R.RATE_KEYS, "landed_at").agg(F.max_by("valor_cambio", "batch_id").alias("valor_cambio"))
-    in_month = Window.partitionBy(*R.RATE_KEYS, F.trunc("landed_at", "month")).orderBy("landed_at")
+    landings = spread_by(loaded.select(*R.RATE_KEYS, "landed_at", "batch_id", "valor_cambio"), R.RATE_KEYS)
+    landings = landings.groupBy(*R.RATE_KEYS, "landed_at").agg(F.max_by("valor_cambio", "batch_id").alias("valor_cambio"))
     of_key = Window.partitionBy(*R.RATE_KEYS).orderBy("landed_at")
-
-    def changes(rows: DataFrame, window: Window) -> DataFrame:
-        before = F.lag("valor_cambio").over(window)
-        return rows.withColumn("_new", ~before.eqNullSafe(F.col("valor_cambio"))).where("_new").drop("_new")
-
-    spans = changes(changes(landings, in_month), of_key)
+    changed = ~F.lag("valor_cambio").over(of_key).eqNullSafe(F.col("valor_cambio"))
+    spans = landings.withColumn("_new", changed).where("_new")
     return spans.select(
         *R.RATE_KEYS, "valor_cambio", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(of_key).alias("valid_to")
     )
@@ -34,8 +29,9 @@ def value_history(loaded: DataFrame) -> DataFrame:
 def rate_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that each rate had since its first file, with when it held; stored as a table."""
     lines, files = read_input(spark, tables_dir, "feed_lines"), read_input(spark, tables_dir, "feed_batches")
-    history = value_history(R.loaded_lines(R.classify_files(lines, files)))
-    return stage(history, f"{new_run_dir(spark, 'rate-history')}/rate_value_history")
+    run = new_run_dir(spark, "rate-history")
+    loaded = R.loaded_lines(R.classify_files(lines, files)).select(*R.RATE_KEYS, "landed_at", "batch_id", "valor_cambio")
+    return stage(value_history(stage(loaded, f"{run}/lines")), f"{run}/rate_value_history")
 
 
 def weekdays_before(day: Column) -> Column:

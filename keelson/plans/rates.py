@@ -5,7 +5,7 @@ line is loaded when its file has a source URL, its date is a real yyyy-MM-dd day
 its value is a finite number and its file does not give that date two distinct
 values. Applying files one after another is the same as keeping, for every
 (series, date), the loaded line of the latest file and upserting those rows into
-the stored table: a grouped ``max_by`` (with a partial aggregate in every task)
+the stored table: a grouped ``max`` (with a partial aggregate in every task)
 followed by one anti join. Nothing iterates over files on the driver.
 """
 
@@ -158,7 +158,7 @@ def latest_rows(
     """One stamped row per (series, date): the loaded line of the latest file.
 
     With ``files`` (batch_id, source_url) the lines need not carry the file's
-    URL: the grouped ``max_by`` then holds only the value, landing time and file
+    URL: the grouped ``max`` then holds only the value, landing time and file
     id, and the URL is joined back on the one-row-per-key result.
     """
     values = ["valor_cambio", "landed_at", "batch_id"] + ([] if files is not None else ["source_url"])

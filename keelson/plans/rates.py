@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -95,7 +95,7 @@ def classify_lines(parsed: DataFrame, batches: DataFrame) -> DataFrame:
     """
     files = batches.select("batch_id", "landed_at", "source_url")
     joined = parsed.join(files, "batch_id", "left")
-    w = Window.partitionBy("batch_id", "series_code", "data_referencia")
+    w = Window.partitionBy("batch_id", "data_referencia", "series_code")
     valid = F.when(F.col("date_ok"), F.col("valor_cambio"))
     conflict = F.min(valid).over(w) != F.max(valid).over(w)
     status = (
@@ -226,28 +226,53 @@ def series_checks(cfg: RateFeedConfig) -> list[Q.Check]:
 
 
 def repeated_rows_check(keys: list[str]) -> Q.Check:
-    """``quality.check_unique_key`` over rows already counted by key, in ``_stored``."""
+    """``quality.check_unique_key`` over months that hold their number of repeated rows in ``_repeated``."""
     unique = Q.check_unique_key(keys)
-    extra = F.coalesce(F.sum("_stored") - F.count_if(F.col("_stored") > 0), F.lit(0))
+    extra = F.coalesce(F.sum("_repeated"), F.lit(0))
     return Q.Check(unique.name, {"extra": extra}, lambda m: m["extra"], lambda m: m["extra"] == 0, unique.detail)
 
 
+def month() -> Column:
+    return F.trunc("data_referencia", "month").alias("_month")
+
+
+def day_bit(day: Column) -> Column:
+    """A day of the month as one bit of an integer, so that a small row stands for all dates of a month."""
+    return F.call_function("shiftleft", F.lit(1), day - 1)
+
+
+def date_bits() -> Column:
+    """The dates among a month's rows."""
+    return F.bit_or(day_bit(F.dayofmonth("data_referencia")))
+
+
+def distinct_dates() -> Column:
+    """Number of dates among a month's rows; a NULL date has no bit and counts as one."""
+    return F.coalesce(F.bit_count(date_bits()), F.lit(1))
+
+
 def key_checks(table: DataFrame, applied: DataFrame, keys: list[str]) -> DataFrame:
     """The checks that need the rows of each key: whether a replay adds rows, and whether keys are unique.
 
-    ``applied`` holds the keys that the replayed files load, each once or more. Rows of both
-    sides are counted by key in one aggregation: a replay leaves one row where there is an
-    applied key, and all stored rows elsewhere. Keys with a NULL never match, as in ``upsert``.
+    ``applied`` holds the keys that the replayed files load, each once or more. Both sides are
+    first gathered by month. A replay leaves one row where there is an applied key, and all
+    stored rows elsewhere. Keys with a NULL never match, as in ``upsert``.
     """
-    sides = table.select(*keys, F.lit(1).alias("_stored"), F.lit(0).alias("_applied")).unionByName(
-        applied.select(*keys, F.lit(0).alias("_stored"), F.lit(1).alias("_applied"))
+    others = [key for key in keys if key != "data_referencia"]
+    stored = table.groupBy(*others, month()).agg(F.count("*").alias("_stored"), F.collect_list(F.dayofmonth("data_referencia")).alias("_days"))
+    replayed = applied.groupBy(*others, month()).agg(date_bits().alias("_bits"), distinct_dates().alias("_dates"))
+    months = stored.unionByName(replayed, allowMissingColumns=True).groupBy(*others, "_month").agg(
+        *[F.max(name).alias(name) for name in ("_stored", "_days", "_bits", "_dates")]
+    )
+    matched = F.size(F.filter("_days", lambda day: F.col("_bits").bitwiseAND(day_bit(day)) != 0))
+    replaced = F.when(null_key([*others, "_month"]) | F.col("_days").isNull() | F.col("_bits").isNull(), 0).otherwise(matched)
+    distinct = F.when(F.col("_month").isNull(), 1).otherwise(F.size(F.array_distinct("_days")))
+    months = months.select(
+        (F.coalesce("_dates", F.lit(0)) - replaced).alias("_added"), (F.col("_stored") - distinct).alias("_repeated")
     )
-    counts = sides.groupBy(*keys).agg(F.sum("_stored").alias("_stored"), F.max("_applied").alias("_applied"))
-    replaced = F.when(null_key(keys), F.lit(0)).otherwise(F.col("_stored"))
-    added = F.when(F.col("_applied") == 1, 1 - replaced).otherwise(0)
     detail = "rows after replaying every file minus rows before"
-    replay = Q.Check("idempotent", {"added": F.sum(added)}, lambda m: m["added"], lambda m: m["added"] == 0, detail)
-    return Q.run_gate(counts, [replay, repeated_rows_check(keys)])
+    replay = Q.Check("idempotent", {"added": F.sum("_added")}, lambda m: m["added"], lambda m: m["added"] == 0, detail)
+    return Q.run_gate(months, [replay, repeated_rows_check(keys)])
 
 
 def bronze_gate(
@@ -266,10 +291,10 @@ def bronze_gate(
 
 
 def series_gate(table: DataFrame, cfg: RateFeedConfig = RateFeedConfig()) -> DataFrame:
-    """Five checks per series; repeated dates are counted apart, so that only keys are shuffled for them."""
+    """Five checks per series; repeated dates are counted by month, so that hardly anything is shuffled for them."""
     others = [check for check in series_checks(cfg) if check.name != "unique_key"]
-    dates = table.groupBy("series_code", "data_referencia").agg(F.count("*").alias("_stored"))
-    unique = Q.run_gate(dates, [repeated_rows_check(["data_referencia"])], by=["series_code"])
+    months = table.groupBy("series_code", month()).agg((F.count("*") - distinct_dates()).alias("_repeated"))
+    unique = Q.run_gate(months, [repeated_rows_check(["data_referencia"])], by=["series_code"])
     return unique.unionByName(Q.run_gate(table, others, by=["series_code"]))
 
 

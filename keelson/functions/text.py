@@ -89,9 +89,12 @@ def finite_number(text: str | Column) -> Column:
 
 
 def strict_date(text: str | Column) -> Column:
-    """Text read as a date only when it is exactly yyyy-MM-dd naming a real day."""
+    """Text read as a date only when it is exactly yyyy-MM-dd naming a real day.
+
+    A plain cast reads such text several times faster than a parser with a format.
+    """
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def digits_int(text: Column) -> Column:

@@ -49,11 +49,12 @@ ROWS_PER_TASK = 1_000_000
 def spread_by(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` with those equal in ``columns`` brought together, in more tasks the more rows there are.
 
-    Small inputs keep the session's number of tasks or fewer. The rows are counted first, so
-    ``rows`` should be a scan or close to one.
+    Adaptive execution may merge the tasks of small inputs. With more rows than one for each
+    core can sort, the number is fixed, since it would merge narrow rows into tasks several times
+    as large. The rows are counted first, so ``rows`` should be a scan or close to one.
     """
     tasks = rows.count() // ROWS_PER_TASK
-    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(*columns)
     return rows.repartition(tasks, *columns)
 

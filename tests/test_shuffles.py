@@ -34,6 +34,16 @@ def test_more_rows_are_spread_over_more_tasks(spark, monkeypatch):
     assert spread_by(spark.range(1000), ["id"]).rdd.getNumPartitions() == 100
 
 
+def test_tasks_that_each_have_enough_rows_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        assert spread_by(spark.range(1000), ["id"]).rdd.getNumPartitions() == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_the_past_of_a_rate_is_brought_together_once(spark, sf0001):
     prior = read_input(spark, sf0001, "rate_bronze_prior")
     loaded = prior.withColumns({"batch_id": prior.valor_cambio.cast("long"), "landed_at": prior.ingestion_timestamp})

@@ -78,9 +78,12 @@ def changes_together(rates: DataFrame, production: DataFrame, least: int = 3) ->
     """
     ours = production.where(F.col("mom_change_pct").isNotNull()).select("period", F.col("mom_change_pct").alias("produced"))
     pairs = rates.where(F.col("mom_change_pct").isNotNull()).join(ours, "period")
-    spread = [F.max(name) - F.min(name) > 1e-9 for name in ("mom_change_pct", "produced")]
+    sides = ("mom_change_pct", "produced")
+    spread = [F.max(name) - F.min(name) > 1e-9 for name in sides]
     varies = (F.count("*") >= least) & spread[0] & spread[1]
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("mom_change_pct", "produced")))
+    # F.corr would fail on a side that never varies, even where its result is not used.
+    deviations = F.stddev_pop(sides[0]) * F.stddev_pop(sides[1])
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(*sides), deviations)))
     return pairs.groupBy("series_code", "structural_break_flag").agg(
         F.count("*").alias("months"), F.when(varies, correlation).alias("correlation")
     )

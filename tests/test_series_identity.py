@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from keelson.plans import series_identity
 from keelson.plans.series_identity import find_renamed_series
+from keelson.sources.tables import stage
 
 SCHEMA = "series_code string, data_referencia date, valor_cambio double"
 
@@ -35,3 +37,16 @@ def test_ties_go_to_the_code_that_begins_first_then_to_the_lesser_text(spark):
     found = {(r.old_code, r.new_code) for r in find_renamed_series(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {("a", "b"), ("z", "a"), ("z", "b")}
     assert find_renamed_series(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_codes_with_one_history_are_compared_once(spark, monkeypatch):
+    copies = [row for k in range(40) for row in days(f"c{k:02d}", 0, 30)]
+    rows = [*copies, *days("d", 15, 45), *days("e", 0, 9), *days("f", 0, 9)]
+    staged = []
+    monkeypatch.setattr(series_identity, "stage", lambda df, path: staged.append(stage(df, path)) or staged[-1])
+    found = find_renamed_series(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len({(r.old_code, r.new_code) for r in found}) == 40 * 39 // 2 + 40
+    assert all(r.old_code < r.new_code for r in found)
+    assert {(r.shared_dates, r.equal_dates) for r in found if r.new_code != "d"} == {(30, 30)}
+    assert {(r.shared_dates, r.equal_dates) for r in found if r.new_code == "d"} == {(15, 15)}
+    assert staged[0].count() == 3

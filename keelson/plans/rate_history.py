@@ -45,12 +45,14 @@ def history_gaps(table: DataFrame, unpublished: DataFrame) -> DataFrame:
 
     ``unpublished`` holds the (series_code, data_referencia) that some file marked as
     having no value, repeated or not. A series has at most one row for each calendar day
-    and source here, so its history fits a task however many files brought it.
+    and source here, so its history fits a task however many files brought it. Whole
+    series are brought together once, in more tasks the more days there are.
     """
     day, in_series = F.col("data_referencia"), Window.partitionBy("series_code").orderBy("data_referencia")
     marks = unpublished.select(*R.RATE_KEYS).distinct().withColumn("stored", F.lit(False))
+    marks = stage(marks, f"{new_run_dir(table.sparkSession, 'rate-gaps')}/unpublished")
     days = table.select(*R.RATE_KEYS, F.lit(True).alias("stored")).unionByName(marks)
-    days = days.groupBy(*R.RATE_KEYS).agg(F.bool_or("stored").alias("stored"))
+    days = spread_by(days, ["series_code"]).groupBy(*R.RATE_KEYS).agg(F.bool_or("stored").alias("stored"))
     last = F.last(F.when(F.col("stored"), day), ignorenulls=True).over(in_series)
     days = days.select("*", last.alias("after"))  # the last stored day so far
     holes = days.groupBy("series_code", "after").agg(F.count_if(~F.col("stored")).alias("unpublished_days"))

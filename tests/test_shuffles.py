@@ -9,7 +9,7 @@ from pathlib import Path
 
 from keelson.plans import rates as R
 from keelson.plans.named_tables import publish_named_tables
-from keelson.plans.rate_history import value_history
+from keelson.plans.rate_history import history_gaps, value_history
 from keelson.plans.rate_jobs import rate_store
 from keelson.sources import tables
 from keelson.sources.tables import new_run_dir, read_input, spread_by
@@ -51,6 +51,14 @@ def test_the_past_of_a_rate_is_brought_together_once(spark, sf0001):
     assert shuffles(value_history(loaded)) == 1
 
 
+def test_more_history_is_searched_for_gaps_in_more_tasks(spark, sf0001, monkeypatch):
+    stored = read_input(spark, sf0001, "rate_bronze_prior")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", stored.count() // 20)
+    gaps = history_gaps(stored, stored.limit(0))
+    assert shuffles(gaps) == 1
+    assert gaps.rdd.getNumPartitions() >= 20
+
+
 def test_a_replay_reads_the_files_once_and_counts_as_an_upsert_does(spark):
     noon = dt.datetime(2025, 3, 1, 12)
     row = ("s", noon, "u", "t", False)
